@@ -173,9 +173,9 @@ def store_stats(ledger: DataFrame, outbox: DataFrame, key_registry: DataFrame,
 
 
 def bucket_of(column, buckets: int):
-    """A fixed hash bucket in 0..buckets-1; equal values share a bucket, NULL has one fixed bucket."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.pmod(F.xxhash64(col), F.lit(int(buckets))).cast("int")
+    """The layout's hash bucket in 0..buckets-1; equal values share a bucket, NULL has one fixed bucket."""
+    from ledgerforge.operators.layouts import bucket_expr
+    return bucket_expr(column, buckets)
 
 
 def bucket_distribution(ledger: DataFrame, key: str = PROFILE, buckets: int = 32) -> DataFrame:
