@@ -8,8 +8,6 @@ that the same plan reads; Spark's own overwrite commit then swaps the files.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +17,6 @@ from ledgerforge.sources.schemas import INGEST_TABLES, LEDGER_COLUMNS, ledger_sc
 
 # Files below this size are merged by ``compact``.
 SMALL_FILE_BYTES = 10 * 1024 * 1024
-# Target size of a compacted file.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -76,48 +72,58 @@ def truncate_path(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def _folder_of(path_col) -> "F.Column":
+    """The folder of a file path, with any ``scheme:`` prefix normalised away."""
+    plain = F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+    return F.regexp_extract(plain, r"^(.*)/[^/]+$", 1)
+
+
+def partition_names(table_path: str, folder: str) -> list[str]:
+    """Partition column names read from a data folder below the table path (``k=v`` segments)."""
+    root = table_path.split(":", 1)[-1].lstrip("/").rstrip("/")
+    rel = folder.lstrip("/")
+    rel = rel[len(root):] if rel.startswith(root) else rel
+    return [seg.split("=", 1)[0] for seg in rel.split("/") if "=" in seg]
+
+
 def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
             partition_columns: list | None = None) -> DataFrame:
     """Merge small files per partition; rows and partition values are unchanged.
 
-    Only partitions holding at least two files under ``threshold`` are
-    rewritten (dynamic partition overwrite of a staged copy); others are left
-    alone, so a second run finds nothing to do. Returns one row per rewritten
-    partition folder with its files before and after.
+    Only partition folders holding at least two files under ``threshold`` are
+    rewritten, by a dynamic partition overwrite from a staged copy of their
+    rows; other partitions are left alone, so a second run finds nothing to
+    do. A rebalance before the write lets adaptive execution cut a large
+    partition into several right-sized files instead of one task. Returns one
+    row per rewritten folder with its file counts before and after.
     """
+    empty = spark.createDataFrame([], "partition string, files_before bigint, files_after bigint")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "partition string, files_before bigint, files_after bigint")
-    files = data_files(spark, path).withColumn(
-        "partition", F.regexp_extract(F.col("path"), r"^(.*)/[^/]+$", 1))
+        return empty
+    files = data_files(spark, path).withColumn("partition", _folder_of(F.col("path")))
     small = files.where(F.col("length") < threshold)
-    per_part = small.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("files_before"), F.sum("length").alias("bytes"))
-    todo = per_part.where(F.col("files_before") >= 2).collect()
+    todo = small.groupBy("partition").agg(F.count(F.lit(1)).alias("files_before")) \
+        .where(F.col("files_before") >= 2).collect()
     if not todo:
-        return spark.createDataFrame([], "partition string, files_before bigint, files_after bigint")
-    table = spark.read.parquet(path)
-    parts = partition_columns if partition_columns is not None else [
-        f.name for f in table.schema.fields if f"/{f.name}=" in todo[0]["partition"]]
-    total_bytes = sum(r["bytes"] for r in todo)
-    out_files = max(1, math.ceil(total_bytes / TARGET_FILE_BYTES))
+        return empty
     folders = [r["partition"] for r in todo]
-    rows = table.where(F.input_file_name().isNotNull())
+    table = spark.read.parquet(path)
+    parts = list(partition_columns) if partition_columns is not None else partition_names(path, folders[0])
     if parts:
-        affected = rows.withColumn("_folder", F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]+$", 1)) \
-            .where(F.col("_folder").isin(folders)).drop("_folder")
+        affected = (table.withColumn("_folder", _folder_of(F.col("_metadata.file_path")))
+                    .where(F.col("_folder").isin(folders)).drop("_folder"))
         staged = stage(spark, affected, "compact")
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            staged.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+            staged.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     else:
         staged = stage(spark, table, "compact")
-        staged.coalesce(out_files).write.mode("overwrite").parquet(path)
-    after = data_files(spark, path).withColumn(
-        "partition", F.regexp_extract(F.col("path"), r"^(.*)/[^/]+$", 1)).groupBy("partition").agg(
-        F.count(F.lit(1)).alias("files_after"))
+        staged.hint("rebalance").write.mode("overwrite").parquet(path)
+    after = data_files(spark, path).withColumn("partition", _folder_of(F.col("path"))) \
+        .groupBy("partition").agg(F.count(F.lit(1)).alias("files_after"))
     report = spark.createDataFrame([(r["partition"], r["files_before"]) for r in todo],
                                    "partition string, files_before bigint")
     return report.join(after, "partition", "left")
