@@ -11,6 +11,7 @@ point.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,12 +36,24 @@ class DrawContext:
 
 
 class Generator:
-    """A column generator; ``expr`` returns the value column for a draw context."""
+    """A column generator; ``expr`` returns the value column for a draw context.
+
+    ``helpers`` names expensive intermediate columns that ``expr`` reads
+    several times; they are computed in an earlier projection, so Catalyst
+    keeps them as one evaluation per row instead of inlining copies.
+    """
+
+    def helpers(self, ctx: DrawContext) -> dict:
+        return {}
 
     def expr(self, ctx: DrawContext) -> Column:
         raise NotImplementedError
 
 
+def helper_name(ctx: DrawContext, purpose: str) -> str:
+    return "_h_" + re.sub(r"\W", "_", f"{ctx.scope}.{purpose}")
+
+
 @dataclass(frozen=True)
 class Sequence(Generator):
     """``start + (n - 1) * step`` for row n, as a 64-bit integer."""
@@ -98,12 +111,17 @@ class RandomString(Generator):
         if self.alphabet == "hex":
             text = draws.hex_digits(ctx.seed, ctx.scope, "value", ctx.key, hi)
             return text if hi == self.min_length else F.substring(text, F.lit(1), length.cast("int"))
+        if self.alphabet == ALPHANUMERIC:
+            text = draws.alphanumeric(ctx.seed, ctx.scope, "value", ctx.key, hi)
+            return text if hi == self.min_length else F.substring(text, F.lit(1), length.cast("int"))
         alphabet = self.alphabet
         size = len(alphabet)
         key = F.col(ctx.key) if isinstance(ctx.key, str) else ctx.key
 
+        prefix = draws.coordinate_seed(ctx.seed, ctx.scope, "char")
+
         def char(i):
-            h = F.xxhash64(F.lit(int(ctx.seed)), F.lit(ctx.scope), F.lit("char"), key, i)
+            h = F.xxhash64(F.lit(prefix), key, i)
             return F.substring(F.lit(alphabet), (F.pmod(h, F.lit(size)) + 1).cast("int"), 1)
         chars = F.transform(F.sequence(F.lit(1), length.cast("int")), char)
         return F.when(length > 0, F.array_join(chars, "")).otherwise(F.lit(""))
@@ -165,8 +183,11 @@ class DateTime(Generator):
 class Uuid(Generator):
     """Version-4 UUID text."""
 
+    def helpers(self, ctx: DrawContext) -> dict:
+        return {helper_name(ctx, "value"): draws.hex_digits(ctx.seed, ctx.scope, "value", ctx.key, 32)}
+
     def expr(self, ctx: DrawContext) -> Column:
-        return draws.uuid4(ctx.seed, ctx.scope, "value", ctx.key)
+        return draws.uuid4_from_hex(F.col(helper_name(ctx, "value")))
 
 
 @dataclass(frozen=True)
@@ -183,6 +204,12 @@ class JsonObject(Generator):
     """JSON text of an object whose fields come from nested generators."""
     fields: tuple  # of (name, Generator)
 
+    def helpers(self, ctx: DrawContext) -> dict:
+        out = {}
+        for name, g in self.fields:
+            out.update(g.helpers(DrawContext(ctx.seed, f"{ctx.scope}.{name}", ctx.key)))
+        return out
+
     def expr(self, ctx: DrawContext) -> Column:
         parts = [g.expr(DrawContext(ctx.seed, f"{ctx.scope}.{name}", ctx.key)).alias(name)
                  for name, g in self.fields]
@@ -262,18 +289,29 @@ def column_expr(spec: TableSpec, col: ColumnSpec, seed: int, key=ROW_KEY) -> Col
     return value.cast(col.type).alias(col.name)
 
 
+def spec_helpers(spec: TableSpec, seed: int, key=ROW_KEY) -> dict:
+    out = {}
+    for c in spec.columns:
+        out.update(c.generator.helpers(DrawContext(int(seed), f"{spec.name}.{c.name}", key)))
+    return out
+
+
 def apply_spec(df: DataFrame, spec: TableSpec, seed: int, key=ROW_KEY, keep: list | None = None) -> DataFrame:
     """Project ``spec``'s columns over ``df``, whose ``key`` column numbers the rows.
 
-    Generators that read other columns (copies, expressions) run in a second
-    projection over the first one's output.
+    Helper columns (hashes read several times) are computed first; generators
+    that read other columns (copies, expressions) run in a last projection
+    over the generated values.
     """
     keep = list(keep or [])
+    helpers = spec_helpers(spec, seed, key)
+    if helpers:
+        df = df.select("*", *[col.alias(name) for name, col in helpers.items()])
     deferred = {c.name for c in spec.columns if _deferred(c.generator)}
     if not deferred:
         return df.select(*keep, *[column_expr(spec, c, seed, key) for c in spec.columns])
     names = {c.name for c in spec.columns}
-    carry = [c for c in df.columns if c not in names and c not in keep]
+    carry = [c for c in df.columns if c not in names and c not in keep and c not in helpers]
     staged = df.select(*keep, *carry, *[column_expr(spec, c, seed, key)
                                        for c in spec.columns if c.name not in deferred])
     return staged.select(*keep, *[column_expr(spec, c, seed, key) if c.name in deferred else F.col(c.name)

@@ -19,8 +19,13 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerforge",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC wall time, AQE on."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session configured the way the library expects: UTC wall time, AQE on.
+
+    ``driver_memory`` matters only for a local master, where the driver JVM
+    runs every task.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -31,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerforge",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
