@@ -62,25 +62,32 @@ def layout_sorted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relayout(spark: SparkSession, ledger: DataFrame, target: str, layout: str, progress: str,
-             chunks: int = 16) -> DataFrame:
+             width: int = 8, max_chunks: int | None = None) -> DataFrame:
     """Copy every ledger row into ``layout`` in id-ordered chunks, resumable after a stop.
 
-    Chunks are contiguous id ranges (by the first hex digit of the id, NULL
-    ids last). Each chunk is one atomic append; a chunk's label is written to
-    ``progress`` after its commit, and a resumed run skips recorded chunks,
-    so the copy holds every row exactly once. ``chunks`` is 16 (one per hex
-    digit) and is kept as a parameter for wider keys.
+    A chunk is a fixed, contiguous range of the id's first character code
+    point (``width`` code points each; for UUIDs 0-7, 8-9 and a-f), so chunk
+    boundaries do not depend on the data seen by a run; NULL ids form the last
+    chunk. Each chunk is one atomic append whose label is recorded in
+    ``progress`` after the commit; a resumed run skips recorded chunks, so
+    every row is copied exactly once. ``max_chunks`` stops a run early.
     """
-    chunk_of = F.coalesce(F.lower(F.substring(F.col("id"), 1, 1)), F.lit("~null"))
-    labels = sorted(r[0] for r in ledger.select(chunk_of.alias("c")).distinct().collect())
+    chunk_of = F.floor(F.ascii(F.col("id")) / F.lit(int(width))).cast("long")
+    labels = sorted(r[0] for r in ledger.select(chunk_of.alias("c")).where(F.col("c").isNotNull())
+                    .distinct().collect())
+    plan = [(str(label), chunk_of == F.lit(label)) for label in labels]
+    plan.append(("null", F.col("id").isNull()))
     done = set()
     if catalog.path_exists(spark, progress):
         done = {r[0] for r in spark.read.schema("chunk string").parquet(progress).collect()}
-    for label in labels:
+    copied = 0
+    for label, condition in plan:
         if label in done:
             continue
-        part = ledger.where(chunk_of == F.lit(label))
-        L.write_layout(part, target, layout, mode="append")
+        if max_chunks is not None and copied >= max_chunks:
+            break
+        copied += 1
+        L.write_layout(ledger.where(condition), target, layout, mode="append")
         spark.createDataFrame([(label,)], "chunk string").write.mode("append").parquet(progress)
     return L.read_layout(spark, target, layout)
 

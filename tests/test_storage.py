@@ -138,8 +138,9 @@ def test_dedupe_replays_laws(spark, odd_dir):
 def test_relayout_resumes_without_repeats(spark, odd_dir, scratch):
     ledger = spark.read.parquet(f"{odd_dir}/bonus_registry.parquet")
     progress = f"{scratch}/progress"
-    first_half = ledger.where(F.substring("id", 1, 1) < "8")
-    J.relayout(spark, first_half, f"{scratch}/r", "bucket16", progress)
+    J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress, max_chunks=1)
+    stopped = L.read_layout(spark, f"{scratch}/r", "bucket16").count()
+    assert 0 < stopped < ledger.count()
     out = J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress)
     assert same_multiset(out.select(*LEDGER_FIELDS), ledger.select(*LEDGER_FIELDS))
 
