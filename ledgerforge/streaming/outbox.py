@@ -28,12 +28,21 @@ METRICS_DIR = "batch_metrics"
 
 
 def decode_outbox(outbox: DataFrame) -> DataFrame:
-    """Every item with decoded flag, reason and the typed ledger fields (NULL when not decoded)."""
+    """Every item with decoded flag, reason and the typed ledger fields (NULL when not decoded).
+
+    The payload is parsed once per row in a first projection; the 51 field
+    extractions then read that parsed value instead of re-parsing the text.
+    """
     decoded, reason, values = P.outbox_decode_columns()
+    parsed = outbox.select(F.col("id").alias("outbox_id"), "operation_type", "payload",
+                           values.alias("_values"))
+    flagged = parsed.select("*", P.outbox_flags(F.col("operation_type"), F.col("_values"),
+                                                F.col("payload")).alias("_flags"))
     names = [n for n in LEDGER_FIELDS if n != "ingested_at"]
-    fields = [F.when(decoded, c).alias(n) for c, n in zip(P.ledger_values(values), names)]
-    return outbox.select(F.col("id").alias("outbox_id"), "operation_type", "payload",
-                         decoded.alias("decoded"), reason.alias("reason"), *fields)
+    ok = F.col("_flags.decoded")
+    fields = [F.when(ok, c).alias(n) for c, n in zip(P.ledger_values(F.col("_values")), names)]
+    return flagged.select("outbox_id", "operation_type", "payload", ok.alias("decoded"),
+                          F.col("_flags.reason").alias("reason"), *fields)
 
 
 def payload_decode(outbox: DataFrame) -> DataFrame:
