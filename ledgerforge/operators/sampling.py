@@ -1,14 +1,18 @@
 """Row sampling, previews and replay removal.
 
-``sample_exact`` is reproducible for a seed whatever the partitioning: every
-copy of a row gets its own seeded draw, keyed on the row's content and its
-copy number, and the ``k`` smallest draws win (a bounded top-k). Copies are
-counted with a partial aggregate first, so a row repeated a billion times is
-never gathered in one task; at most ``k`` copies of any row are expanded.
+``sample_exact`` is reproducible for a seed whatever the partitioning. Each
+physical row gets its own seeded draw and the ``k`` smallest draws win, a
+bounded top-k that never shuffles the table. For a Parquet scan a row's
+identity is its file and row index (``_metadata``), so repeated copies of a
+row are separate rows with independent draws. For other inputs copies are
+counted with a partial aggregate first and at most ``k`` copies of any row
+are expanded, so a row repeated a billion times is never gathered in one
+task.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +23,23 @@ def content_hash(columns: list[str]):
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
+def _file_identity(df: DataFrame) -> DataFrame | None:
+    try:
+        return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
 def sample_exact(df: DataFrame, k: int, seed: int) -> DataFrame:
     """``min(k, rows)`` rows drawn uniformly without replacement (each copy counted separately)."""
     if k < 0:
         raise ValueError("k must not be negative")
     cols = df.columns
+    located = _file_identity(df)
+    if located is not None:
+        keyed = located.withColumn("_u", draws.uniform(seed, "sample_exact", "u", ["_file", "_row"]))
+        return keyed.orderBy("_u", "_file", "_row").limit(k).select(*cols)
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = copies.select(
         *cols, F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(max(k, 1))).cast("int")))

@@ -160,3 +160,12 @@ def test_adhoc_sql_allows_only_listed_statements(spark, sf_small):
     assert J.adhoc_sql_job(spark, sf_small).count() > 0
     with pytest.raises(ValueError):
         J.run_sql(spark, "DROP TABLE bonus_registry")
+
+
+def test_sampling_counts_copies_of_in_memory_rows(spark):
+    df = spark.createDataFrame([("same", 1)] * 100 + [("other", 2)] * 3, "v string, n int")
+    out = sampling.sample_exact(df, 10, 1).collect()
+    assert len(out) == 10
+    again = sampling.sample_exact(df.repartition(5), 10, 1).collect()
+    assert sorted(out) == sorted(again)
+    assert sampling.sample_exact(df, 200, 1).count() == 103
