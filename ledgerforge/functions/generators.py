@@ -277,6 +277,17 @@ def _deferred(g: Generator) -> bool:
     return isinstance(g, (CopyOf, Expression))
 
 
+def keeps_value(spec: TableSpec, col: ColumnSpec, seed: int, key=ROW_KEY) -> Column:
+    """True where the column's NULL gate lets the generated value through."""
+    ctx = DrawContext(int(seed), f"{spec.name}.{col.name}", key)
+    p = float(col.null_probability) if col.nullable else 0.0
+    if p >= 1.0:
+        return F.lit(False)
+    if p <= 0.0:
+        return F.lit(True)
+    return ctx.u("null") >= F.lit(p)
+
+
 def column_expr(spec: TableSpec, col: ColumnSpec, seed: int, key=ROW_KEY) -> Column:
     """The typed, NULL-gated expression for one column."""
     ctx = DrawContext(int(seed), f"{spec.name}.{col.name}", key)

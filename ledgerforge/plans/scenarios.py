@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions import draws
 from ledgerforge.functions.generators import (
-    ROW_KEY, ColumnSpec, FromInput, Sequence, TableSpec, apply_spec, column_expr, generate, row_numbers,
+    ROW_KEY, ColumnSpec, FromInput, Sequence, TableSpec, apply_spec, generate, keeps_value, row_numbers,
 )
 from ledgerforge.functions.hashing import bulk_key_hash
 from ledgerforge.functions.ordinal import with_row_number
@@ -207,8 +207,8 @@ def ledger_realistic(spark: SparkSession, names: DataFrame, rows: int, seed: int
         slice_ = names.where((F.col("kind") == kind) & (F.col("lang") == lang))
         named = pick_from_dictionary(df.select(ROW_KEY), slice_, "name", "name_id", seed,
                                      f"realistic.{col}", "_name")
-        gate = column_expr(spec, spec.column(col), seed).isNull()
-        df = df.drop(col).join(named, ROW_KEY).withColumn(col, F.when(~gate, F.col("_name"))).drop("_name")
+        keep = keeps_value(spec, spec.column(col), seed)
+        df = df.drop(col).join(named, ROW_KEY).withColumn(col, F.when(keep, F.col("_name"))).drop("_name")
     return df.select(*[c.name for c in spec.columns])
 
 
