@@ -111,6 +111,15 @@ def ledger_realistic_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.ledger_realistic(spark, names, _rows(spark, folder, "bonus_registry"), SEED)
 
 
+def ledger_dense_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense ledger scenario sized by the ledger's row count, written once."""
+    names = read_table(spark, folder, "name_dictionary")
+    dense = S.ledger_dense(spark, names, _rows(spark, folder, "bonus_registry"), SEED)
+    target = work_dir(spark, "ledger_dense") + "/bonus_registry_dense"
+    dense.write.parquet(target)
+    return spark.read.schema(dense.schema).parquet(target)
+
+
 def split_write_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "split_write")
     narrow, _ = S.split_write(spark, _rows(spark, folder, "bonus_registry"), SEED, "batch-1",

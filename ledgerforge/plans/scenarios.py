@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions import draws
@@ -98,10 +98,19 @@ def resume_sequence(spark: SparkSession, spec: TableSpec, existing: DataFrame, r
 
 
 def indexed_dictionary(dictionary: DataFrame, value_col: str, order_col: str) -> tuple[DataFrame, int]:
-    """Dictionary rows numbered 0..m-1 in ``order_col`` order, and m."""
-    numbered = with_row_number(dictionary.select(order_col, value_col), [order_col], "_idx")
-    numbered = numbered.select((F.col("_idx") - 1).alias("_idx"), F.col(value_col).alias("_dict_value"))
-    return numbered, dictionary.count()
+    """Dictionary rows numbered 0..m-1 in ``order_col`` order, and m.
+
+    A dictionary within the broadcast limit is numbered by one window over
+    its few rows; a larger one by range-partitioned numbering.
+    """
+    size = dictionary.count()
+    rows = dictionary.select(order_col, value_col)
+    if size <= BROADCAST_DICTIONARY_ROWS:
+        numbered = rows.withColumn("_idx", F.row_number().over(Window.orderBy(F.col(order_col).asc_nulls_last())))
+    else:
+        numbered = with_row_number(rows, [order_col], "_idx")
+    numbered = numbered.select((F.col("_idx") - 1).cast("long").alias("_idx"), F.col(value_col).alias("_dict_value"))
+    return numbered, size
 
 
 def pick_from_dictionary(df: DataFrame, dictionary: DataFrame, value_col: str, order_col: str,
@@ -205,10 +214,22 @@ def ledger_realistic(spark: SparkSession, names: DataFrame, rows: int, seed: int
              ("first_name_latin", "first", "en"), ("last_name_latin", "last", "en")]
     for col, kind, lang in picks:
         slice_ = names.where((F.col("kind") == kind) & (F.col("lang") == lang))
-        named = pick_from_dictionary(df.select(ROW_KEY), slice_, "name", "name_id", seed,
-                                     f"realistic.{col}", "_name")
+        df = pick_from_dictionary(df, slice_, "name", "name_id", seed, f"realistic.{col}", "_name")
         keep = keeps_value(spec, spec.column(col), seed)
-        df = df.drop(col).join(named, ROW_KEY).withColumn(col, F.when(keep, F.col("_name"))).drop("_name")
+        df = df.withColumn(col, F.when(keep, F.col("_name"))).drop("_name")
+    return df.select(*[c.name for c in spec.columns])
+
+
+def ledger_dense(spark: SparkSession, names: DataFrame, rows: int, seed: int = 0,
+                 as_of=specs.DEFAULT_AS_OF) -> DataFrame:
+    """The dense ledger scenario: no NULLs, float amount, English dictionary names."""
+    spec = specs.ledger_dense_spec(as_of)
+    df = generate(spark, spec, rows, seed, keep_row_number=True)
+    picks = [("first_name", "first"), ("first_name_latin", "first"), ("last_name", "last"),
+             ("last_name_latin", "last")]
+    for col, kind in picks:
+        slice_ = names.where((F.col("kind") == kind) & (F.col("lang") == "en"))
+        df = pick_from_dictionary(df.drop(col), slice_, "name", "name_id", seed, f"dense.{col}", col)
     return df.select(*[c.name for c in spec.columns])
 
 

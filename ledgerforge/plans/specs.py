@@ -179,3 +179,76 @@ def sample_spec() -> TableSpec:
         _c("category", "string", Choice(("A", "B", "C"))),
         _c("active", "boolean", Constant(True)),
     ))
+
+
+# Registrar types of the dense ledger scenario.
+DENSE_REGISTRAR_TYPES = ("TYPE_1", "TYPE_2", "TYPE_3", "TYPE_4", "TYPE_5")
+
+
+def ledger_dense_spec(as_of=DEFAULT_AS_OF) -> TableSpec:
+    """A dense ledger (no NULLs) with a float amount; person names are filled from a dictionary.
+
+    Every datetime runs from 2020-01-01 to ``as_of``; codes are lowercase hex.
+    """
+    when = past(as_of)
+    flag = Choice((True, False))
+    hexes = {n: RandomString(k) for n, k in (
+        ("registrar_id", 10), ("bs_profile_id", 10), ("accounted_for_bs_profile_id", 10),
+        ("bonus_type_id", 8), ("action_source_id", 8), ("bs_bonus_ticket_id", 12), ("car_type_id", 5),
+        ("carrier_id", 8), ("bs_train_number_id", 10), ("bs_tourism_train_id", 10),
+        ("doc_to_track_type_id", 5), ("doc_to_track_id", 10), ("ticket_number", 15),
+        ("bs_partner_bonus_type_id", 8), ("amount_calculation", 20), ("operation_doc_type_id", 5))}
+    cols = [
+        ("id", "string", Uuid()),
+        ("registrar_type_id", "string", Choice(DENSE_REGISTRAR_TYPES)),
+        ("registrar_id", "string", hexes["registrar_id"]),
+        ("row", "int", RandomInt(1, 1000)),
+        ("amount", "double", RandomFloat(0, 10000, 2)),
+        ("created_at", "timestamp_ntz", when),
+        ("date", "timestamp_ntz", when),
+        ("manager_id", "int", RandomInt(1, 1000)),
+        ("bs_profile_id", "string", hexes["bs_profile_id"]),
+        ("accounted_for_bs_profile_id", "string", hexes["accounted_for_bs_profile_id"]),
+        ("first_name", "string", Constant("")),
+        ("first_name_latin", "string", Constant("")),
+        ("last_name", "string", Constant("")),
+        ("last_name_latin", "string", Constant("")),
+        ("departure_id", "int", RandomInt(1, 100)),
+        ("arrival_id", "int", RandomInt(1, 100)),
+        ("departure_date", "timestamp_ntz", when),
+        ("currency_entry_id", "int", RandomInt(1, 10)),
+        ("bonus_type_id", "string", hexes["bonus_type_id"]),
+        ("action_source_id", "string", hexes["action_source_id"]),
+        ("bs_bonus_ticket_id", "string", hexes["bs_bonus_ticket_id"]),
+        ("validity_time", "int", RandomInt(30, 365)),
+        ("date_of_expire", "timestamp_ntz", when),
+        ("car_type_id", "string", hexes["car_type_id"]),
+        ("express_carrier_id", "int", RandomInt(1, 50)),
+        ("carrier_id", "string", hexes["carrier_id"]),
+        ("bs_partner_id", "int", RandomInt(1, 100)),
+        ("bs_train_number_id", "string", hexes["bs_train_number_id"]),
+        ("bs_tourism_train_id", "string", hexes["bs_tourism_train_id"]),
+        ("accounted_in_calculation", "boolean", flag),
+        ("cancelled", "boolean", flag),
+        ("bs_quota_id", "int", RandomInt(1, 1000)),
+        ("doc_to_track_type_id", "string", hexes["doc_to_track_type_id"]),
+        ("doc_to_track_id", "string", hexes["doc_to_track_id"]),
+        ("doc_to_track_date", "timestamp_ntz", when),
+        ("active_date", "timestamp_ntz", when),
+        ("trip_for_another_person", "boolean", flag),
+        ("ticket_number", "string", hexes["ticket_number"]),
+        ("currency_amount", "int", RandomInt(100, 10000)),
+        ("bs_partner_bonus_type_id", "string", hexes["bs_partner_bonus_type_id"]),
+        ("express_service_class_id", "int", RandomInt(1, 5)),
+        ("date_to_cancelled", "timestamp_ntz", when),
+        ("prolongable", "boolean", flag),
+        ("active_by_trips", "boolean", flag),
+        ("is_empty", "boolean", flag),
+        ("amount_calculation", "string", hexes["amount_calculation"]),
+        ("distance", "int", RandomInt(100, 5000)),
+        ("addition_amount", "int", RandomInt(0, 1000)),
+        ("operation_doc_type_id", "string", hexes["operation_doc_type_id"]),
+        ("is_merged", "boolean", flag),
+        ("merged_date", "timestamp_ntz", when),
+    ]
+    return TableSpec("bonus_registry_dense", tuple(ColumnSpec(n, t, g) for n, t, g in cols))
