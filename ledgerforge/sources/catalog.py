@@ -8,6 +8,7 @@ that the same plan reads; Spark's own overwrite commit then swaps the files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +21,11 @@ SMALL_FILE_BYTES = 10 * 1024 * 1024
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; resolving the file source lists it without running a job."""
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(0).collect()
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 

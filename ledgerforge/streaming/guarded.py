@@ -20,6 +20,7 @@ over the same input (a new unit) accepts nothing new.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,30 +59,42 @@ def process_unit(requests: DataFrame, unit: int, target: str, registry: DataFram
     claimed = prior_claims(spark, target, unit)
     if claimed is not None:
         known = known.unionByName(claimed)
-    decided = catalog.stage(spark, C.classify_requests(requests, known), "guarded_unit")
+    decided = C.classify_requests(requests, known).persist()
     accepted = decided.where(F.col("status") == C.ACCEPTED)
     write_id = draws.uuid4(seed, "guarded", "write_id", "request_id")
 
-    def out(df: DataFrame, kind: str) -> None:
-        df.write.mode("overwrite").parquet(_unit_path(target, kind, unit))
-
-    out(decided.select("request_id", "status", "key_hash"), "decisions")
-    out(accepted.select(write_id.alias("id"), F.lit(REGISTRAR_UNIQUE).alias("name_of_uniqueness"),
-                        F.col("key_hash").alias("key_fields_hash"), F.col("received_at").alias("created_at"),
-                        "saga_id"), "key_registry")
-    out(accepted.select(write_id.alias("id"), F.col("amount").cast("decimal(20,2)").alias("amount"),
-                        "saga_id"), "amount_checks")
     rows = complete_records(accepted.select("request_id", "received_at", *SUPPLIED), seed, "request_id",
                             SUPPLIED, overrides={"created_at": Expression("received_at")})
-    out(rows.withColumn("id", write_id).select(*LEDGER_FIELDS), "bonus_registry")
-    out(decided.where(F.col("status") != C.ACCEPTED).select(
-        "request_id", "saga_id", F.col("status").alias("reason"), *SUPPLIED), "rejected")
-    out(decided.groupBy("saga_id").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("status") == C.ACCEPTED, F.lit(1))).alias("accepted"))
+    outputs = {
+        "decisions": decided.select("request_id", "status", "key_hash"),
+        "key_registry": accepted.select(
+            write_id.alias("id"), F.lit(REGISTRAR_UNIQUE).alias("name_of_uniqueness"),
+            F.col("key_hash").alias("key_fields_hash"), F.col("received_at").alias("created_at"), "saga_id"),
+        "amount_checks": accepted.select(write_id.alias("id"), F.col("amount").cast("decimal(20,2)").alias("amount"),
+                                         "saga_id"),
+        "bonus_registry": rows.withColumn("id", write_id).select(*LEDGER_FIELDS),
+        "rejected": decided.where(F.col("status") != C.ACCEPTED).select(
+            "request_id", "saga_id", F.col("status").alias("reason"), *SUPPLIED),
+        "saga_status": decided.groupBy("saga_id").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(F.col("status") == C.ACCEPTED, F.lit(1))).alias("accepted"))
         .select("saga_id", F.when(F.col("accepted") == F.col("requests"), F.lit("committed"))
                 .when(F.col("accepted") == 0, F.lit("rolled_back")).otherwise(F.lit("partial")).alias("status"),
-                "requests", "accepted"), "saga_status")
+                "requests", "accepted"),
+    }
+    try:
+        write_outputs({_unit_path(target, kind, unit): df for kind, df in outputs.items()})
+    finally:
+        decided.unpersist()
+
+
+def write_outputs(outputs: dict) -> None:
+    """Overwrite each path with its DataFrame; the writes run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = [pool.submit(lambda p=path, d=df: d.write.mode("overwrite").parquet(p))
+                   for path, df in outputs.items()]
+        for f in futures:
+            f.result()
 
 
 def next_unit(spark: SparkSession, target: str) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerforge.functions import payload as P
 from ledgerforge.functions.ordinal import with_row_number
+from ledgerforge.streaming.guarded import write_outputs
 from ledgerforge.sources.schemas import LEDGER_COLUMNS, LEDGER_FIELDS, OUTBOX_SCHEMA, ledger_schema
 
 LEDGER_DIR = "bonus_registry"
@@ -97,19 +98,22 @@ def drain_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     started = time.time()
     batch = batch.persist()
     try:
-        decoded = decode_outbox(batch)
+        decoded = decode_outbox(batch).persist()
         rows = decoded.where("decoded").select(
             "outbox_id", *[c for c in LEDGER_FIELDS if c != "ingested_at"],
             P.load_time_ntz().alias("ingested_at"))
-        _write_batch(rows, target, LEDGER_DIR, batch_id)
-        _write_batch(decoded.where(~F.col("decoded")).select("outbox_id", "operation_type", "payload", "reason"),
-                     target, REJECT_DIR, batch_id)
-        _write_batch(batch.select(F.col("id").alias("outbox_id"), F.lit(batch_id).alias("batch_id")),
-                     target, DRAINED_DIR, batch_id)
-        counts = batch.agg(F.count(F.lit(1)).alias("rows"),
-                           F.count(F.when(~decoded_flag(), F.lit(1))).alias("errors")).first()
+        write_outputs({
+            _batch_path(target, LEDGER_DIR, batch_id): rows,
+            _batch_path(target, REJECT_DIR, batch_id): decoded.where(~F.col("decoded")).select(
+                "outbox_id", "operation_type", "payload", "reason"),
+            _batch_path(target, DRAINED_DIR, batch_id): batch.select(
+                F.col("id").alias("outbox_id"), F.lit(batch_id).alias("batch_id")),
+        })
+        counts = decoded.agg(F.count(F.lit(1)).alias("rows"),
+                             F.count(F.when(~F.col("decoded"), F.lit(1))).alias("errors")).first()
         record_metrics(batch.sparkSession, target, batch_id, counts["rows"], counts["errors"],
                        time.time() - started)
+        decoded.unpersist()
     finally:
         batch.unpersist()
 
@@ -126,10 +130,6 @@ def record_metrics(spark: SparkSession, target: str, batch_id: int, rows: int, e
     _write_batch(spark.createDataFrame(row, METRICS_SCHEMA), target, METRICS_DIR, batch_id)
 
 
-def decoded_flag() -> F.Column:
-    return P.outbox_decode_columns()[0]
-
-
 def drain_outbox(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                  glob: str | None = None, max_files_per_trigger: int | None = None,
                  available_now: bool = True):
