@@ -7,12 +7,15 @@ folder under the shared checkpoint root, and returns the written result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.generators import ColumnSpec, Expression, Sequence, TableSpec, generate
 from ledgerforge.functions.hashing import bulk_key_hash
 from ledgerforge.operators import layouts
+from ledgerforge.operators import parameters as params
 from ledgerforge.operators import transforms as X
 from ledgerforge.plans import scenarios as S
 from ledgerforge.plans import specs
@@ -251,24 +254,36 @@ def ledger_copy(spark: SparkSession, folder: str, purpose: str) -> str:
     return target
 
 
+def bucketed_ledger_table(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A managed copy of the ledger partitioned into 32 profile buckets, in a fresh namespace."""
+    db = f"lf_{purpose}_{uuid.uuid4().hex[:8]}"
+    catalog.create_database(spark, db, work_dir(spark, purpose))
+    table = f"`{db}`.bonus_registry"
+    ledger = layouts.with_layout_columns(read_ledger(spark, folder), "bucket32")
+    ledger.write.partitionBy("bucket").format("parquet").saveAsTable(table)
+    return table
+
+
 def update_where_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cancel every row of the busiest document type's first rows in a copy of the ledger."""
-    target = ledger_copy(spark, folder, "update_where")
-    ledger = spark.read.schema(ledger_schema()).parquet(target)
+    """Cancel first-row debits in a bucketed copy of the ledger, rewriting only affected buckets."""
+    table = bucketed_ledger_table(spark, folder, "update_where")
     predicate = (F.col("row") == 1) & (F.col("amount") < 0)
-    updated = X.update_where(ledger, predicate, {"cancelled": True, "date_to_cancelled": "2025-12-31 00:00:00"})
-    catalog.stage_and_replace(spark, updated, target)
-    return spark.read.schema(ledger_schema()).parquet(target)
+    assignments = {"cancelled": True, "date_to_cancelled": "2025-12-31 00:00:00"}
+    catalog.rewrite_partitions(spark, table, lambda rows: rows.where(predicate),
+                               lambda rows: X.update_where(rows, predicate, assignments))
+    return spark.table(table).select(*LEDGER_FIELDS)
 
 
 def delete_where_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete the ids of replayed rows (all copies) from a copy of the ledger."""
-    target = ledger_copy(spark, folder, "delete_where")
-    ledger = spark.read.schema(ledger_schema()).parquet(target)
-    replayed = ledger.groupBy("id").count().where(F.col("count") > 1).select("id")
-    remaining = X.delete_ids(ledger, replayed)
-    catalog.stage_and_replace(spark, remaining, target)
-    return spark.read.schema(ledger_schema()).parquet(target)
+    """Delete the busiest profile's rows by id (all copies) from a bucketed copy of the ledger."""
+    table = bucketed_ledger_table(spark, folder, "delete_where")
+    ledger = spark.table(table)
+    profile = params.first_value(params.profile_params(ledger, 1), "accounted_for_bs_profile_id")
+    ids = catalog.stage(spark, ledger.where(F.col("accounted_for_bs_profile_id") == profile)
+                        .select("id").distinct(), "delete_ids")
+    catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
+                               lambda rows: X.delete_ids(rows, ids))
+    return spark.table(table).select(*LEDGER_FIELDS)
 
 
 def append_rows_job(spark: SparkSession, folder: str) -> DataFrame:

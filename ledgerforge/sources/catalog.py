@@ -63,6 +63,56 @@ def stage_and_replace(spark: SparkSession, df: DataFrame, path: str, partition_b
     return staged.count()
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def rewrite_partitions(spark: SparkSession, table: str, matching, change) -> int:
+    """Apply a row change to a partitioned catalog table, touching only partitions it affects.
+
+    ``matching`` maps the table to the rows the change concerns (a filter or
+    a semi-join); ``change`` maps the rows of the affected partitions to their
+    new rows. Those partitions are staged, written back with a dynamic
+    partition overwrite, and the ones left without rows are dropped. Only the
+    affected partitions are scanned for the rewrite (a semi-join on the
+    partition columns). Returns the number of matching rows.
+    """
+    parts = partition_columns(spark, table)
+    if not parts:
+        raise ValueError(f"{table} is not partitioned")
+    current = spark.table(table)
+    hits = matching(current)
+    matched = hits.count()
+    if matched == 0:
+        return 0
+    affected = hits.select(*parts).distinct()
+    keys = [F.col(p) for p in parts]
+    in_affected = current.join(affected, [current[p].eqNullSafe(affected[p]) for p in parts], "left_semi")
+    staged = stage(spark, change(in_affected).select(*current.columns), "rewrite_partitions")
+    # One small row per partition: bounded by the table's partition count.
+    before = {tuple(r) for r in affected.select(*keys).collect()}
+    after = {tuple(r) for r in staged.select(*keys).distinct().collect()}
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        if after:
+            staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for values in sorted(before - after, key=str):
+        if any(v is None for v in values):
+            continue
+        spec = ", ".join(f"`{p}` = {_sql_literal(v)}" for p, v in zip(parts, values))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    return matched
+
+
 def drop_path(spark: SparkSession, path: str) -> None:
     """Empty a path-addressed table by overwriting it with no rows of its own schema."""
     if path_exists(spark, path):

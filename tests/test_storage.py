@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.operators import layouts as L
 from ledgerforge.operators import sampling
+from ledgerforge.operators import transforms as X
 from ledgerforge.plans import storage_jobs as J
 from ledgerforge.sources import catalog
 from ledgerforge.sources.schemas import LEDGER_FIELDS
@@ -169,3 +170,28 @@ def test_sampling_counts_copies_of_in_memory_rows(spark):
     again = sampling.sample_exact(df.repartition(5), 10, 1).collect()
     assert sorted(out) == sorted(again)
     assert sampling.sample_exact(df, 200, 1).count() == 103
+
+
+def test_rewrite_partitions_updates_and_drops_emptied(spark, scratch):
+    db = "lf_rewrite_test"
+    catalog.create_database(spark, db, scratch)
+    table = f"`{db}`.t"
+    df = spark.createDataFrame([(f"id{i}", i % 4, i) for i in range(20)] + [("dup", 3, 99), ("dup", 3, 99)],
+                               "id string, bucket int, amount int")
+    df.write.partitionBy("bucket").format("parquet").saveAsTable(table)
+    changed = catalog.rewrite_partitions(spark, table, lambda rows: rows.where(F.col("amount") < 4),
+                                         lambda rows: rows.withColumn(
+                                             "amount", F.when(F.col("amount") < 4, F.lit(-1)).otherwise(F.col("amount"))))
+    assert changed == 4
+    got = sorted((r["id"], r["amount"]) for r in spark.table(table).collect())
+    want = sorted((f"id{i}", -1 if i < 4 else i) for i in range(20)) + [("dup", 99), ("dup", 99)]
+    assert got == sorted(want)
+    ids = spark.createDataFrame([("dup",)] + [(f"id{i}",) for i in range(1, 20, 4)], "id string")
+    removed = catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
+                                         lambda rows: X.delete_ids(rows, ids))
+    assert removed == 7
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    assert "bucket=1" not in parts and spark.table(table).count() == 15
+    again = catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
+                                       lambda rows: X.delete_ids(rows, ids))
+    assert again == 0
