@@ -50,6 +50,29 @@ def with_row_number(df: DataFrame, order_by, name: str = "row_number",
     )
 
 
+# Up to this many rows a top-k runs as one bounded TakeOrderedAndProject;
+# beyond it, rows are numbered across range partitions instead.
+TOP_K_LIMIT = 100_000
+
+
+def first_rows(df: DataFrame, order_by, k: int, position: str | None = None) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order_by`` order, optionally numbered 1..k.
+
+    Small ``k`` uses a top-k (each task keeps its best ``k``, one task merges
+    them); a large ``k`` would put too many rows in that one task, so the rows
+    are numbered with ``with_row_number`` and filtered instead.
+    """
+    order = _order_columns(order_by)
+    if k <= TOP_K_LIMIT:
+        top = df.orderBy(*order).limit(k)
+        if position is None:
+            return top
+        return top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    numbered = with_row_number(df, order, position or "_lf_position")
+    kept = numbered.where(F.col(position or "_lf_position") <= k)
+    return kept if position else kept.drop("_lf_position")
+
+
 def exact_group_median(df: DataFrame, group_cols: list[str], value_col: str,
                        name: str = "median") -> DataFrame:
     """Interpolated median of ``value_col`` per group, NULL values skipped.

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.ordinal import first_rows
 from ledgerforge.sources.schemas import LEDGER_FIELDS
 
 PROFILE = "accounted_for_bs_profile_id"
@@ -59,15 +60,14 @@ def ranked_slice(df: DataFrame, order: list[Column], offset: int, limit: int,
                  position: str = "position") -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of ``df`` in ``order``, with their 1-based position.
 
-    Plans as a top-k (``TakeOrderedAndProject``) of ``offset + limit`` rows, so
-    no full sort of the table happens; only that bounded slice is numbered.
-    Deep pages should use ``keyset_page`` instead of a large offset.
+    A shallow page plans as a top-k (``TakeOrderedAndProject``) of
+    ``offset + limit`` rows, so no full sort happens; a deep page numbers the
+    rows across range partitions instead of gathering them in one task
+    (see ``functions.ordinal.first_rows``).
     """
     if offset < 0 or limit <= 0:
         raise ValueError("offset must be >= 0 and limit > 0")
-    top = df.orderBy(*order).limit(offset + limit)
-    numbered = top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.where(F.col(position) > offset)
+    return first_rows(df, order, offset + limit, position).where(F.col(position) > offset)
 
 
 def document_debits(ledger: DataFrame, doc_id: str, doc_type: str, profile: str,

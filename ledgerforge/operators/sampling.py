@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions import draws
+from ledgerforge.functions.ordinal import first_rows
 
 
 def content_hash(columns: list[str]):
@@ -39,14 +40,14 @@ def sample_exact(df: DataFrame, k: int, seed: int) -> DataFrame:
     located = _file_identity(df)
     if located is not None:
         keyed = located.withColumn("_u", draws.uniform(seed, "sample_exact", "u", ["_file", "_row"]))
-        return keyed.orderBy("_u", "_file", "_row").limit(k).select(*cols)
+        return first_rows(keyed, ["_u", "_file", "_row"], k).select(*cols)
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = copies.select(
         *cols, F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(max(k, 1))).cast("int")))
         .alias("_copy"))
     keyed = expanded.withColumn("_h", content_hash(cols)).withColumn(
         "_u", draws.uniform(seed, "sample_exact", "u", ["_h", "_copy"]))
-    return keyed.orderBy("_u", "_h", "_copy").limit(k).select(*cols)
+    return first_rows(keyed, ["_u", "_h", "_copy"], k).select(*cols)
 
 
 def sample_fraction(total_rows: int, k: int) -> float:

@@ -44,3 +44,13 @@ CASES = [
 def test_report_matches_sql(spark, request, folder_fixture, report, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_matches(report(spark, folder), folder, sql)
+
+
+def test_deep_pages_match_shallow(spark, sf_medium, monkeypatch):
+    from ledgerforge.functions import ordinal
+    from ledgerforge.operators import ledger_reads
+    ledger = spark.read.parquet(f"{sf_medium}/bonus_registry.parquet")
+    shallow = ledger_reads.global_page(ledger, offset=40, limit=30).collect()
+    monkeypatch.setattr(ordinal, "TOP_K_LIMIT", 10)
+    deep = ledger_reads.global_page(ledger, offset=40, limit=30).collect()
+    assert sorted(shallow, key=lambda r: r["position"]) == sorted(deep, key=lambda r: r["position"])
