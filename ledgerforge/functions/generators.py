@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions import draws
 
 ROW_KEY = "_n"
+ROWS_PER_PARTITION = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ class RandomFloat(Generator):
         if self.max < self.min:
             raise ValueError("inverted float range")
         value = F.lit(float(self.min)) + ctx.u("value") * F.lit(float(self.max) - float(self.min))
-        return F.round(value, int(self.precision))
+        # Half-up rounding to `precision` places in double arithmetic (cheaper than decimal rounding).
+        scale = F.lit(float(10 ** int(self.precision)))
+        return F.floor(value * scale + F.lit(0.5)) / scale
 
 
 ALPHANUMERIC = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -333,8 +336,10 @@ def row_numbers(spark: SparkSession, rows: int, first: int = 1, num_partitions:
     """Rows numbered ``first .. first + rows - 1`` in column ``_n``, spread over partitions."""
     if rows < 0:
         raise ValueError("rows must not be negative")
-    parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
-    parts = max(1, min(parts, rows)) if rows else 1
+    if num_partitions is None:
+        # Enough partitions for every core, and about ROWS_PER_PARTITION rows each at scale.
+        num_partitions = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+    parts = max(1, min(num_partitions, rows)) if rows else 1
     return spark.range(first, first + rows, 1, parts).withColumnRenamed("id", ROW_KEY)
 
 
