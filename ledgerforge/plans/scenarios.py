@@ -20,6 +20,7 @@ from ledgerforge.functions.generators import (
 from ledgerforge.functions.hashing import bulk_key_hash
 from ledgerforge.functions.ordinal import with_row_number
 from ledgerforge.plans import specs
+from ledgerforge.session import checkpoint_root
 from ledgerforge.sources import catalog
 from ledgerforge.sources.schemas import LEDGER_FIELDS
 
@@ -296,6 +297,7 @@ def key_reuse(requests: DataFrame, seed: int = 0, reuse_probability: float = 0.1
     chains of reuse are resolved by pointer jumping, each round a join on the
     row number, until every pointer reaches a minting row or the pool.
     """
+    checkpoint_root(requests.sparkSession)
     rows = with_row_number(requests.select("request_id"), ["request_id"], "_n")
     pool_size = 0
     pool_idx = None
