@@ -12,8 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.generators import ColumnSpec, Expression, Sequence, TableSpec, generate
-from ledgerforge.functions.hashing import bulk_key_hash
+from ledgerforge.functions.generators import ColumnSpec, Expression, Sequence, TableSpec
 from ledgerforge.operators import layouts
 from ledgerforge.operators import parameters as params
 from ledgerforge.operators import transforms as X
@@ -21,7 +20,7 @@ from ledgerforge.plans import scenarios as S
 from ledgerforge.plans import specs
 from ledgerforge.session import work_dir
 from ledgerforge.sources import catalog
-from ledgerforge.sources.schemas import LEDGER_FIELDS, ledger_schema
+from ledgerforge.sources.schemas import LEDGER_FIELDS
 from ledgerforge.sources.tables import read_ledger, read_table
 
 SEED = 42
@@ -290,11 +289,3 @@ def append_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append the ledger to a copy of itself as a supplied batch, typed to the ledger schema."""
     target = ledger_copy(spark, folder, "append_rows")
     return catalog.append_rows(spark, read_ledger(spark, folder), target)
-
-
-def bulk_hashes(df: DataFrame) -> DataFrame:
-    return df.select("id", bulk_key_hash().alias("key_hash"))
-
-
-def generated_rows(spark: SparkSession, rows: int) -> DataFrame:
-    return generate(spark, specs.sample_spec(), rows, SEED)

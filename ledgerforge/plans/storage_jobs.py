@@ -163,10 +163,11 @@ def jdbc_roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_dedupe_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicate a copy of the ledger in place and return the result with copy counts."""
+    """Overwrite a copy of the ledger with one row per id (plus copy counts) and return it."""
     target = work_dir(spark, "ledger_dedupe") + "/bonus_registry"
-    deduped = sampling.dedupe_replays(read_ledger(spark, folder))
-    deduped.write.parquet(target)
+    read_ledger(spark, folder).write.parquet(target)
+    deduped = sampling.dedupe_replays(spark.read.schema(ledger_schema()).parquet(target))
+    catalog.stage_and_replace(spark, deduped, target)
     return spark.read.parquet(target)
 
 

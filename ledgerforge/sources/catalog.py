@@ -181,10 +181,13 @@ def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
     return report.join(after, "partition", "left")
 
 
-def column_statistics(df: DataFrame, relative_error: float = 0.05) -> DataFrame:
+def column_statistics(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per column: rows, exact NULL count, approximate distinct count, exact min and max as text.
 
     One scan computes every column's statistics; booleans get no min or max.
+    Distinct counts are HyperLogLog++ sketches with a 1% standard error, so
+    a 5% error bound holds with a wide margin while the sketches stay a few
+    kilobytes per column and merge across tasks.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     orderable = {}
