@@ -184,17 +184,18 @@ def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
 def column_statistics(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per column: rows, exact NULL count, approximate distinct count, exact min and max as text.
 
-    One scan computes every column's statistics; booleans get no min or max.
-    Distinct counts are HyperLogLog++ sketches with a 1% standard error, so
-    a 5% error bound holds with a wide margin while the sketches stay a few
-    kilobytes per column and merge across tasks.
+    NULL counts and typed min/max come from one wide aggregate. Distinct
+    counts come from a long form (column name, value as text) grouped by
+    column name, so each column gets one HyperLogLog++ sketch with a 1%
+    standard error (a 5% bound holds with a wide margin) and the partial
+    aggregate keeps one small row per column per task. Booleans get no min
+    or max.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     orderable = {}
     for f in df.schema.fields:
         c = F.col(f.name)
         aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"{f.name}__nulls"))
-        aggs.append(F.approx_count_distinct(c, relative_error).alias(f"{f.name}__distinct"))
         orderable[f.name] = not isinstance(f.dataType, (T.BooleanType, T.BinaryType, T.MapType,
                                                          T.StructType, T.ArrayType))
         if orderable[f.name]:
@@ -208,9 +209,14 @@ def column_statistics(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
         entries.append(F.struct(
             F.lit(f.name).alias("column"), F.col("_rows").alias("rows"),
             F.col(f"{f.name}__nulls").cast("long").alias("nulls"),
-            F.col(f"{f.name}__distinct").cast("long").alias("distinct"),
             mn.alias("min_value"), mx.alias("max_value")))
-    return stats.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    wide = stats.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value"))
+                      for f in df.schema.fields])
+    distinct = (df.select(F.inline(pairs)).groupBy("column")
+                .agg(F.approx_count_distinct("value", relative_error).cast("long").alias("distinct")))
+    return wide.join(distinct, "column", "left").select(
+        "column", "rows", "nulls", F.coalesce("distinct", F.lit(0)).alias("distinct"), "min_value", "max_value")
 
 
 def analyze_table(spark: SparkSession, table: str) -> DataFrame:
