@@ -53,8 +53,29 @@ def prior_claims(spark: SparkSession, target: str, unit: int) -> DataFrame | Non
     return spark.read.schema(schema).parquet(path).where(F.col("_batch") != F.lit(unit)).drop("_batch")
 
 
-def process_unit(requests: DataFrame, unit: int, target: str, registry: DataFrame, seed: int) -> None:
+def check_arrival_order(spark: SparkSession, requests: DataFrame, unit: int, target: str) -> None:
+    """Refuse a unit whose requests are not all later than every earlier unit's.
+
+    Each unit records its highest request_id in a one-row ``_progress``
+    entry; the check reads one row per earlier unit.
+    """
+    this = requests.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+    path = os.path.join(target, "_progress")
+    if this["lo"] is not None and catalog.path_exists(spark, path):
+        earlier = spark.read.schema("max_request_id bigint, _batch long").parquet(path) \
+            .where(F.col("_batch") != F.lit(unit)).agg(F.max("max_request_id")).first()[0]
+        if earlier is not None and this["lo"] <= earlier:
+            raise ValueError(f"unit {unit} holds request_id {this['lo']} at or before an earlier unit's "
+                             f"{earlier}; requests must arrive in request_id order")
+    spark.createDataFrame([(this["hi"],)], "max_request_id bigint").write.mode("overwrite").parquet(
+        _unit_path(target, "_progress", unit))
+
+
+def process_unit(requests: DataFrame, unit: int, target: str, registry: DataFrame, seed: int,
+                 require_order: bool = False) -> None:
     spark = requests.sparkSession
+    if require_order:
+        check_arrival_order(spark, requests, unit, target)
     known = registry.select(*KEY_REGISTRY_SCHEMA.fieldNames())
     claimed = prior_claims(spark, target, unit)
     if claimed is not None:
@@ -140,5 +161,6 @@ def stream_guarded(spark: SparkSession, source_dir: str, registry: DataFrame, ta
     stream = (spark.readStream.schema(WRITE_REQUESTS_SCHEMA)
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir))
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: process_unit(df, batch_id, target, registry, seed))
+            .foreachBatch(lambda df, batch_id: process_unit(df, batch_id, target, registry, seed,
+                                                            require_order=True))
             .trigger(availableNow=True).start())

@@ -187,3 +187,14 @@ def test_stream_guarded_equals_batch(spark, odd_dir, scratch, chunks):
     assert same_multiset(got, want)
     batches = guarded.decisions(spark, f"{scratch}/out").select("_batch").distinct().count()
     assert batches == min(chunks, requests.count())
+
+
+def test_stream_refuses_out_of_order_requests(spark, odd_dir, scratch):
+    requests = spark.read.parquet(f"{odd_dir}/write_requests.parquet")
+    registry = spark.read.parquet(f"{odd_dir}/key_registry.parquet")
+    late = requests.where(F.col("request_id") > 50)
+    early = requests.where(F.col("request_id") <= 50)
+    guarded.process_unit(late, 0, scratch, registry, 1, require_order=True)
+    with pytest.raises(ValueError):
+        guarded.process_unit(early, 1, scratch, registry, 1, require_order=True)
+    guarded.process_unit(late, 0, scratch, registry, 1, require_order=True)
