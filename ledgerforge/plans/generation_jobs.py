@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.generators import ColumnSpec, Expression, Sequence, TableSpec
+from ledgerforge.functions.payload import whole_seconds_ntz
 from ledgerforge.operators import layouts
 from ledgerforge.operators import parameters as params
 from ledgerforge.operators import transforms as X
@@ -149,7 +150,7 @@ def complete_records_job(spark: SparkSession, folder: str) -> DataFrame:
     # Delivered 1..60 whole seconds after the write was made.
     lag = F.pmod(F.xxhash64(F.lit(SEED), F.lit("complete.ingest_lag"), F.col("request_id")), F.lit(60)) + 1
     return out.withColumn("ingested_at", F.timestamp_add("SECOND", lag.cast("long"),
-                                                          F.date_trunc("second", "created_at"))) \
+                                                          whole_seconds_ntz(F.col("created_at")))) \
         .select("request_id", *LEDGER_FIELDS)
 
 

@@ -9,6 +9,7 @@ has none, the busiest matching value is discovered from the ledger first
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerforge.operators import aggregates as agg
 from ledgerforge.operators import ledger_reads as reads
@@ -77,8 +78,10 @@ def global_page_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def by_id_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Point read of the smallest ledger id (found with one partial aggregate, no shuffle of ids)."""
     ledger = read_ledger(spark, folder)
-    return reads.by_id(ledger, params.first_value(params.id_params(ledger, 1), "id"))
+    smallest = ledger.agg(F.min("id")).first()[0]
+    return reads.by_id(ledger, smallest)
 
 
 def count_report(spark: SparkSession, folder: str) -> DataFrame:

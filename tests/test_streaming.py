@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.payload import whole_seconds_ntz
 from ledgerforge.operators import constraints as C
 from ledgerforge.sources.schemas import LEDGER_FIELDS, LEDGER_REQUIRED_STRINGS, LEDGER_TYPES
 from ledgerforge.streaming import broker, guarded, outbox
@@ -86,7 +87,7 @@ def test_enqueue_roundtrip(spark, odd_dir):
     assert ids == list(range(10, 10 + ledger.count()))
     back = outbox.payload_decode(items).where("decoded")
     cut = ledger.select(*[
-        (F.date_trunc("second", F.col(c)).cast("timestamp_ntz") if str(LEDGER_TYPES[c]) == "TimestampNTZType()"
+        (whole_seconds_ntz(F.col(c)) if str(LEDGER_TYPES[c]) == "TimestampNTZType()"
          else F.col(c)).alias(c) for c in LEDGER_FIELDS if c != "ingested_at"])
     names = ("first_name", "car_type_id", "registrar_type_id")
     cut = cut.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in names else F.col(c) for c in cut.columns])
