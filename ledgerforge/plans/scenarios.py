@@ -19,6 +19,7 @@ from ledgerforge.functions.generators import (
 )
 from ledgerforge.functions.hashing import bulk_key_hash
 from ledgerforge.functions.ordinal import with_row_number
+from ledgerforge.operators.transforms import apply_batches, lookup, template_expr
 from ledgerforge.plans import specs
 from ledgerforge.session import checkpoint_root
 from ledgerforge.sources import catalog
@@ -153,7 +154,6 @@ def people_with_names(spark: SparkSession, names: DataFrame, rows: int, lang: st
     df = pick_from_dictionary(base, first, "name", "name_id", seed, "people.first_name", "first_name")
     df = pick_from_dictionary(df, last, "name", "name_id", seed, "people.last_name", "last_name")
     df = apply_spec(df, spec, seed, keep=[ROW_KEY, "first_name", "last_name"])
-    from ledgerforge.operators.transforms import template_expr
     email = template_expr("{first_name}.{last_name}@example.com", df.columns, lowercase=True)
     return df.select(F.col(ROW_KEY).alias("id"), "first_name", "last_name", email.alias("email"),
                      "score", "status", "created_at")
@@ -185,7 +185,6 @@ def employees(spark: SparkSession, names: DataFrame, rows: int, seed: int = 0, d
 def scenario_lookup_demo(spark: SparkSession, names: DataFrame, rows: int, seed: int = 0,
                          target_dir: str | None = None, as_of=specs.DEFAULT_AS_OF) -> DataFrame:
     """Departments 1..10000 and ``rows`` employees whose department name is filled by lookup."""
-    from ledgerforge.operators.transforms import lookup
     depts = departments(spark, 10000, seed)
     staff = employees(spark, names, rows, seed, 10000, as_of)
     filled = lookup(staff, depts, column="department_name", from_column="name",
@@ -385,7 +384,6 @@ def run_scenario(spark: SparkSession, steps: list, seed: int, target_dir: str,
     transformed is written once. Returns one row per step: step, table, kind,
     rows, batches_applied.
     """
-    from ledgerforge.operators.transforms import apply_batches
     tables: dict[str, DataFrame] = {}
     results = []
     for i, step in enumerate(steps, start=1):
