@@ -199,3 +199,22 @@ def test_stream_refuses_out_of_order_requests(spark, odd_dir, scratch):
     with pytest.raises(ValueError):
         guarded.process_unit(early, 1, scratch, registry, 1, require_order=True)
     guarded.process_unit(late, 0, scratch, registry, 1, require_order=True)
+
+
+def test_drain_restart_picks_up_only_new_files(spark, sf_medium, scratch):
+    items = spark.read.parquet(f"{sf_medium}/outbox.parquet")
+    first = items.where(F.col("id") <= 200)
+    second = items.where(F.col("id") > 200)
+    first.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    outbox.drain_outbox(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck",
+                        max_files_per_trigger=1).awaitTermination()
+    after_first = outbox.drained_rows(spark, f"{scratch}/out").count()
+    second.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+    outbox.drain_outbox(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck",
+                        max_files_per_trigger=1).awaitTermination()
+    drained = outbox.drained_rows(spark, f"{scratch}/out")
+    decoded = outbox.payload_decode(items).where("decoded")
+    cols = ["outbox_id", *[c for c in LEDGER_FIELDS if c != "ingested_at"]]
+    assert 0 < after_first < drained.count()
+    assert same_multiset(drained.select(*cols), decoded.select(*cols))
+    assert outbox.batch_metrics(spark, f"{scratch}/out").count() == 2
