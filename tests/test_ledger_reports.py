@@ -54,3 +54,30 @@ def test_deep_pages_match_shallow(spark, sf_medium, monkeypatch):
     monkeypatch.setattr(ordinal, "TOP_K_LIMIT", 10)
     deep = ledger_reads.global_page(ledger, offset=40, limit=30).collect()
     assert sorted(shallow, key=lambda r: r["position"]) == sorted(deep, key=lambda r: r["position"])
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf_medium", "odd_dir"])
+def test_date_bounded_aggregates_use_midnight_rule(spark, request, folder_fixture):
+    from ledgerforge.operators import aggregates as agg
+    from ledgerforge.operators import ledger_reads as reads
+    from tests.oracle import duckdb_rows
+    folder = request.getfixturevalue(folder_fixture)
+    ledger = spark.read.parquet(f"{folder}/bonus_registry.parquet")
+    bounds = ("2024-03-01", "2024-06-30")
+    where = "\"date\" >= TIMESTAMP '2024-03-01 00:00:00' AND \"date\" <= TIMESTAMP '2024-06-30 00:00:00'"
+    _, want = duckdb_rows(folder, f"SELECT count(*), CAST(sum(amount) AS BIGINT), min(amount), max(amount) "
+                                  f"FROM bonus_registry WHERE {where}")
+    got = (agg.count_rows(ledger, *bounds).first()[0], agg.sum_amount(ledger, *bounds).first()[0],
+           agg.min_amount(ledger, *bounds).first()[0], agg.max_amount(ledger, *bounds).first()[0])
+    assert got == tuple(want[0])
+    only_to = agg.count_rows(ledger, None, "2024-06-30").first()[0]
+    _, want_to = duckdb_rows(folder, "SELECT count(*) FROM bonus_registry "
+                                     "WHERE \"date\" <= TIMESTAMP '2024-06-30 00:00:00'")
+    assert only_to == want_to[0][0]
+    _, types = duckdb_rows(folder, f"SELECT registrar_type_id, count(*) FROM bonus_registry WHERE {where} "
+                                   "AND registrar_type_id IS NOT NULL GROUP BY 1")
+    got_types = {r["registrar_type_id"]: r["count"] for r in agg.by_registrar_type(ledger, 100, *bounds).collect()}
+    assert got_types == dict(types)
+    positive = reads.count_positive(ledger).first()[0]
+    _, want_pos = duckdb_rows(folder, "SELECT count(*) FROM bonus_registry WHERE amount > 0")
+    assert positive == want_pos[0][0]
