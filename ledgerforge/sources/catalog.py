@@ -293,6 +293,17 @@ def append_rows(spark: SparkSession, records: DataFrame, path: str, schema: T.St
     return spark.read.schema(schema).parquet(path)
 
 
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int = 256) -> None:
+    """Save ``df`` as a catalog table bucketed and sorted by ``key``.
+
+    Joins and aggregates on ``key`` then read the table's buckets in place:
+    only the other side of a join is shuffled (into the same bucket count),
+    which is how the key registry (all claims ever made) stays unshuffled
+    when each load checks its new keys against it.
+    """
+    df.write.bucketBy(int(buckets), key).sortBy(key).format("parquet").saveAsTable(table)
+
+
 def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "overwrite", properties: dict | None = None) -> None:
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
 

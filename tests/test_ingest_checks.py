@@ -140,3 +140,24 @@ def test_check_unique_and_non_negative(spark, sf_medium):
     for r in reqs:
         want = "negative_amount" if r["amount"] is not None and r["amount"] < 0 else None
         assert reasons[r["request_id"]] == want
+
+
+def test_bucketed_registry_is_not_shuffled(spark, sf_medium, tmp_path):
+    from ledgerforge.sources import catalog
+    db = "lf_bucketed_registry"
+    catalog.create_database(spark, db, str(tmp_path))
+    registry = spark.read.parquet(f"{sf_medium}/key_registry.parquet")
+    catalog.save_bucketed(registry, f"`{db}`.key_registry", "key_fields_hash", 8)
+    requests = spark.read.parquet(f"{sf_medium}/write_requests.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decided = C.classify_requests(requests, spark.table(f"`{db}`.key_registry"))
+        plan = decided._jdf.queryExecution().executedPlan().toString()
+        want = C.classify_requests(requests, registry)
+        assert decided.select("request_id", "status").exceptAll(want.select("request_id", "status")).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [line for line in plan.splitlines() if "key_registry" in line and "FileScan" in line]
+    assert scans and all("Bucketed: true" in line for line in scans), plan
+    # Only the requests are shuffled (once for the registry join, once for the per-key minimum).
+    assert plan.count("Exchange hashpartitioning") == 2, plan
