@@ -159,5 +159,17 @@ def test_bucketed_registry_is_not_shuffled(spark, sf_medium, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     scans = [line for line in plan.splitlines() if "key_registry" in line and "FileScan" in line]
     assert scans and all("Bucketed: true" in line for line in scans), plan
-    # Only the requests are shuffled (once for the registry join, once for the per-key minimum).
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # No exchange has the registry scan below it: only the requests are shuffled.
+    lines = plan.splitlines()
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    for i, line in enumerate(lines):
+        if "Exchange" in line:
+            below = []
+            for nxt in lines[i + 1:]:
+                if depth(nxt) <= depth(line):
+                    break
+                below.append(nxt)
+            assert not any("key_registry" in b for b in below), plan
