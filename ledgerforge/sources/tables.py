@@ -23,3 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bonus_registry")
+
+
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream over table ``name`` should look: (directory, file-name glob or None).
+
+    A table stored as one file is streamed from its folder with a glob on its
+    file name; a table stored as a directory of part files is streamed from
+    that directory. Listing the table does not run a job.
+    """
+    path = table_path(folder, name)
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return folder, f"{name}.parquet"
+    return path, None
