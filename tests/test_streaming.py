@@ -218,3 +218,12 @@ def test_drain_restart_picks_up_only_new_files(spark, sf_medium, scratch):
     assert 0 < after_first < drained.count()
     assert same_multiset(drained.select(*cols), decoded.select(*cols))
     assert outbox.batch_metrics(spark, f"{scratch}/out").count() == 2
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf_medium", "odd_dir"])
+def test_replay_report_matches_sql(spark, request, folder_fixture):
+    from ledgerforge.streaming import outbox_sql
+    from tests.oracle import assert_matches
+    folder = request.getfixturevalue(folder_fixture)
+    report = outbox.replay_report(spark.read.parquet(f"{folder}/outbox.parquet"))
+    assert_matches(report, folder, outbox_sql.REPLAY_REPORT_SQL)
