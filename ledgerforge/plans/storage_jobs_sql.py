@@ -6,6 +6,8 @@ partition columns they must come back with.
 
 from __future__ import annotations
 
+from ledgerforge.sources.schemas import LEDGER_FIELDS
+
 _MONTH = 'CAST(year("date") * 100 + month("date") AS INTEGER)'
 
 LEDGER_ROWS_SQL = "SELECT * FROM bonus_registry"
@@ -34,3 +36,15 @@ SELECT 'key_registry' AS source, id, saga_id FROM key_registry WHERE saga_id IN
 UNION ALL
 SELECT 'amount_checks', id, saga_id FROM amount_checks WHERE saga_id IN (SELECT saga_id FROM rb)
 """
+
+_TIE_BREAK = ", ".join(f'"{c}" ASC NULLS FIRST' for c in LEDGER_FIELDS)
+
+LEDGER_DEDUPE_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at ASC NULLS LAST, {_TIE_BREAK}) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM bonus_registry WHERE id IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+UNION ALL
+SELECT *, CAST(1 AS BIGINT) AS copies FROM bonus_registry WHERE id IS NULL
+"""

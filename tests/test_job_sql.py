@@ -39,3 +39,9 @@ def test_job_matches_sql(spark, sf_small, job, sql):
                          ids=["template", "lookup", "delete_where", "relayout"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf_medium", "odd_dir"])
+def test_dedupe_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_matches(J.ledger_dedupe_job(spark, folder), folder, JS.LEDGER_DEDUPE_SQL)
