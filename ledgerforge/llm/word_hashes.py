@@ -15,6 +15,8 @@ _BYTE_KEYS = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.ui
 _BYTE_KEYS[65:91] = _BYTE_KEYS[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Also breaks words at ASCII punctuation and control characters, for text compared by its words alone.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,12 +58,15 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Hash and position (in the column's joined bytes) of every word of every text."""
+def split_words(texts: pa.Array, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """Hash and position (in the column's joined bytes) of every word of every text.
+
+    ``breaks`` tells for each byte whether it separates words.
+    """
     data, offsets = text_bytes(texts)
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(breaks[data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
