@@ -11,20 +11,12 @@ the row with the largest ``doc_id`` stays; a null ``doc_id`` is smaller than any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
+from ledgerforge.llm.bit_filter import MAX_FILTER_BITS, filter_bits, may_contain, repeated_bits
 from ledgerforge.llm.storage import free_name, read_table, stored
 
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 1 << 29
-SEGMENT_BITS = 1 << 17
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,63 +25,6 @@ def text_digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER), 256))
 
 
-def filter_places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each 64-bit hash; ``bits`` is a power of two."""
-    hashes = hashes.astype(np.int64).view(np.uint64)
-    mask = np.uint64(bits - 1)
-    return hashes & mask, (hashes >> np.uint64(32)) & mask
-
-
-def repeated_bits(hashes: DataFrame, rows: int, max_bits: int = MAX_FILTER_BITS) -> np.ndarray:
-    """First pass: the filter (packed bits) of places that two or more rows set.
-
-    ``hashes`` has one long column. Tasks send sorted bit places, a few bytes a row; the places of
-    one segment meet in one task. The filter has ``BITS_PER_ROW`` bits for each row up to
-    ``max_bits`` (64 MB by default), which bounds what reaches the driver and each executor.
-    """
-    bits = min(max(SEGMENT_BITS, 1 << (max(rows, 1) * BITS_PER_ROW - 1).bit_length()), max_bits)
-    name = hashes.columns[0]
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.sort(np.concatenate(filter_places(batch.column(name).to_numpy(), bits)))
-            segments, begins = np.unique(found // np.uint64(SEGMENT_BITS), return_index=True)
-            parts = np.split((found % np.uint64(SEGMENT_BITS)).astype("<u4"), begins[1:])
-            yield pa.RecordBatch.from_pydict({
-                "segment": pa.array(segments.astype(np.int32)),
-                "places": pa.array([part.tobytes() for part in parts][:len(segments)], pa.binary())})
-
-    def combine(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(SEGMENT_BITS, np.uint8)
-        for part in group["places"]:
-            own, times = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
-            counts[own] = np.minimum(counts[own] + np.minimum(times, 2), 2)
-        return pd.DataFrame({"segment": [key[0]], "bitmap": [np.packbits(counts > 1).tobytes()]})
-
-    segments = (hashes.mapInArrow(places, "segment int, places binary")
-                .groupBy("segment").applyInPandas(combine, "segment int, bitmap binary"))
-    packed = np.zeros(bits // 8, np.uint8)
-    for row in segments.collect():
-        begin = row.segment * SEGMENT_BITS // 8
-        packed[begin:begin + SEGMENT_BITS // 8] = np.frombuffer(row.bitmap, np.uint8)
-    return packed
-
-
-def maybe_repeated(spark: SparkSession, packed: np.ndarray) -> callable:
-    """Second pass: a column function that is true where a hash may occur twice."""
-    shared = spark.sparkContext.broadcast(packed)
-
-    @pandas_udf("boolean")
-    def test(hashes: pd.Series) -> pd.Series:
-        bitmap = shared.value
-        found = np.ones(len(hashes), bool)
-        for place in filter_places(hashes.to_numpy(), len(bitmap) * 8):
-            found &= (bitmap[place >> np.uint64(3)] >> (7 - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
-        return pd.Series(found)
-
-    return test
-
-
 def find_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
@@ -97,8 +32,9 @@ def find_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> Data
     table gives an empty result.
     """
     digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
-    packed = repeated_bits(digests.select(F.xxhash64("digest").alias("hash")), digests.count(), max_filter_bits)
-    test = maybe_repeated(docs.sparkSession, packed)
+    packed = repeated_bits(digests.select(F.xxhash64("digest").alias("hash")),
+                           filter_bits(digests.count(), max_filter_bits))
+    test = may_contain(docs.sparkSession, packed)
     marked = stored(digests.withColumn("maybe", test(F.xxhash64("digest"))), "marked-digests")
     single = marked.where(~F.col("maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -120,7 +56,7 @@ def drop_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> Data
     digest, keep = free_name(docs, "copy_digest"), free_name(docs, "copy_keep_id")
     marked = docs.withColumn(digest, text_digest())
     hashes = marked.select(F.xxhash64(digest).alias("hash"))
-    test = maybe_repeated(docs.sparkSession, repeated_bits(hashes, docs.count(), max_filter_bits))
+    test = may_contain(docs.sparkSession, repeated_bits(hashes, filter_bits(docs.count(), max_filter_bits)))
     flag = test(F.xxhash64(digest))
     several = marked.where(flag)
     winners = several.groupBy(digest).agg(F.max("doc_id").alias(keep)).withColumnRenamed(digest, digest + "_of")

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.bit_filter import rows_with_ids, rows_without_ids
 from ledgerforge.llm.components import connected_components
 from ledgerforge.llm.signature_tree import block_links
-from ledgerforge.llm.storage import free_name, read_table, stored, text_slices
+from ledgerforge.llm.storage import read_table, stored, text_slices
 from ledgerforge.llm.word_hashes import mix, shingle_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -147,7 +148,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     parts = stored(members.groupBy("block").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)
     ).cast("int").alias("parts"), F.sum("n_shingles").alias("shingles")), "block-parts")
-    texts = stored(docs.join(members.join(parts, "block"), F.col("doc_id") == F.col("node")).select(
+    wanted = rows_with_ids(docs, members.select(F.col("node").alias("id")))
+    texts = stored(wanted.join(members.join(parts, "block"), F.col("doc_id") == F.col("node")).select(
         "block", "parts", "doc_id", F.col("doc_id").alias("label"), "text"), "block-texts")
     weight = parts.where("parts = 1").agg(F.sum("shingles")).first()[0] or 0
     groups = max(1, 4 * weight // BLOCK_SHINGLES)
@@ -169,10 +171,8 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
 
     Documents without words, and rows without ``doc_id``, all stay. Columns are unchanged.
     """
-    doomed = free_name(docs, "near_copy_id")
-    drop = similarity_classes(docs.select("doc_id", "text")).where("doc_id != component_id").select(
-        F.col("doc_id").alias(doomed)).distinct()
-    return docs.join(drop, F.col("doc_id") == F.col(doomed), "left_anti")
+    copies = similarity_classes(docs.select("doc_id", "text")).where("doc_id != component_id")
+    return rows_without_ids(docs, stored(copies.select(F.col("doc_id").alias("id")).distinct(), "near-copies"))
 
 
 def similarity_classes_report(spark: SparkSession, folder: str) -> DataFrame:
