@@ -6,7 +6,7 @@ Bloom filter of all benchmark windows; those that pass are joined on their hash.
 words are compared one by one: an overlap is a stretch where at least four of five words agree, and
 it counts if it holds ``LEAST_WORDS`` words, or the whole item if that is shorter.
 
-Words are runs of letters and digits with A-Z lower-cased. Items under ``SPAN`` words have no window
+Words are runs of letters and digits whose case doesn't matter. Items under ``SPAN`` words have no window
 and can't be found. Null and empty texts have no overlaps.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.bit_filter import contained, filter_bits, rows_without_ids, seen_bits
 from ledgerforge.llm.storage import read_table, stored, text_slices
-from ledgerforge.llm.word_hashes import PUNCTUATION, mix, powers, split_words
+from ledgerforge.llm.word_hashes import mix, powers, split_words
 
 MASKS = ("1110110111", "1101101111", "1111011011", "1011110111")
 SPAN = 10
@@ -45,7 +45,7 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = split_words(batch.column("text"), PUNCTUATION)
+        words = split_words(batch.column("text"), loose=True)
         for row, item in enumerate(batch.column("item_id").to_pylist()):
             own = words.hashes[words.first[row]:words.first[row + 1]]
             hashes = seed_hashes(own)
@@ -85,7 +85,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = split_words(part.column("text"), PUNCTUATION)
+                words = split_words(part.column("text"), loose=True)
                 hashes = seed_hashes(words.hashes)
                 mask, at = np.nonzero(contained(shared.value, hashes.ravel().view(np.int64)).reshape(hashes.shape))
                 owner = np.searchsorted(words.first, at, side="right") - 1

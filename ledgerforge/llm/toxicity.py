@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.labelled_texts import AdaGrad, held_out, sigmoid, training_sample
 from ledgerforge.llm.storage import read_table, text_slices
-from ledgerforge.llm.word_hashes import PUNCTUATION, split_words
+from ledgerforge.llm.word_hashes import split_words
 
 BUCKETS, LEAST_TEXTS, DIMENSIONS, FILTERS, WIDTHS = 1 << 20, 4, 12, 8, (1, 2, 3)
 TRAINING_ROWS, STEPS, BATCH, RATE = 8000, 1500, 32, 0.1
@@ -27,7 +27,7 @@ HIDDEN_SHARE = 0.4
 
 def embedding_numbers(texts: pa.Array) -> np.ndarray:
     """For each bucket the number of its embedding, 0 (blank) if too few of the texts use it."""
-    words = split_words(texts, PUNCTUATION)
+    words = split_words(texts, loose=True)
     keyed = np.unique((words.hashes % np.uint64(BUCKETS)).astype(np.int64)
                       + BUCKETS * np.repeat(np.arange(len(texts)), words.counts()))
     used = np.bincount(keyed % BUCKETS, minlength=BUCKETS) >= LEAST_TEXTS
@@ -36,7 +36,7 @@ def embedding_numbers(texts: pa.Array) -> np.ndarray:
 
 def word_buckets(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Embedding numbers of all words, with two blanks (0) after each text, and where texts begin."""
-    words = split_words(texts, PUNCTUATION)
+    words = split_words(texts, loose=True)
     buckets = numbers[words.hashes % np.uint64(BUCKETS)]
     begins = words.first[:-1] + 2 * np.arange(len(texts))
     padded = np.zeros(len(buckets) + 2 * len(texts) + 2, np.int64)

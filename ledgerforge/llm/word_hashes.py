@@ -15,8 +15,10 @@ _BYTE_KEYS = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.ui
 _BYTE_KEYS[65:91] = _BYTE_KEYS[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-#: Also breaks words at ASCII punctuation and control characters, for text compared by its words alone.
-PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+_IS_PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+#: In UTF-8 most accented capitals differ from their small letters by 0x20 in the second byte.
+_FOLDED_KEYS = _BYTE_KEYS.copy()
+_FOLDED_KEYS[0x80:0x9F] = _FOLDED_KEYS[0xA0:0xBF]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,11 +60,13 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def split_words(texts: pa.Array, breaks: np.ndarray = _IS_SPACE) -> Words:
+def split_words(texts: pa.Array, loose: bool = False) -> Words:
     """Hash and position (in the column's joined bytes) of every word of every text.
 
-    ``breaks`` tells for each byte whether it separates words.
+    ``loose`` also breaks words at ASCII punctuation and ignores the case of most accented letters,
+    for texts that are compared by their words alone.
     """
+    breaks, keys = (_IS_PUNCTUATION, _FOLDED_KEYS) if loose else (_IS_SPACE, _BYTE_KEYS)
     data, offsets = text_bytes(texts)
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
@@ -82,7 +86,7 @@ def split_words(texts: pa.Array, breaks: np.ndarray = _IS_SPACE) -> Words:
         else np.arange(len(data)) - np.concatenate(
             [np.zeros(start[0], np.int64), np.repeat(start, np.diff(np.append(start, len(data))))])
     scale = powers(_STEP, int(length.max()) + 1)
-    terms = _BYTE_KEYS[data] * scale[np.minimum(place, len(scale) - 1)]
+    terms = keys[data] * scale[np.minimum(place, len(scale) - 1)]
     terms[~inside[1:-1]] = 0
     return Words(mix(np.add.reduceat(terms, start)), first, start, end)
 
