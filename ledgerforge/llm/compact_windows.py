@@ -49,7 +49,8 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     """``low, at, high`` of all windows at least ``least`` wide; a value of 0 ends a text.
 
     An item owns such a window if it is the smallest of some stretch of that width. The neighbours
-    that bound a window own windows too, so the tree is built over the owners alone.
+    that bound a window own windows too, so the tree is built over the owners alone. Of equal items
+    closer than ``least`` (a word said over and over) the first stands for all.
     """
     smallest = _sliding(values, least, np.minimum, 0)
     reach = _sliding(smallest[::-1], least, np.maximum, 0)[::-1]
@@ -59,10 +60,10 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
         while stack[-1][1] > value:
             at, _ = stack.pop()
             found.append((stack[-1][0] + 1, at, place - 1))
-        if value:
-            stack.append((place, value))
-        else:
+        if not value:
             stack = [(place, 0)]
+        elif stack[-1][1] < value or place - stack[-1][0] >= least:
+            stack.append((place, value))
     low, at, high = np.array(found, np.int64).reshape(-1, 3).T
     wide = high - low + 1 >= least
     return low[wide], at[wide], high[wide]
@@ -118,7 +119,7 @@ def _agreeing(windows: np.ndarray) -> list[tuple[int, int, int]]:
     order = np.lexsort((windows[:, 1], shift))
     found, group = [], [order[0]]
     for row in [*order[1:], None]:
-        if row is not None and shift[row] - shift[group[-1]] <= DRIFT:
+        if row is not None and shift[row] - shift[group[0]] <= DRIFT:
             group.append(row)
             continue
         own = windows[group]
