@@ -1,10 +1,11 @@
 """Global row numbering and order statistics without a single-partition window.
 
 ``row_number() OVER (ORDER BY k)`` moves every row into one task. Here the
-rows are range-partitioned on the order key and sorted inside each
-partition; each partition's row count (one small row per partition) gives a
-prefix offset, which is broadcast back. Work stays spread over all tasks and
-the only collected data is one number per partition.
+rows are range-partitioned on the order key, sorted inside each partition and
+written once to the shared folder with their place there. Each partition's row
+count (one small row per partition) gives a prefix offset, which is broadcast
+back. Counts and rows must come from that one written table: range boundaries
+are sampled, so partitioning the rows a second time could draw others.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.session import work_dir
+
 _PART = "_lf_part"
 _LOCAL = "_lf_local"
 _COUNT = "_lf_count"
@@ -22,6 +25,13 @@ def _order_columns(order_by) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back."""
+    path = f"{work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_row_number(df: DataFrame, order_by, name: str = "row_number",
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order ``order_by``.
@@ -33,12 +43,13 @@ def with_row_number(df: DataFrame, order_by, name: str = "row_number",
     parts = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     order = _order_columns(order_by)
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = (
+    placed = (
         ordered
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
+    tagged = written(placed, "row_number")
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     # At most `parts` rows: the cumulative window runs on a tiny frame.
     prefix = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -116,7 +116,9 @@ def pruned_lookup(table: DataFrame, layout: str, value: str, width: int = 2) ->
         n = int(layout[len("bucket"):])
         cond = (F.col("bucket") == bucket_expr(literal, n)) & (F.col(PROFILE) == literal)
     elif "prefix" in spec:
-        cond = (F.col("prefix") == prefix_expr(literal, width)) & (F.col("id") == literal)
+        # Partition folders hold an empty prefix as NULL.
+        stored = F.col("prefix").isNull() if value == "" else F.col("prefix") == prefix_expr(literal, width)
+        cond = stored & (F.col("id") == literal)
     else:
         raise ValueError("point reads prune only bucket and prefix layouts")
     return table.where(cond).select(*LEDGER_FIELDS)

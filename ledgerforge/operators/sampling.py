@@ -12,42 +12,33 @@ task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions import draws
-from ledgerforge.functions.ordinal import first_rows
+from ledgerforge.functions.ordinal import first_rows, written
 
 
 def content_hash(columns: list[str]):
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
-def _file_identity(df: DataFrame) -> DataFrame | None:
-    try:
-        return df.select("*", F.col("_metadata.file_path").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        return None
-
-
 def sample_exact(df: DataFrame, k: int, seed: int) -> DataFrame:
-    """``min(k, rows)`` rows drawn uniformly without replacement (each copy counted separately)."""
+    """``min(k, rows)`` rows drawn uniformly without replacement (each copy counted separately).
+
+    Rows are known by a hash of their content, so the draw doesn't depend on files or partitions.
+    Only hashes are ranked; the rows are fetched for the chosen ones.
+    """
     if k < 0:
         raise ValueError("k must not be negative")
     cols = df.columns
-    located = _file_identity(df)
-    if located is not None:
-        keyed = located.withColumn("_u", draws.uniform(seed, "sample_exact", "u", ["_file", "_row"]))
-        return first_rows(keyed, ["_u", "_file", "_row"], k).select(*cols)
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    expanded = copies.select(
-        *cols, F.explode(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(max(k, 1))).cast("int")))
-        .alias("_copy"))
-    keyed = expanded.withColumn("_h", content_hash(cols)).withColumn(
-        "_u", draws.uniform(seed, "sample_exact", "u", ["_h", "_copy"]))
-    return first_rows(keyed, ["_u", "_h", "_copy"], k).select(*cols)
+    copies = df.select(content_hash(cols).alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_copies"))
+    single = copies.select("_h", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy"))
+    keyed = single.withColumn("_u", draws.uniform(seed, "sample_exact", "u", ["_h", "_copy"]))
+    chosen = written(first_rows(keyed, ["_u", "_h", "_copy"], k).groupBy("_h").agg(
+        F.count(F.lit(1)).alias("_times")), "sample")
+    rows = df.withColumn("_h", content_hash(cols)).join(chosen, "_h").dropDuplicates(["_h"])
+    return rows.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_times").cast("int"))).alias("_copy")).select(*cols)
 
 
 def sample_fraction(total_rows: int, k: int) -> float:

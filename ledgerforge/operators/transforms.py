@@ -124,6 +124,12 @@ def swap_columns(df: DataFrame, column1: str, column2: str, probability: float,
     })
 
 
+def _require_unique(side: DataFrame, key: str, lookup_key: str) -> None:
+    """Refuse a lookup side in which a key other than NULL repeats."""
+    if side.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).head(1):
+        raise ValueError(f"lookup table has repeated keys in {lookup_key!r}")
+
+
 def lookup(df: DataFrame, dim: DataFrame, column: str, from_column: str, target_key: str,
            lookup_key: str, on_miss: str = "null", check_unique: bool = True) -> DataFrame:
     """Overwrite ``column`` with ``dim.from_column`` where ``df.target_key = dim.lookup_key``.
@@ -137,9 +143,7 @@ def lookup(df: DataFrame, dim: DataFrame, column: str, from_column: str, target_
     side = dim.select(F.col(lookup_key).alias("_lk_key"), F.col(from_column).alias("_lk_value")) \
         .where(F.col("_lk_key").isNotNull())
     if check_unique:
-        dup = side.groupBy("_lk_key").count().where(F.col("count") > 1).limit(1).count()
-        if dup:
-            raise ValueError(f"lookup table has repeated keys in {lookup_key!r}")
+        _require_unique(side, "_lk_key", lookup_key)
     size = side.count()
     side = F.broadcast(side) if size <= BROADCAST_LOOKUP_ROWS else side
     joined = df.join(side, df[target_key] == side["_lk_key"], "left")
@@ -189,6 +193,7 @@ def apply_batches(df: DataFrame, batches: list, seed: int, key="id", lookups: di
         for i, t in enumerate(looks):
             side = lookups[t.from_table].select(F.col(t.lookup_key).alias(f"_lk{i}_key"),
                                                 F.col(t.from_column).alias(f"_lk{i}_value"))
+            _require_unique(side, f"_lk{i}_key", t.lookup_key)
             side = F.broadcast(side) if side.count() <= BROADCAST_LOOKUP_ROWS else side
             staged = staged.join(side, staged[t.target_key] == side[f"_lk{i}_key"], "left")
             new = F.col(f"_lk{i}_value") if t.on_miss == "null" else F.when(

@@ -68,9 +68,9 @@ def relayout(spark: SparkSession, ledger: DataFrame, target: str, layout: str, p
     A chunk is a fixed, contiguous range of the id's first character code
     point (``width`` code points each; for UUIDs 0-7, 8-9 and a-f), so chunk
     boundaries do not depend on the data seen by a run; NULL ids form the last
-    chunk. Each chunk is one atomic append whose label is recorded in
-    ``progress`` after the commit; a resumed run skips recorded chunks, so
-    every row is copied exactly once. ``max_chunks`` stops a run early.
+    chunk. Each chunk overwrites a folder of its own and is then recorded in
+    ``progress``. A resumed run skips recorded chunks and writes one that was
+    cut short anew, so every row is there once. ``max_chunks`` stops a run early.
     """
     chunk_of = F.floor(F.ascii(F.col("id")) / F.lit(int(width))).cast("long")
     labels = sorted(r[0] for r in ledger.select(chunk_of.alias("c")).where(F.col("c").isNotNull())
@@ -87,9 +87,9 @@ def relayout(spark: SparkSession, ledger: DataFrame, target: str, layout: str, p
         if max_chunks is not None and copied >= max_chunks:
             break
         copied += 1
-        L.write_layout(ledger.where(condition), target, layout, mode="append")
+        L.write_layout(ledger.where(condition), f"{target}/chunk={label}", layout)
         spark.createDataFrame([(label,)], "chunk string").write.mode("append").parquet(progress)
-    return L.read_layout(spark, target, layout)
+    return L.read_layout(spark, target, layout).drop("chunk")
 
 
 def ledger_relayout_job(spark: SparkSession, folder: str) -> DataFrame:
