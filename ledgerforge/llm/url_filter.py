@@ -83,6 +83,8 @@ def gram_scores(grams: DataFrame) -> DataFrame:
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best parts allowed from blocked addresses among the unseen ones; 0 without any.
 
+    It lies halfway between the two scores next to the best cut.
+
     Scores are counted in steps of 0.01 between -20 and 20, so the search has a fixed size.
     """
     bins = scored.where(F.col("unseen") & F.col("verdict").isNotNull()).groupBy(
@@ -90,12 +92,13 @@ def calibrated_threshold(scored: DataFrame) -> float:
         F.sum((F.col("verdict") == "allow").cast("long")).alias("allow"),
         F.sum((F.col("verdict") == "block").cast("long")).alias("block"))
     upward, everything = Window.orderBy("bin"), Window.partitionBy()
-    below = bins.select("bin", (F.sum("allow").over(upward) - F.col("allow")).alias("lost"),
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(upward), F.col("bin"))) / 200
+    below = bins.select("bin", middle.alias("middle"), (F.sum("allow").over(upward) - F.col("allow")).alias("lost"),
                         (F.sum("block").over(upward) - F.col("block")).alias("caught"),
                         F.sum("allow").over(everything).alias("allowed"), F.sum("block").over(everything).alias("blocked"))
     right = F.col("caught") / F.col("blocked") - F.col("lost") / F.col("allowed")
-    best = below.where("allowed > 0 AND blocked > 0").orderBy(right.desc(), "bin").select("bin").first()
-    return best.bin / 100 if best else 0.0
+    best = below.where("allowed > 0 AND blocked > 0").orderBy(right.desc(), "bin").select("middle").first()
+    return best.middle if best else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
