@@ -8,7 +8,7 @@ The join returns classes, not pairs: each document with the smallest ``doc_id``
    ``BAND_HASHES`` minima) say which documents can meet below it: a pair at the threshold shares
    no key with probability (1 - 0.8^3)^30, about 5e-10. Documents joined by keys form a block.
 3. In each block a signature tree is traversed against itself. Blocks over ``BLOCK_SHINGLES`` are
-   cut into parts: two rounds join most members inside differently drawn parts, then the members
+   cut into two differently drawn sets of parts, which joins most members; then the members
    outside the block's main component are compared with all others, part by part.
 """
 
@@ -78,6 +78,15 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))})
 
 
+def _stars(ids: np.ndarray, links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Each linked member of a block with the smallest id that links lead to."""
+    labels = ids.copy()
+    for a, b in links:
+        low, high = sorted((labels[a], labels[b]))
+        labels[labels == high] = low
+    return [(int(own), int(label)) for own, label in zip(ids, labels) if own != label]
+
+
 def _joined(groups: pd.DataFrame) -> pd.DataFrame:
     """Links inside each block of a group of rows ``block, doc_id, label, open, text``."""
     found = []
@@ -88,7 +97,7 @@ def _joined(groups: pd.DataFrame) -> pd.DataFrame:
         ids = block["doc_id"].to_numpy()
         links = block_links(np.split(tokens, first[1:-1]), block["label"].to_numpy(),
                             block["open"].to_numpy(bool), PERCENT)
-        found += [(int(ids[a]), int(ids[b])) for a, b in links]
+        found += _stars(ids, links)
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -96,22 +105,15 @@ def _links(members: DataFrame, group: str) -> DataFrame:
     return members.groupBy(group).applyInPandas(lambda rows: _joined(rows), "a long, b long")
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links)
-    return stored(members.drop("label").join(components, F.col("doc_id") == F.col("node"), "left").select(
-        *[name for name in members.columns if name != "label"],
-        F.coalesce("component", "doc_id").alias("label")), "labelled-members")
-
-
 def _large_block_links(members: DataFrame) -> DataFrame:
     """Links in blocks of more than one part. ``members``: ``block, parts, doc_id, label, text``."""
-    links = None
-    for draw in (1, 2):
-        dealt = members.withColumn("open", F.lit(True)).withColumn(
-            "block", F.xxhash64("block", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "parts")))
-        found = stored(_links(dealt, "block"), "part-links")
-        links = found if links is None else links.unionByName(found)
-        members = _labelled(members, links)
+    dealt = members.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("draw")).select(
+        F.xxhash64("block", "draw", F.pmod(F.xxhash64("doc_id", "draw"), "parts")).alias("block"),
+        "doc_id", "label", F.lit(True).alias("open"), "text")
+    links = stored(_links(dealt, "block"), "part-links")
+    components = connected_components(links)
+    members = stored(members.drop("label").join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "block", "parts", "doc_id", F.coalesce("component", "doc_id").alias("label"), "text"), "labelled-members")
     sizes = members.groupBy("block", "label").count()
     main = sizes.groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     outside = members.join(main, "block").withColumn("outside", F.col("label") != F.col("main"))
