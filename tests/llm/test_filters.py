@@ -16,7 +16,7 @@ def test_longest_rule_decides_and_models_judge_the_rest(spark):
             "HTTP://WWW.Example.COM/de/1?q#f", "http://a.org/fr/", "http://a.org/FR/", None, "no scheme", "", "http://"]
     good = [f"http://calm.org/fr/{number}" for number in range(40)]
     bad = [f"http://casino.net/win/{number}" for number in range(40)]
-    rows = list(enumerate([*urls, *good, *bad, "http://calm.info/fr/7", "http://casino.info/win/7", urls[0]]))
+    rows = list(enumerate([*urls, *good, *bad, "http://calm.org/en/7", "http://casino.com/win/7", urls[0]]))
     found = {row.page_id: row for row in judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
     assert len(found) == len(rows)
     assert [found[number].rule for number in range(12)] == [
