@@ -23,14 +23,19 @@ from ledgerforge.llm.word_hashes import split_words
 BUCKETS, LEAST_TEXTS, DIMENSIONS, FILTERS, WIDTHS = 1 << 20, 4, 12, 8, (1, 2, 3)
 TRAINING_ROWS, STEPS, BATCH, RATE = 8000, 1500, 32, 0.1
 HIDDEN_SHARE = 0.4
+TEXTS_AT_ONCE = 200
 
 
 def embedding_numbers(texts: pa.Array) -> np.ndarray:
     """For each bucket the number of its embedding, 0 (blank) if too few of the texts use it."""
-    words = split_words(texts, loose=True)
-    keyed = np.unique((words.hashes % np.uint64(BUCKETS)).astype(np.int64)
-                      + BUCKETS * np.repeat(np.arange(len(texts)), words.counts()))
-    used = np.bincount(keyed % BUCKETS, minlength=BUCKETS) >= LEAST_TEXTS
+    counts = np.zeros(BUCKETS, np.int32)
+    for begin in range(0, len(texts), TEXTS_AT_ONCE):
+        part = texts.slice(begin, TEXTS_AT_ONCE)
+        words = split_words(part, loose=True)
+        keyed = np.unique((words.hashes % np.uint64(BUCKETS)).astype(np.int64)
+                          + BUCKETS * np.repeat(np.arange(len(part)), words.counts()))
+        counts += np.bincount(keyed % BUCKETS, minlength=BUCKETS).astype(np.int32)
+    used = counts >= LEAST_TEXTS
     return np.where(used, np.cumsum(used), 0).astype(np.int32)
 
 
@@ -56,8 +61,10 @@ def train(texts: pa.Array, wanted: np.ndarray, steps: int = STEPS, seed: int = 7
     net["embeddings"][0] = 0
     if not len(wanted):
         return net | {"output": net["output"] * 0, "numbers": numbers}
-    buckets, begins = word_buckets(texts, numbers)
-    ends = np.append(begins[1:], len(buckets) - 2)
+    tokens = []
+    for begin in range(0, len(texts), TEXTS_AT_ONCE):
+        buckets, begins = word_buckets(texts.slice(begin, TEXTS_AT_ONCE), numbers)
+        tokens += [part.copy() for part in np.split(buckets[:-2], begins[1:])]
     groups = [np.flatnonzero(wanted == value) for value in np.unique(wanted)]
     share = np.array([len(group) / len(wanted) for group in groups])
     optimiser = AdaGrad(net, RATE)
@@ -66,9 +73,9 @@ def train(texts: pa.Array, wanted: np.ndarray, steps: int = STEPS, seed: int = 7
         weight = np.repeat(share * len(groups), BATCH // len(groups)) / len(rows)
         pooled, places = np.zeros((len(rows), len(net["output"])), np.float32), []
         for number, row in enumerate(rows):
-            own = buckets[begins[row]:ends[row] + 2]
+            own = np.append(tokens[row], [0, 0])
             own = np.where(random.random(len(own)) < HIDDEN_SHARE, 0, own)
-            vectors, count, found = net["embeddings"][own], ends[row] - begins[row], []
+            vectors, count, found = net["embeddings"][own], len(tokens[row]), []
             for at, width in enumerate(WIDTHS):
                 answers = sum(vectors[o:o + count] @ net[f"filters{width}"][o] for o in range(width) if o < len(own))
                 best = answers.argmax(axis=0)
@@ -144,7 +151,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     wanted = sample["wanted"].to_numpy()
     texts = sample["text"].combine_chunks()
     net = train(texts, wanted)
-    parts = [Scorer(net).scores(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
+    parts = [Scorer(net).scores(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(texts), TEXTS_AT_ONCE)]
     thresholds = language_thresholds(np.concatenate([np.zeros(0), *parts]), wanted, sample["lang"].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
