@@ -156,10 +156,8 @@ def complete_records_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def checked_generation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Checked ledger generation (ledger, key and amount tables) sized by the ledger's row count."""
-    rows = _rows(spark, folder, "bonus_registry")
-    committed, _ = S.checked_generation(spark, rows, batch_size=1, seed=SEED)
+    committed, _ = S.checked_generation(spark, _rows(spark, folder, "bonus_registry"), seed=SEED)
     base = work_dir(spark, "ledger_checked_generation")
-    committed = catalog.stage(spark, committed, "checked_generation")
     committed.select(*LEDGER_FIELDS).write.parquet(f"{base}/bonus_registry")
     committed.select(F.col("id").alias("id"), F.lit("registrar_unique").alias("name_of_uniqueness"),
                      F.col("key_hash").alias("key_fields_hash"), F.col("created_at"),
@@ -193,6 +191,19 @@ def run_scenario_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.run_scenario(spark, steps, SEED, work_dir(spark, "run_scenario"))
 
 
+def grow_staff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Double copies of the departments and employees tables and fill all department names."""
+    base = work_dir(spark, "grow_staff")
+    held = {}
+    for name in ("departments", "employees"):
+        table = read_table(spark, folder, name)
+        table.write.parquet(f"{base}/{name}")
+        held[name] = table.count()
+    S.grow_staff(spark, read_table(spark, folder, "name_dictionary"), base, held["departments"],
+                 held["employees"], SEED)
+    return spark.read.parquet(f"{base}/employees")
+
+
 PEOPLE_TEMPLATE = "{first_name}.{last_name}@example.com"
 
 
@@ -242,9 +253,11 @@ def lookup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """The corruption batches written once to a copy of people."""
-    corrupted, _ = corrupt_people(read_table(spark, folder, "people"))
-    target = work_dir(spark, "transform_batches") + "/people"
+    corrupted, applied = corrupt_people(read_table(spark, folder, "people"))
+    base = work_dir(spark, "transform_batches")
+    target = f"{base}/people"
     corrupted.write.parquet(target)
+    catalog.write_report(spark, f"{base}/report", batches_applied=applied)
     return spark.read.schema(corrupted.schema).parquet(target)
 
 
@@ -269,8 +282,9 @@ def update_where_job(spark: SparkSession, folder: str) -> DataFrame:
     table = bucketed_ledger_table(spark, folder, "update_where")
     predicate = (F.col("row") == 1) & (F.col("amount") < 0)
     assignments = {"cancelled": True, "date_to_cancelled": "2025-12-31 00:00:00"}
-    catalog.rewrite_partitions(spark, table, lambda rows: rows.where(predicate),
-                               lambda rows: X.update_where(rows, predicate, assignments))
+    updated = catalog.rewrite_partitions(spark, table, lambda rows: rows.where(predicate),
+                                         lambda rows: X.update_where(rows, predicate, assignments))
+    catalog.write_report(spark, work_dir(spark, "update_where") + "/report", rows_updated=updated)
     return spark.table(table).select(*LEDGER_FIELDS)
 
 
@@ -281,8 +295,9 @@ def delete_where_job(spark: SparkSession, folder: str) -> DataFrame:
     profile = params.first_value(params.profile_params(ledger, 1), "accounted_for_bs_profile_id")
     ids = catalog.stage(spark, ledger.where(F.col("accounted_for_bs_profile_id") == profile)
                         .select("id").distinct(), "delete_ids")
-    catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
-                               lambda rows: X.delete_ids(rows, ids))
+    deleted = catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
+                                         lambda rows: X.delete_ids(rows, ids))
+    catalog.write_report(spark, work_dir(spark, "delete_where") + "/report", rows_deleted=deleted)
     return spark.table(table).select(*LEDGER_FIELDS)
 
 

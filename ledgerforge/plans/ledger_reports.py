@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerforge.operators import aggregates as agg
 from ledgerforge.operators import ledger_reads as reads
 from ledgerforge.operators import parameters as params
+from ledgerforge.session import work_dir
 from ledgerforge.sources.tables import read_ledger, read_table
 
 AS_OF = params.DEFAULT_AS_OF
@@ -155,6 +156,9 @@ def filter_date_range_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_amount_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with an amount in a range; the count of positive amounts is written beside, as its own table."""
+    reads.count_positive(read_ledger(spark, folder)).write.parquet(
+        work_dir(spark, "filter_amount_range") + "/positive")
     return reads.filter_amount_range(read_ledger(spark, folder), lo=100, hi=500, limit=100)
 
 

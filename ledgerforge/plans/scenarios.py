@@ -8,6 +8,7 @@ small. Writes go through ``sources.catalog`` helpers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from ledgerforge.functions.generators import (
 )
 from ledgerforge.functions.hashing import bulk_key_hash
 from ledgerforge.functions.ordinal import with_row_number
-from ledgerforge.operators.transforms import apply_batches, lookup, template_expr
+from ledgerforge.operators.transforms import Lookup, apply_batches, lookup, template_expr
 from ledgerforge.plans import specs
 from ledgerforge.session import checkpoint_root
 from ledgerforge.sources import catalog
@@ -32,7 +33,10 @@ BROADCAST_DICTIONARY_ROWS = 1_000_000
 def generate_table(spark: SparkSession, spec: TableSpec, rows: int, seed: int = 0,
                    target: str | None = None, drop_first: bool = False, truncate_first: bool = False,
                    optimize: bool = True, num_partitions: int | None = None) -> DataFrame:
-    """Generate ``rows`` rows of ``spec``; optionally drop/truncate, append to ``target`` and compact."""
+    """Generate ``rows`` rows of ``spec``; optionally drop/truncate, append to ``target`` and compact.
+
+    Rows appended to a table that already holds some continue it (see ``continued``).
+    """
     df = generate(spark, spec, rows, seed, num_partitions=num_partitions)
     if target is None:
         return df
@@ -40,6 +44,8 @@ def generate_table(spark: SparkSession, spec: TableSpec, rows: int, seed: int =
         catalog.drop_path(spark, target)
     if truncate_first:
         catalog.truncate_path(spark, target, df.schema)
+    if catalog.path_exists(spark, target):
+        df = continued(spark, spec, spark.read.schema(df.schema).parquet(target), rows, seed)
     df.write.mode("append").parquet(target)
     if optimize:
         catalog.compact(spark, target)
@@ -79,6 +85,17 @@ def sequence_column(spec: TableSpec) -> ColumnSpec:
     raise ValueError("the spec has no sequence column")
 
 
+def continued(spark: SparkSession, spec: TableSpec, existing: DataFrame, rows: int, seed: int) -> DataFrame:
+    """``rows`` new rows of ``spec`` that follow ``existing`` ones without repeating them.
+
+    A sequence column continues after its greatest value. Without one, row
+    numbers continue after the count of existing rows.
+    """
+    if any(isinstance(c.generator, Sequence) for c in spec.columns):
+        return resume_sequence(spark, spec, existing, rows, seed)
+    return generate(spark, spec, rows, seed, first=existing.count() + 1)
+
+
 def resume_sequence(spark: SparkSession, spec: TableSpec, existing: DataFrame, rows: int,
                     seed: int) -> DataFrame:
     """New rows continuing the sequence column after its current maximum.
@@ -164,9 +181,9 @@ def departments(spark: SparkSession, rows: int = 10000, seed: int = 0) -> DataFr
 
 
 def employees(spark: SparkSession, names: DataFrame, rows: int, seed: int = 0, departments_count: int = 10000,
-              as_of=specs.DEFAULT_AS_OF) -> DataFrame:
+              as_of=specs.DEFAULT_AS_OF, first_id: int = 1) -> DataFrame:
     """Employees with dictionary names, a uniform department id and an empty department name."""
-    base = row_numbers(spark, rows)
+    base = row_numbers(spark, rows, first_id)
     first = names.where(F.col("kind") == "first")
     last = names.where(F.col("kind") == "last")
     df = pick_from_dictionary(base, first, "name", "name_id", seed, "employees.first_name", "first_name")
@@ -339,70 +356,148 @@ def key_reuse(requests: DataFrame, seed: int = 0, reuse_probability: float = 0.1
     return resolved.select("request_id", profile.alias("profile_id"), "minted")
 
 
-def checked_generation(spark: SparkSession, rows: int, batch_size: int, seed: int = 0,
-                       as_of=specs.DEFAULT_AS_OF, first: int = 1) -> tuple[DataFrame, int | None]:
+def checked_generation(spark: SparkSession, rows: int, batch_size: int = 100_000, seed: int = 0,
+                       as_of=specs.DEFAULT_AS_OF, first: int = 1,
+                       least_amount: int = 0) -> tuple[DataFrame, int | None]:
     """Generated ledger rows with batch numbers and bulk key hashes, and the first rejected batch.
 
     A batch is rejected when a hash repeats inside it, was claimed by an
     earlier batch, or an amount is negative; the run stops at the first
     rejected batch. Returns the committed rows (id, batch_no, key_hash plus
     all ledger columns) and that batch number (None when all pass).
+
+    One pass over the key columns finds the rejected batch before any row is
+    written: hashes are counted, and only the repeated ones, few if any, are
+    traced back to their batches.
     """
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
-    gen = generate(spark, specs.ledger_bulk_spec(as_of), rows, seed, first=first, keep_row_number=True)
+    gen = generate(spark, specs.ledger_checked_spec(least_amount, as_of), rows, seed, first=first,
+                   keep_row_number=True)
     gen = gen.withColumn("batch_no", F.floor((F.col(ROW_KEY) - F.lit(first)) / F.lit(batch_size)).cast("long"))
     gen = gen.withColumn("key_hash", bulk_key_hash())
-    per_hash = gen.groupBy("key_hash").agg(F.min("batch_no").alias("_first_batch"))
-    per_hash_batch = gen.groupBy("key_hash", "batch_no").agg(F.count(F.lit(1)).alias("_in_batch"))
-    flagged = gen.select("key_hash", "batch_no", "amount").join(per_hash, "key_hash").join(
-        per_hash_batch, ["key_hash", "batch_no"])
-    bad = (F.col("amount") < 0) | (F.col("_first_batch") < F.col("batch_no")) | (F.col("_in_batch") > 1)
-    first_bad = flagged.where(bad).agg(F.min("batch_no")).first()[0]
+    first_bad = first_rejected_batch(gen)
     committed = gen if first_bad is None else gen.where(F.col("batch_no") < F.lit(int(first_bad)))
     return committed.drop(ROW_KEY), first_bad
 
 
+def first_rejected_batch(rows: DataFrame) -> int | None:
+    """The least ``batch_no`` with a negative amount or a ``key_hash`` repeated in it or from an earlier one."""
+    repeated = rows.groupBy("key_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    per_batch = (rows.select("key_hash", "batch_no").join(repeated, "key_hash")
+                 .groupBy("key_hash", "batch_no").agg(F.count(F.lit(1)).alias("_in_batch")))
+    first = per_batch.groupBy("key_hash").agg(F.min("batch_no").alias("_first_batch"))
+    clash = per_batch.join(first, "key_hash").where(
+        (F.col("_in_batch") > 1) | (F.col("_first_batch") < F.col("batch_no"))).select("batch_no")
+    return clash.unionByName(rows.where(F.col("amount") < 0).select("batch_no")).agg(F.min("batch_no")).first()[0]
+
+
 @dataclass
 class GenerateStep:
+    """Append ``rows`` rows of ``spec``; a table that exists is continued."""
+
     table: str
     spec: TableSpec
     rows: int
 
 
+@dataclass
+class AppendStep:
+    """Append the rows that ``make`` builds from the scenario's tables as they stand by then."""
+
+    table: str
+    make: Callable[[Callable[[str], DataFrame]], DataFrame]
+
+
 @dataclass
 class TransformStep:
+    """Apply transformation batches; lookups may name any table of the scenario."""
+
     table: str
     batches: list = field(default_factory=list)
 
 
 def run_scenario(spark: SparkSession, steps: list, seed: int, target_dir: str,
                  lookups: dict | None = None) -> DataFrame:
-    """Run generate and transform-only steps in order; write each touched table once, then compact.
-
-    Tables are composed lazily by name, so a table generated and then
-    transformed is written once. Returns one row per step: step, table, kind,
-    rows, batches_applied.
+    """Run steps in order over the tables in ``target_dir``; write each touched table once, then compact.
+
+    Tables are composed lazily by name, so each step sees what earlier ones
+    did, also when it looks up another table. All new contents are staged
+    before the first table changes. A table that only grew gets its new rows
+    appended; a transformed one is replaced. Returns one row per step: step,
+    table, kind, rows (added, or held by the transformed table),
+    batches_applied.
     """
-    tables: dict[str, DataFrame] = {}
+    tables: dict[str, DataFrame] = dict(lookups or {})
+    grown: dict[str, list] = {}
+    replaced = set()
     results = []
+
+    def table(name: str) -> DataFrame:
+        if name not in tables:
+            tables[name] = spark.read.parquet(f"{target_dir}/{name}")
+        return tables[name]
+
+    def exists(name: str) -> bool:
+        return name in tables or catalog.path_exists(spark, f"{target_dir}/{name}")
+
     for i, step in enumerate(steps, start=1):
-        if isinstance(step, GenerateStep):
-            tables[step.table] = generate(spark, step.spec, step.rows, seed)
-            results.append((i, step.table, "generate", step.rows, 0))
+        if isinstance(step, (GenerateStep, AppendStep)):
+            held = table(step.table) if exists(step.table) else None
+            if isinstance(step, AppendStep):
+                new = step.make(table)
+            elif held is None:
+                new = generate(spark, step.spec, step.rows, seed)
+            else:
+                new = continued(spark, step.spec, held, step.rows, seed)
+            # Written once: later steps read these rows again.
+            new = catalog.stage(spark, new if held is None else catalog.conform(new, held.schema), "scenario_rows")
+            tables[step.table] = new if held is None else held.unionByName(new)
+            grown.setdefault(step.table, []).append(new)
+            results.append((i, step.table, "generate", new.count(), 0))
         elif isinstance(step, TransformStep):
-            if step.table not in tables:
-                tables[step.table] = spark.read.parquet(f"{target_dir}/{step.table}")
-            tables[step.table], applied = apply_batches(tables[step.table], step.batches, seed,
-                                                        key="id", lookups=lookups or {})
+            sides = {t.from_table: table(t.from_table) for batch in step.batches for t in batch
+                     if isinstance(t, Lookup)}
+            tables[step.table], applied = apply_batches(table(step.table), step.batches, seed,
+                                                        key="id", lookups=sides)
+            replaced.add(step.table)
             results.append((i, step.table, "transform", None, applied))
         else:
             raise TypeError(f"unknown step {step!r}")
-    counts = {}
-    for name, df in tables.items():
-        path = f"{target_dir}/{name}"
-        staged = catalog.stage_and_replace(spark, df, path)
-        catalog.compact(spark, path)
-        counts[name] = staged
-    rows = [(i, t, k, counts.get(t) if n is None else n, a) for i, t, k, n, a in results]
+    staged = {name: catalog.stage(spark, tables[name], "scenario") for name in sorted(replaced)}
+    for name, rows in staged.items():
+        rows.write.mode("overwrite").parquet(f"{target_dir}/{name}")
+    for name in grown.keys() - replaced:
+        for rows in grown[name]:
+            rows.write.mode("append").parquet(f"{target_dir}/{name}")
+    for name in grown.keys() | replaced:
+        catalog.compact(spark, f"{target_dir}/{name}")
+    counts = {name: rows.count() for name, rows in staged.items()}
+    rows = [(i, t, k, counts[t] if n is None else n, a) for i, t, k, n, a in results]
     return spark.createDataFrame(rows, "step int, table string, kind string, rows bigint, batches_applied int")
+
+
+def grow_staff(spark: SparkSession, names: DataFrame, target_dir: str, new_departments: int, new_employees: int,
+               seed: int = 0, as_of=specs.DEFAULT_AS_OF) -> DataFrame:
+    """Append departments and employees to the tables in ``target_dir``, then name every department.
+
+    New ids continue after each table's greatest. New employees join any
+    department, old or new, and every employee's department name is looked up
+    in the grown table (NULL where there is no such department). Returns the
+    scenario's report.
+    """
+    def more_departments(table):
+        return resume_sequence(spark, specs.departments_spec(), table("departments"), new_departments, seed)
+
+    def more_employees(table):
+        last = table("employees").agg(F.max("id")).first()[0] or 0
+        staff = employees(spark, names, new_employees, seed, as_of=as_of, first_id=int(last) + 1)
+        ids = table("departments").select("id", F.col("id").alias("_department"))
+        return pick_from_dictionary(staff.drop("department_id"), ids, "_department", "id", seed,
+                                    "grow_staff.department_id", "department_id", key="id")
+
+    return run_scenario(spark, [
+        AppendStep("departments", more_departments),
+        AppendStep("employees", more_employees),
+        TransformStep("employees", [[Lookup("department_name", "departments", "name", "department_id", "id")]]),
+    ], seed, target_dir)

@@ -128,6 +128,14 @@ def ledger_bulk_spec(as_of=DEFAULT_AS_OF) -> TableSpec:
     ), "Sparse bulk ledger rows")
 
 
+def ledger_checked_spec(least_amount: int = 0, as_of=DEFAULT_AS_OF) -> TableSpec:
+    """Bulk ledger rows whose key is never NULL and whose amount starts at ``least_amount``."""
+    bulk = ledger_bulk_spec(as_of).replace(amount=RandomInt(least_amount, 10000))
+    key = ("registrar_type_id", "registrar_id", "row")
+    return TableSpec(bulk.name, tuple(
+        ColumnSpec(c.name, c.type, c.generator) if c.name in key else c for c in bulk.columns))
+
+
 # Calculation methods named in a realistic row's amount_calculation JSON.
 CALCULATION_METHODS = ("fixed", "percent", "tier", "promo")
 

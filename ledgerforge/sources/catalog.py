@@ -68,6 +68,8 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)
@@ -106,8 +108,6 @@ def rewrite_partitions(spark: SparkSession, table: str, matching, change) -> int
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     for values in sorted(before - after, key=str):
-        if any(v is None for v in values):
-            continue
         spec = ", ".join(f"`{p}` = {_sql_literal(v)}" for p, v in zip(parts, values))
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
     return matched
@@ -125,15 +125,14 @@ def truncate_path(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def _folder_of(path_col) -> "F.Column":
-    """The folder of a file path, with any ``scheme:`` prefix normalised away."""
-    plain = F.regexp_replace(path_col, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
-    return F.regexp_extract(plain, r"^(.*)/[^/]+$", 1)
+    """The folder of a file path."""
+    return F.regexp_extract(path_col, r"^(.*)/[^/]+$", 1)
 
 
 def partition_names(table_path: str, folder: str) -> list[str]:
     """Partition column names read from a data folder below the table path (``k=v`` segments)."""
-    root = table_path.split(":", 1)[-1].lstrip("/").rstrip("/")
-    rel = folder.lstrip("/")
+    root = table_path.split(":", 1)[-1].strip("/")
+    rel = folder.split(":", 1)[-1].strip("/")
     rel = rel[len(root):] if rel.startswith(root) else rel
     return [seg.split("=", 1)[0] for seg in rel.split("/") if "=" in seg]
 
@@ -144,8 +143,10 @@ def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
 
     Only partition folders holding at least two files under ``threshold`` are
     rewritten, by a dynamic partition overwrite from a staged copy of their
-    rows; other partitions are left alone, so a second run finds nothing to
-    do. A rebalance before the write lets adaptive execution cut a large
+    rows; other partitions are neither read nor written, so a second run finds
+    nothing to do. Spark's overwrite replaces a folder as a whole, so its large
+    files are rewritten along with the small ones. Partition values are read as
+    text and written back as they stand. A rebalance before the write lets adaptive execution cut a large
     partition into several right-sized files instead of one task. Returns one
     row per rewritten folder with its file counts before and after.
     """
@@ -162,8 +163,9 @@ def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
     table = spark.read.parquet(path)
     parts = list(partition_columns) if partition_columns is not None else partition_names(path, folders[0])
     if parts:
-        affected = (table.withColumn("_folder", _folder_of(F.col("_metadata.file_path")))
-                    .where(F.col("_folder").isin(folders)).drop("_folder"))
+        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in parts else f.dataType)
+                               for f in table.schema.fields])
+        affected = spark.read.schema(schema).option("basePath", path).parquet(*folders)
         staged = stage(spark, affected, "compact")
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -286,6 +288,12 @@ def conform(records: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
+def write_report(spark: SparkSession, path: str, **counts: int) -> None:
+    """Write what a job did (named counts) as a one-row table."""
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts)) \
+        .write.mode("overwrite").parquet(path)
+
+
 def append_rows(spark: SparkSession, records: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Append records typed to the table's schema; returns the table after the append."""
     schema = schema or ledger_schema()

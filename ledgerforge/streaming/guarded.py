@@ -1,9 +1,9 @@
-"""Guarded ingestion of write requests, in one batch or continuously as a stream.
+"""Guarded ingestion of write requests: at once, in atomic or mixed batches, or as a stream.
 
 Each unit of work (a whole input, or one micro-batch) is classified with
-``operators.constraints.classify_requests`` against the key registry plus
-every key claimed by earlier units, then writes its outputs into its own
-``_batch=b`` folders with overwrite:
+``operators.constraints`` against the key registry plus every key claimed by
+earlier units, then writes its outputs into its own ``_batch=b`` folders with
+overwrite:
 
 * ``bonus_registry``: accepted requests completed into full ledger rows;
 * ``key_registry``: the accepted keys (claims);
@@ -12,9 +12,11 @@ every key claimed by earlier units, then writes its outputs into its own
 * ``saga_status``: one row per saga of the unit;
 * ``decisions``: every request's status.
 
-Claims of a unit are excluded when that unit is replayed, so a replay after a
-crash reproduces its own outputs instead of rejecting itself, and a rerun
-over the same input (a new unit) accepts nothing new.
+A unit is complete once its entry in ``_complete``, written last, exists. A run
+that stopped halfway is taken up again under the same unit number. Claims of a
+unit are excluded when that unit is replayed, so a replay after a crash
+reproduces its own outputs instead of rejecting itself, and a rerun over the
+same input (a new unit) accepts nothing new.
 """
 
 from __future__ import annotations
@@ -71,23 +73,38 @@ def check_arrival_order(spark: SparkSession, requests: DataFrame, unit: int, tar
         _unit_path(target, "_progress", unit))
 
 
+def known_claims(spark: SparkSession, registry: DataFrame, unit: int, target: str) -> DataFrame:
+    """The registry and the keys claimed by the other units under ``target``."""
+    known = registry.select(*KEY_REGISTRY_SCHEMA.fieldNames())
+    claimed = prior_claims(spark, target, unit)
+    return known if claimed is None else known.unionByName(claimed)
+
+
 def process_unit(requests: DataFrame, unit: int, target: str, registry: DataFrame, seed: int,
                  require_order: bool = False) -> None:
+    """Decide each request on its own and write the unit's outputs."""
     spark = requests.sparkSession
     if require_order:
         check_arrival_order(spark, requests, unit, target)
-    known = registry.select(*KEY_REGISTRY_SCHEMA.fieldNames())
-    claimed = prior_claims(spark, target, unit)
-    if claimed is not None:
-        known = known.unionByName(claimed)
-    decided = C.classify_requests(requests, known).persist()
+    write_unit(C.classify_requests(requests, known_claims(spark, registry, unit, target)), unit, target, seed)
+
+
+def write_unit(decided: DataFrame, unit: int, target: str, seed: int) -> None:
+    """Write all outputs of one unit from its decided requests, then mark it complete.
+
+    ``decided`` holds the request columns with ``key_hash`` and ``status``, and
+    ``batch_no`` where the requests were decided in batches.
+    """
+    spark = decided.sparkSession
+    decided = decided.persist()
+    batch = [c for c in ("batch_no",) if c in decided.columns]
     accepted = decided.where(F.col("status") == C.ACCEPTED)
     write_id = draws.uuid4(seed, "guarded", "write_id", "request_id")
 
     rows = complete_records(accepted.select("request_id", "received_at", *SUPPLIED), seed, "request_id",
                             SUPPLIED, overrides={"created_at": Expression("received_at")})
     outputs = {
-        "decisions": decided.select("request_id", "status", "key_hash"),
+        "decisions": decided.select("request_id", "status", "key_hash", *batch),
         "key_registry": accepted.select(
             write_id.alias("id"), F.lit(REGISTRAR_UNIQUE).alias("name_of_uniqueness"),
             F.col("key_hash").alias("key_fields_hash"), F.col("received_at").alias("created_at"), "saga_id"),
@@ -107,6 +124,8 @@ def process_unit(requests: DataFrame, unit: int, target: str, registry: DataFram
         write_outputs({_unit_path(target, kind, unit): df for kind, df in outputs.items()})
     finally:
         decided.unpersist()
+    spark.range(1).withColumnRenamed("id", "marker").write.mode("overwrite").parquet(
+        _unit_path(target, "_complete", unit))
 
 
 def write_outputs(outputs: dict) -> None:
@@ -119,10 +138,11 @@ def write_outputs(outputs: dict) -> None:
 
 
 def next_unit(spark: SparkSession, target: str) -> int:
-    path = os.path.join(target, "decisions")
+    """The number after the last complete unit's."""
+    path = os.path.join(target, "_complete")
     if not catalog.path_exists(spark, path):
         return 0
-    units = spark.read.schema("request_id bigint, _batch long").parquet(path).agg(F.max("_batch")).first()[0]
+    units = spark.read.schema("marker bigint, _batch long").parquet(path).agg(F.max("_batch")).first()[0]
     return 0 if units is None else int(units) + 1
 
 
@@ -134,6 +154,34 @@ def guarded_ingest(spark: SparkSession, requests: DataFrame, registry: DataFrame
     return spark.read.parquet(_unit_path(target, "decisions", unit))
 
 
+def atomic_load(spark: SparkSession, requests: DataFrame, registry: DataFrame, target: str,
+                batch_size: int = 10000, seed: int = 0) -> DataFrame:
+    """Load whole batches until the first with a violation; returns one row per batch.
+
+    Requests of committed batches reach the ledger and claim their keys; those
+    of the rejected batch and of batches not run are set aside with that status.
+    """
+    unit = next_unit(spark, target)
+    batched = C.with_batches(requests, batch_size)
+    path = _unit_path(target, "batches", unit)
+    C.atomic_outcomes(batched, known_claims(spark, registry, unit, target)).write.mode("overwrite").parquet(path)
+    outcomes = spark.read.parquet(path)
+    status = F.when(F.col("status") == "committed", F.lit(C.ACCEPTED)).when(
+        F.col("status") == "rejected", F.lit(C.BATCH_REJECTED)).otherwise(F.col("status"))
+    decided = C.with_key_hash(batched).join(outcomes.select("batch_no", status.alias("status")), "batch_no")
+    write_unit(decided, unit, target, seed)
+    return outcomes
+
+
+def mixed_load(spark: SparkSession, requests: DataFrame, registry: DataFrame, target: str,
+               batch_size: int = 10, seed: int = 0) -> DataFrame:
+    """Load batches of which duplicates reject the whole, negative amounts one request; returns all decisions."""
+    unit = next_unit(spark, target)
+    write_unit(C.mixed_batches(requests, known_claims(spark, registry, unit, target), batch_size),
+               unit, target, seed)
+    return spark.read.parquet(_unit_path(target, "decisions", unit)).select("request_id", "batch_no", "status")
+
+
 def decisions(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema("request_id bigint, status string, key_hash string, _batch long").parquet(
         os.path.join(target, "decisions"))

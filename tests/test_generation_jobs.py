@@ -82,14 +82,29 @@ def sequential_checked(rows, batch_size):
 
 def test_checked_generation_matches_sequential(spark):
     for batch_size in (1, 2, 3):
-        committed, first_bad = S.checked_generation(spark, 400, batch_size, seed=5)
-        everything = generate(spark, specs.ledger_bulk_spec(), 400, 5, keep_row_number=True).collect()
+        committed, first_bad = S.checked_generation(spark, 400, batch_size, seed=5, least_amount=-1000)
+        everything = generate(spark, specs.ledger_checked_spec(-1000), 400, 5, keep_row_number=True).collect()
         everything.sort(key=lambda r: r["_n"])
         want, want_bad = sequential_checked(everything, batch_size)
         got = sorted((r["id"], r["batch_no"], r["key_hash"]) for r in committed.collect())
         assert got == sorted(want) and first_bad == want_bad
 
 
+def test_checked_generation_commits_everything_by_default(spark):
+    committed, first_bad = S.checked_generation(spark, 500, 60, seed=5)
+    assert first_bad is None and committed.count() == 500
+    assert committed.where("amount < 0 or row is null or registrar_id is null").count() == 0
+
+
+def test_first_rejected_batch_sees_repeats_within_and_across_batches(spark):
+    def first_bad(rows):
+        return S.first_rejected_batch(spark.createDataFrame(rows, "key_hash string, batch_no long, amount int"))
+    assert first_bad([("a", 0, 1), ("b", 1, 1), ("c", 2, None)]) is None
+    assert first_bad([("a", 0, 1), ("b", 1, 1), ("a", 2, 1), ("b", 3, 1)]) == 2
+    assert first_bad([("a", 0, 1), ("b", 1, 1), ("b", 1, 1), ("a", 2, 1)]) == 1
+    assert first_bad([("a", 0, 1), ("b", 1, -1), ("a", 2, 1)]) == 1
+
+
 def test_ledger_bulk_load_equals_unbatched(spark, sf_small):
     loaded = G.ledger_bulk_load_job(spark, sf_small)
     rows = spark.read.parquet(f"{sf_small}/bonus_registry.parquet").count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions.hashing import sha256_of_fields
 from ledgerforge.operators import constraints as C
 from ledgerforge.sources.tables import read_table
+from ledgerforge.streaming import guarded
 
 
 def key_text(r) -> str:
@@ -173,3 +174,48 @@ def test_bucketed_registry_is_not_shuffled(spark, sf_medium, tmp_path):
                     break
                 below.append(nxt)
             assert not any("key_registry" in b for b in below), plan
+
+
+def written_tables(spark, target):
+    def read(kind):
+        return spark.read.parquet(f"{target}/{kind}").collect()
+    return read("bonus_registry"), read("key_registry"), read("amount_checks"), read("rejected")
+
+
+def test_mixed_load_writes_accepted_requests_only(spark, odd_dir, scratch):
+    requests, registry, reqs, registered = load(spark, odd_dir)
+    want = sequential_mixed(reqs, registered, 10)
+    got = guarded.mixed_load(spark, requests, registry, scratch, 10).collect()
+    assert {r["request_id"]: (r["batch_no"], r["status"]) for r in got} == want
+    ledger, keys, amounts, rejected = written_tables(spark, scratch)
+    accepted = [r for r in reqs if want[r["request_id"]][1] == "accepted"]
+    assert sorted(k["key_fields_hash"] for k in keys) == sorted(sha(key_text(r)) for r in accepted)
+    assert len(ledger) == len(amounts) == len(accepted)
+    assert {r["request_id"]: r["reason"] for r in rejected} == {
+        i: status for i, (_, status) in want.items() if status != "accepted"}
+    again = guarded.mixed_load(spark, requests, registry, scratch, 10)
+    assert not {r["request_id"] for r in again.where("status = 'accepted'").collect()} & {
+        r["request_id"] for r in accepted}
+
+
+def test_atomic_load_writes_committed_batches_only(spark, sf_medium, scratch):
+    requests, registry, reqs, _ = load(spark, sf_medium)
+    clean = requests.where(F.col("amount") >= 0)
+    kept = [r for r in reqs if r["amount"] is not None and r["amount"] >= 0]
+    want = sequential_atomic(kept, set(), 20)
+    got = guarded.atomic_load(spark, clean, registry.limit(0), scratch, 20)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    committed = kept[:20 * sum(1 for w in want if w[-1] == "committed")]
+    ledger, keys, amounts, rejected = written_tables(spark, scratch)
+    assert committed and sorted(k["key_fields_hash"] for k in keys) == sorted(sha(key_text(r)) for r in committed)
+    assert len(ledger) == len(amounts) == len(committed) and len(rejected) == len(kept) - len(committed)
+
+
+def test_a_stopped_load_is_taken_up_again(spark, odd_dir, scratch):
+    """A unit without its completion entry is run again under its number, with the same result."""
+    requests, registry, _, _ = load(spark, odd_dir)
+    decided = C.classify_requests(requests, registry)
+    decided.select("request_id", "status", "key_hash").write.parquet(f"{scratch}/decisions/_batch=0")
+    first = guarded.guarded_ingest(spark, requests, registry, scratch)
+    assert guarded.next_unit(spark, scratch) == 1
+    assert first.exceptAll(decided.select(*first.columns)).count() == 0

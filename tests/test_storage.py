@@ -195,3 +195,21 @@ def test_rewrite_partitions_updates_and_drops_emptied(spark, scratch):
     again = catalog.rewrite_partitions(spark, table, lambda rows: rows.join(ids, "id", "left_semi"),
                                        lambda rows: X.delete_ids(rows, ids))
     assert again == 0
+
+
+def test_rewrite_partitions_drops_an_emptied_null_partition(spark, scratch):
+    catalog.create_database(spark, "lf_null_partition", scratch)
+    table = "`lf_null_partition`.t"
+    spark.createDataFrame([("a", None), ("b", "x"), ("c", None)], "id string, part string") \
+        .write.partitionBy("part").format("parquet").saveAsTable(table)
+    gone = F.col("id").isin("a", "c")
+    assert catalog.rewrite_partitions(spark, table, lambda rows: rows.where(gone), lambda rows: rows.where(~gone)) == 2
+    assert [tuple(r) for r in spark.table(table).collect()] == [("b", "x")]
+
+
+def test_compact_keeps_partition_values_as_text(spark, scratch):
+    rows = spark.createDataFrame([(i, "007" if i % 2 else "010") for i in range(20)], "id int, code string")
+    rows.repartition(4).write.partitionBy("code").parquet(f"{scratch}/codes")
+    assert catalog.compact(spark, f"{scratch}/codes").count() == 2
+    back = spark.read.schema(rows.schema).parquet(f"{scratch}/codes")
+    assert same_multiset(back.select("id", "code"), rows)

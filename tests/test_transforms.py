@@ -175,3 +175,32 @@ def test_run_scenario_writes_each_table_once(spark, scratch):
     u = spark.read.parquet(f"{scratch}/users").collect()
     assert len(u) == 5 and all(r["role"] == "transformed" for r in u)
     assert spark.read.parquet(f"{scratch}/orders").count() == 15
+
+
+def test_scenario_steps_continue_tables(spark, scratch):
+    items = TableSpec("items", (ColumnSpec("id", "bigint", Sequence()), ColumnSpec("tag", "string", Constant("x"))))
+    S.run_scenario(spark, [S.GenerateStep("items", items, 4), S.GenerateStep("items", items, 3)], 1, scratch)
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/items").collect()) == list(range(1, 8))
+    S.run_scenario(spark, [S.GenerateStep("items", items, 2)], 1, scratch)
+    S.generate_table(spark, items, 2, 1, target=f"{scratch}/items")
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/items").collect()) == list(range(1, 12))
+
+
+def test_grow_staff_names_departments_from_the_grown_table(spark, sf_medium, scratch):
+    names = spark.read.parquet(f"{sf_medium}/name_dictionary.parquet")
+    spark.createDataFrame([(1, "Harbour", 5.0), (2, "Quarry", 6.0)], "id bigint, name string, budget double") \
+        .write.parquet(f"{scratch}/departments")
+    old = [(1, "Ida", "Moss", 2, "", 1.0), (2, "Ole", "Fenn", 4, "", 2.0), (7, "Una", None, None, "old", 3.0)]
+    spark.createDataFrame(old, "id bigint, first_name string, last_name string, department_id bigint, "
+                               "department_name string, salary double") \
+        .withColumn("hire_date", F.lit("2025-01-01").cast("timestamp_ntz")).write.parquet(f"{scratch}/employees")
+    report = S.grow_staff(spark, names, scratch, 3, 40, seed=9).collect()
+    assert [r["rows"] for r in report] == [3, 40, 43]
+    departments = {r["id"]: r["name"] for r in spark.read.parquet(f"{scratch}/departments").collect()}
+    assert sorted(departments) == [1, 2, 3, 4, 5] and departments[1] == "Harbour"
+    staff = {r["id"]: r for r in spark.read.parquet(f"{scratch}/employees").collect()}
+    assert sorted(staff) == [1, 2, 7, *range(8, 48)]
+    assert all(r["department_name"] == departments.get(r["department_id"]) for r in staff.values())
+    assert {r["department_id"] for i, r in staff.items() if i > 7} == {1, 2, 3, 4, 5}
+    assert [(i, staff[i]["first_name"], staff[i]["salary"]) for i in (1, 2, 7)] == [
+        (1, "Ida", 1.0), (2, "Ole", 2.0), (7, "Una", 3.0)]
