@@ -151,6 +151,23 @@ def queue_status(outbox: DataFrame) -> DataFrame:
     return per_type.unionByName(total)
 
 
+def outbox_ages(outbox: DataFrame, as_of) -> DataFrame:
+    """Age in seconds at ``as_of`` of the items waiting by then, per operation type and in total (type NULL)."""
+    until = F.lit(as_of).cast("timestamp_ntz")
+    items = outbox.where(F.col("created_at") <= until).select(
+        "operation_type", (F.timestamp_diff("MICROSECOND", F.col("created_at"), until) / F.lit(1e6)).alias("age_s"))
+    stats = [F.count(F.lit(1)).alias("items"), F.min("age_s").alias("min_age_s"),
+             F.avg("age_s").alias("avg_age_s"), F.max("age_s").alias("max_age_s")]
+    typed = items.where(F.col("operation_type").isNotNull())
+    total = items.withColumn("operation_type", F.lit(None).cast("string"))
+    medians = exact_group_median(typed.unionByName(total), ["operation_type"], "age_s", "median_age_s")
+    ages = typed.groupBy("operation_type").agg(*stats).unionByName(
+        items.agg(*stats).select(F.lit(None).cast("string").alias("operation_type"), "*"))
+    same_type = ages["operation_type"].eqNullSafe(medians["operation_type"])
+    return ages.join(medians, same_type, "left").select(
+        ages["operation_type"], "items", "min_age_s", "avg_age_s", "median_age_s", "max_age_s")
+
+
 def store_stats(ledger: DataFrame, outbox: DataFrame, key_registry: DataFrame,
                 amount_checks: DataFrame) -> DataFrame:
     """Row counts of the ledger and its side tables, with outbox extremes on the outbox row."""

@@ -119,3 +119,38 @@ SELECT count(*) AS total, count(first_ingested) AS found, count(*) - count(first
        avg(date_diff('microsecond', received_at, first_ingested) / 1e6) AS avg_read_delay_s
 FROM m
 """
+
+_BULK_HASH = ("md5(coalesce(registrar_type_id, '') || '|' || coalesce(registrar_id, '') || '|' "
+              "|| coalesce(CAST(\"row\" AS VARCHAR), ''))")
+
+CLAIM_TRACE_SQL = f"""
+WITH items AS (
+  SELECT json_extract_string(payload, '$.values.registrar_type_id') AS registrar_type_id,
+         json_extract_string(payload, '$.values.registrar_id') AS registrar_id,
+         TRY_CAST(json_extract_string(payload, '$.values.row') AS INTEGER) AS "row"
+  FROM outbox
+  WHERE operation_type = 'INSERT' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.values') = 'OBJECT'),
+l AS (SELECT unnest([{_KEY_HASH}, {_BULK_HASH}]) AS h FROM bonus_registry),
+o AS (SELECT unnest([{_KEY_HASH}, {_BULK_HASH}]) AS h FROM items),
+lc AS (SELECT h, count(*) AS n FROM l GROUP BY 1),
+oc AS (SELECT h, count(*) AS n FROM o GROUP BY 1),
+s AS (SELECT id, max(status) AS status FROM saga_log GROUP BY 1)
+SELECT k.id, k.saga_id, s.status AS saga_status, coalesce(lc.n, 0) AS ledger_rows,
+       coalesce(oc.n, 0) AS outbox_items, lc.n IS NULL AND oc.n IS NULL AS unwritten
+FROM key_registry k LEFT JOIN lc ON lc.h = k.key_fields_hash LEFT JOIN oc ON oc.h = k.key_fields_hash
+LEFT JOIN s ON s.id = k.saga_id
+WHERE k.name_of_uniqueness = 'registrar_unique'
+"""
+
+REGISTRY_REBUILD_SQL = f"""
+WITH l AS (SELECT {_KEY_HASH} AS h, {_BULK_HASH} AS b FROM bonus_registry),
+c AS (SELECT DISTINCT key_fields_hash AS h FROM key_registry
+      WHERE name_of_uniqueness = 'registrar_unique' AND key_fields_hash IS NOT NULL),
+hashes AS (SELECT h FROM l UNION SELECT h FROM c WHERE h NOT IN (SELECT b FROM l)),
+n AS (SELECT h, count(*) AS n, bool_or(b IN (SELECT h FROM c)) AS bulk FROM l GROUP BY 1)
+SELECT hashes.h AS key_fields_hash,
+       CASE WHEN hashes.h IN (SELECT h FROM c) THEN 'kept' WHEN n.bulk THEN 'rehashed' ELSE 'added' END AS origin,
+       coalesce(n.n, 0) AS ledger_rows
+FROM hashes LEFT JOIN n ON n.h = hashes.h
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.operators import aggregates as agg
+from ledgerforge.operators import balances
 from ledgerforge.operators import ledger_reads as reads
 from ledgerforge.operators import parameters as params
 from ledgerforge.session import work_dir
@@ -170,5 +171,13 @@ def bucket_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
     return agg.bucket_distribution(read_ledger(spark, folder), buckets=32)
 
 
+def outbox_ages_report(spark: SparkSession, folder: str) -> DataFrame:
+    return agg.outbox_ages(read_table(spark, folder, "outbox"), "2026-01-01 00:00:00")
+
+
+def balance_report(spark: SparkSession, folder: str) -> DataFrame:
+    return balances.balance_as_of(read_ledger(spark, folder), "2025-12-31")
+
+
 def profile_bonus_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return agg.profile_bonus_summary(read_ledger(spark, folder), AS_OF)

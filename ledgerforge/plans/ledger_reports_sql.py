@@ -184,3 +184,31 @@ SELECT accounted_for_bs_profile_id AS profile, count(*) AS rows,
             AND (date_of_expire IS NULL OR date_of_expire >= {AS_OF})), 0) AS BIGINT) AS valid_credits
 FROM bonus_registry WHERE cancelled = false GROUP BY accounted_for_bs_profile_id
 """
+
+OUTBOX_AGES_SQL = """
+WITH i AS (SELECT operation_type, date_diff('microsecond', created_at, TIMESTAMP '2026-01-01') / 1e6 AS age
+           FROM outbox WHERE created_at <= TIMESTAMP '2026-01-01')
+SELECT operation_type, count(*) AS items, min(age) AS min_age_s, avg(age) AS avg_age_s,
+       median(age) AS median_age_s, max(age) AS max_age_s
+FROM i WHERE operation_type IS NOT NULL GROUP BY 1
+UNION ALL
+SELECT NULL, count(*), min(age), avg(age), median(age), max(age) FROM i
+"""
+
+BALANCE_SQL = """
+WITH m AS (
+  SELECT accounted_for_bs_profile_id AS profile, CAST(coalesce("date", created_at) AS DATE) AS starts,
+         coalesce(amount, 0) AS amount, CASE WHEN amount > 0 THEN date_of_expire END AS ends
+  FROM bonus_registry WHERE NOT cancelled),
+c AS (SELECT * FROM m WHERE starts <= DATE '2025-12-31' AND (ends IS NULL OR ends >= starts)),
+d AS (SELECT profile, starts AS "day" FROM c
+      UNION SELECT profile, ends + 1 FROM c WHERE ends < DATE '2025-12-31'
+      UNION SELECT profile, DATE '2025-12-31' FROM c)
+SELECT d.profile, d."day",
+       coalesce(sum(c.amount) FILTER (c.starts = d."day"), 0)::BIGINT AS added,
+       coalesce(sum(c.amount) FILTER (c.ends + 1 = d."day"), 0)::BIGINT AS expired,
+       coalesce(sum(c.amount) FILTER (c.starts <= d."day" AND (c.ends IS NULL OR c.ends >= d."day")), 0)::BIGINT
+         AS balance
+FROM d JOIN c ON d.profile IS NOT DISTINCT FROM c.profile
+GROUP BY 1, 2
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerforge.operators import claims
 from ledgerforge.plans import ingest_reports as R
 from ledgerforge.plans import ingest_reports_sql as S
+from ledgerforge.streaming import jobs
 from tests.oracle import assert_matches
 
 CASES = [
@@ -20,6 +22,8 @@ CASES = [
     (R.rollback_removed, S.ROLLBACK_REMOVED_SQL),
     (R.registry_findings, S.REGISTRY_FINDINGS_SQL),
     (R.delivery_consistency, S.DELIVERY_CONSISTENCY_SQL),
+    (jobs.claim_trace_job, S.CLAIM_TRACE_SQL),
+    (jobs.registry_rebuild_job, S.REGISTRY_REBUILD_SQL),
 ]
 
 
@@ -28,3 +32,16 @@ CASES = [
 def test_ingest_report_matches_sql(spark, request, folder_fixture, report, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_matches(report(spark, folder), folder, sql)
+
+
+def test_a_rebuilt_registry_is_kept_whole(spark, odd_dir):
+    registry = spark.read.parquet(f"{odd_dir}/key_registry.parquet")
+    ledger = spark.read.parquet(f"{odd_dir}/bonus_registry.parquet")
+    first = claims.rebuilt_claims(registry, ledger)
+    rebuilt = claims.rebuilt_registry(registry, first)
+    other = "not (name_of_uniqueness <=> 'registrar_unique')"
+    assert rebuilt.where(other).exceptAll(registry.where(other).select(*rebuilt.columns)).count() == 0
+    second = claims.rebuilt_claims(rebuilt, ledger)
+    assert {r["origin"] for r in second.collect()} == {"kept"}
+    assert sorted(r["key_fields_hash"] for r in second.collect()) == sorted(
+        r["key_fields_hash"] for r in first.collect())

@@ -27,6 +27,8 @@ CASES = [
     (R.by_date_report, S.BY_DATE_SQL),
     (R.queue_status_report, S.QUEUE_STATUS_SQL),
     (R.store_stats_report, S.STORE_STATS_SQL),
+    (R.outbox_ages_report, S.OUTBOX_AGES_SQL),
+    (R.balance_report, S.BALANCE_SQL),
     (R.latency_summary_report, S.LATENCY_SUMMARY_SQL),
     (R.delivery_lag_report, S.DELIVERY_LAG_SQL),
     (R.list_page_report, S.LIST_PAGE_SQL),
