@@ -172,12 +172,12 @@ def checked_generation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_scenario_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A two-table scenario: users generated then transformed, orders generated; one write each."""
+    """Generate users and orders, then label every user; each table is written once."""
     rows = _rows(spark, folder, "people")
     users = TableSpec("users", (
         ColumnSpec("id", "bigint", Sequence()),
         ColumnSpec("name", "string", specs.RandomString(8)),
-        ColumnSpec("role", "string", specs.Constant("original")),
+        ColumnSpec("label", "string", specs.Constant("")),
     ))
     orders = TableSpec("orders", (
         ColumnSpec("id", "bigint", Sequence()),
@@ -186,7 +186,7 @@ def run_scenario_job(spark: SparkSession, folder: str) -> DataFrame:
     steps = [
         S.GenerateStep("users", users, rows),
         S.GenerateStep("orders", orders, rows * 3),
-        S.TransformStep("users", [[X.Template("role", "transformed")]]),
+        S.TransformStep("users", [[X.Template("label", "{name}-{id}")]]),
     ]
     return S.run_scenario(spark, steps, SEED, work_dir(spark, "run_scenario"))
 

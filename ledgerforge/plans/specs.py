@@ -200,23 +200,17 @@ def ledger_dense_spec(as_of=DEFAULT_AS_OF) -> TableSpec:
     """
     when = past(as_of)
     flag = Choice((True, False))
-    hexes = {n: RandomString(k) for n, k in (
-        ("registrar_id", 10), ("bs_profile_id", 10), ("accounted_for_bs_profile_id", 10),
-        ("bonus_type_id", 8), ("action_source_id", 8), ("bs_bonus_ticket_id", 12), ("car_type_id", 5),
-        ("carrier_id", 8), ("bs_train_number_id", 10), ("bs_tourism_train_id", 10),
-        ("doc_to_track_type_id", 5), ("doc_to_track_id", 10), ("ticket_number", 15),
-        ("bs_partner_bonus_type_id", 8), ("amount_calculation", 20), ("operation_doc_type_id", 5))}
     cols = [
         ("id", "string", Uuid()),
         ("registrar_type_id", "string", Choice(DENSE_REGISTRAR_TYPES)),
-        ("registrar_id", "string", hexes["registrar_id"]),
+        ("registrar_id", "string", RandomString(10)),
         ("row", "int", RandomInt(1, 1000)),
         ("amount", "double", RandomFloat(0, 10000, 2)),
         ("created_at", "timestamp_ntz", when),
         ("date", "timestamp_ntz", when),
         ("manager_id", "int", RandomInt(1, 1000)),
-        ("bs_profile_id", "string", hexes["bs_profile_id"]),
-        ("accounted_for_bs_profile_id", "string", hexes["accounted_for_bs_profile_id"]),
+        ("bs_profile_id", "string", RandomString(10)),
+        ("accounted_for_bs_profile_id", "string", RandomString(10)),
         ("first_name", "string", Constant("")),
         ("first_name_latin", "string", Constant("")),
         ("last_name", "string", Constant("")),
@@ -225,37 +219,37 @@ def ledger_dense_spec(as_of=DEFAULT_AS_OF) -> TableSpec:
         ("arrival_id", "int", RandomInt(1, 100)),
         ("departure_date", "timestamp_ntz", when),
         ("currency_entry_id", "int", RandomInt(1, 10)),
-        ("bonus_type_id", "string", hexes["bonus_type_id"]),
-        ("action_source_id", "string", hexes["action_source_id"]),
-        ("bs_bonus_ticket_id", "string", hexes["bs_bonus_ticket_id"]),
+        ("bonus_type_id", "string", RandomString(8)),
+        ("action_source_id", "string", RandomString(8)),
+        ("bs_bonus_ticket_id", "string", RandomString(12)),
         ("validity_time", "int", RandomInt(30, 365)),
         ("date_of_expire", "timestamp_ntz", when),
-        ("car_type_id", "string", hexes["car_type_id"]),
+        ("car_type_id", "string", RandomString(5)),
         ("express_carrier_id", "int", RandomInt(1, 50)),
-        ("carrier_id", "string", hexes["carrier_id"]),
+        ("carrier_id", "string", RandomString(8)),
         ("bs_partner_id", "int", RandomInt(1, 100)),
-        ("bs_train_number_id", "string", hexes["bs_train_number_id"]),
-        ("bs_tourism_train_id", "string", hexes["bs_tourism_train_id"]),
+        ("bs_train_number_id", "string", RandomString(10)),
+        ("bs_tourism_train_id", "string", RandomString(10)),
         ("accounted_in_calculation", "boolean", flag),
         ("cancelled", "boolean", flag),
         ("bs_quota_id", "int", RandomInt(1, 1000)),
-        ("doc_to_track_type_id", "string", hexes["doc_to_track_type_id"]),
-        ("doc_to_track_id", "string", hexes["doc_to_track_id"]),
+        ("doc_to_track_type_id", "string", RandomString(5)),
+        ("doc_to_track_id", "string", RandomString(10)),
         ("doc_to_track_date", "timestamp_ntz", when),
         ("active_date", "timestamp_ntz", when),
         ("trip_for_another_person", "boolean", flag),
-        ("ticket_number", "string", hexes["ticket_number"]),
+        ("ticket_number", "string", RandomString(15)),
         ("currency_amount", "int", RandomInt(100, 10000)),
-        ("bs_partner_bonus_type_id", "string", hexes["bs_partner_bonus_type_id"]),
+        ("bs_partner_bonus_type_id", "string", RandomString(8)),
         ("express_service_class_id", "int", RandomInt(1, 5)),
         ("date_to_cancelled", "timestamp_ntz", when),
         ("prolongable", "boolean", flag),
         ("active_by_trips", "boolean", flag),
         ("is_empty", "boolean", flag),
-        ("amount_calculation", "string", hexes["amount_calculation"]),
+        ("amount_calculation", "string", RandomString(20)),
         ("distance", "int", RandomInt(100, 5000)),
         ("addition_amount", "int", RandomInt(0, 1000)),
-        ("operation_doc_type_id", "string", hexes["operation_doc_type_id"]),
+        ("operation_doc_type_id", "string", RandomString(5)),
         ("is_merged", "boolean", flag),
         ("merged_date", "timestamp_ntz", when),
     ]

@@ -23,19 +23,12 @@ def one_edit(before: str, after: str) -> bool:
     return False
 
 
-def test_template_fills_placeholders_and_lowercases(spark):
-    spec = TableSpec("test_template", (
-        ColumnSpec("id", "bigint", Sequence()),
-        ColumnSpec("first_name", "string", Choice(("John", "Jane", "Bob"))),
-        ColumnSpec("last_name", "string", Choice(("Smith", "Doe", "Johnson"))),
-        ColumnSpec("email", "string", Constant("")),
-    ))
-    df, applied = X.apply_batches(generate(spark, spec, 10, seed=1),
-                                  [[X.Template("email", "{first_name}.{last_name}@example.com", True)]],
-                                  seed=1)
-    assert applied == 1
-    for r in df.collect():
-        assert r["email"] == f"{r['first_name']}.{r['last_name']}@example.com".lower()
+def test_template_reads_any_column_type(spark, sf_medium):
+    staff = spark.read.parquet(f"{sf_medium}/employees.parquet")
+    out = staff.select("*", X.template_expr("No. {id} ({first_name}) in {department_id}", staff.columns).alias("t"))
+    for r in out.collect():
+        parts = (r["id"], r["first_name"], r["department_id"])
+        assert r["t"] == (None if None in parts else "No. {} ({}) in {}".format(*parts))
 
 
 def test_template_null_and_unknown_column(spark):
@@ -64,47 +57,43 @@ def test_mutate_edges(spark):
         rows = {r["id"]: r["m"] for r in df.select("id", X.mutate_expr("v", 1.0, (op,), 1, "e", F.col("id"))
                                                     .alias("m")).collect()}
         assert rows[1] == empty and rows[2] is None
-    full = generate(spark, TableSpec("t", (ColumnSpec("id", "bigint", Sequence()),
-                                           ColumnSpec("code", "string", Constant("AAAAAAAAAA")))), 100)
-    out = full.select("code", X.mutate_expr("code", 1.0, ("replace", "delete", "insert"), 2, "m",
-                                            F.col("id")).alias("m")).collect()
-    assert all(r["m"] != r["code"] and one_edit(r["code"], r["m"]) for r in out)
-    replaced = full.select(X.mutate_expr("code", 0.5, ("replace",), 2, "r", F.col("id")).alias("m")).collect()
-    hits = [r["m"] for r in replaced if r["m"] != "AAAAAAAAAA"]
-    assert 20 <= len(hits) <= 80 and all("X" in h for h in hits)
-
-
-def test_swap_moves_both_values(spark):
-    df = spark.range(1, 100001).select("id", F.lit("AAA").alias("a"), F.lit("BBB").alias("b"))
-    out = X.swap_columns(df, "a", "b", 0.5, 3, "swap", "id").collect()
-    swapped = sum(1 for r in out if r["a"] == "BBB")
-    assert all((r["a"], r["b"]) in (("AAA", "BBB"), ("BBB", "AAA")) for r in out)
-    assert abs(swapped / len(out) - 0.5) <= 0.01
-
-
-def test_lookup_fills_and_misses(spark):
-    target = spark.createDataFrame([(1, 1, ""), (2, 2, ""), (3, 9, ""), (4, None, "")],
-                                   "id long, category_id long, category_name string")
-    source = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id long, category_name string")
-    out = {r["id"]: r["category_name"] for r in X.lookup(target, source, "category_name", "category_name",
-                                                          "category_id", "id").collect()}
-    assert out == {1: "one", 2: "two", 3: None, 4: None}
-    kept = {r["id"]: r["category_name"] for r in X.lookup(target, source, "category_name", "category_name",
-                                                           "category_id", "id", on_miss="keep").collect()}
-    assert kept[3] == "" and kept[1] == "one"
-    dup = source.unionByName(source)
+    growth = {"replace": 0, "delete": -1, "insert": 1}
+    stones = spark.range(300).select("id", F.substring(F.lit("feldspar, mica, quartz"), 1, F.col("id").cast("int") % 22 + 1)
+                                     .alias("v"))
+    for op, longer in growth.items():
+        for r in stones.select("v", X.mutate_expr("v", 1.0, (op,), 2, op, F.col("id")).alias("m")).collect():
+            assert len(r["m"]) == len(r["v"]) + longer and r["m"] != r["v"] and one_edit(r["v"], r["m"])
+
+
+def test_swap_stays_in_its_row(spark):
+    df = spark.range(60000).select("id", (F.col("id") * 2).alias("even"), (F.col("id") * 2 + 1).alias("odd"))
+    out = X.swap_columns(df, "even", "odd", 0.3, 3, "swap", "id").collect()
+    assert all({r["even"], r["odd"]} == {2 * r["id"], 2 * r["id"] + 1} for r in out)
+    assert abs(sum(r["even"] % 2 for r in out) / len(out) - 0.3) <= 0.01
+
+
+def test_lookup_equals_a_dictionary(spark, sf_medium):
+    staff = spark.read.parquet(f"{sf_medium}/employees.parquet")
+    departments = spark.read.parquet(f"{sf_medium}/departments.parquet")
+    names = {r["id"]: r["name"] for r in departments.collect()}
+    old = {r["id"]: r for r in staff.collect()}
+    columns = ("department_name", "name", "department_id", "id")
+    for r in X.lookup(staff, departments, *columns).collect():
+        assert r["department_name"] == names.get(r["department_id"])
+    for r in X.lookup(staff, departments, *columns, on_miss="keep").collect():
+        assert r["department_name"] == names.get(r["department_id"], old[r["id"]]["department_name"])
     with pytest.raises(ValueError):
-        X.lookup(target, dup, "category_name", "category_name", "category_id", "id")
+        X.lookup(staff, departments.unionByName(departments.where("id = 3")), *columns)
 
 
-def test_template_and_lookup_in_one_batch_read_old_values(spark):
-    lookup_table = spark.createDataFrame([(1, "LOOKED_UP")], "id long, prefix string")
-    target = spark.createDataFrame([(i, 1, "INITIAL", "") for i in range(1, 6)],
-                                   "id long, lookup_id long, prefix string, result string")
-    batch = [X.Lookup("prefix", "lk", "prefix", "lookup_id", "id"), X.Template("result", "{prefix}-{id}")]
-    out, _ = X.apply_batches(target, [batch], 1, key="id", lookups={"lk": lookup_table})
-    rows = out.collect()
-    assert all(r["prefix"] == "LOOKED_UP" and r["result"] == f"INITIAL-{r['id']}" for r in rows)
+def test_assignments_of_one_batch_read_the_values_before_it(spark):
+    berths = spark.createDataFrame([(10, "north quay"), (20, "south quay")], "berth long, quay string")
+    boats = spark.createDataFrame([("Alba", 10, "yard"), ("Brisa", 20, "sea"), ("Cala", 30, "dock")],
+                                  "id string, berth long, place string").withColumn("log", F.lit(None).cast("string"))
+    batch = [X.Lookup("place", "berths", "quay", "berth", "berth"), X.Template("log", "{id} left {place}")]
+    out, _ = X.apply_batches(boats, [batch], 1, key="id", lookups={"berths": berths})
+    assert sorted((r["place"] or "", r["log"]) for r in out.collect()) == [
+        ("", "Cala left dock"), ("north quay", "Alba left yard"), ("south quay", "Brisa left sea")]
 
 
 def test_batches_equal_one_at_a_time_and_skip_empty(spark, sf_medium):
@@ -164,17 +153,16 @@ def test_scenario_lookup_demo(spark, sf_medium, scratch):
     assert sorted(r["id"] for r in rows) == list(range(1, 501))
 
 
-def test_run_scenario_writes_each_table_once(spark, scratch):
-    users = TableSpec("users", (ColumnSpec("id", "bigint", Sequence()),
-                                ColumnSpec("role", "string", Constant("original"))))
-    orders = TableSpec("orders", (ColumnSpec("id", "bigint", Sequence()),))
-    steps = [S.GenerateStep("users", users, 5), S.GenerateStep("orders", orders, 15),
-             S.TransformStep("users", [[X.Template("role", "transformed")]])]
-    report = S.run_scenario(spark, steps, 1, scratch).collect()
-    assert [r["kind"] for r in report] == ["generate", "generate", "transform"]
-    u = spark.read.parquet(f"{scratch}/users").collect()
-    assert len(u) == 5 and all(r["role"] == "transformed" for r in u)
-    assert spark.read.parquet(f"{scratch}/orders").count() == 15
+def test_scenario_transforms_a_table_with_rows_of_a_later_one(spark, scratch):
+    parcels = TableSpec("parcels", (ColumnSpec("id", "bigint", Sequence()), ColumnSpec("depot", "int", Choice((1, 2))),
+                                    ColumnSpec("town", "string", Constant("?"))))
+    depots = TableSpec("depots", (ColumnSpec("id", "bigint", Sequence()), ColumnSpec("town", "string", Constant("Lund"))))
+    steps = [S.GenerateStep("parcels", parcels, 12), S.GenerateStep("depots", depots, 1),
+             S.TransformStep("parcels", [[X.Lookup("town", "depots", "town", "depot", "id")]])]
+    report = [(r["table"], r["kind"], r["rows"]) for r in S.run_scenario(spark, steps, 1, scratch).collect()]
+    assert report == [("parcels", "generate", 12), ("depots", "generate", 1), ("parcels", "transform", 12)]
+    rows = spark.read.parquet(f"{scratch}/parcels").collect()
+    assert len(rows) == 12 and all(r["town"] == ("Lund" if r["depot"] == 1 else None) for r in rows)
 
 
 def test_scenario_steps_continue_tables(spark, scratch):
