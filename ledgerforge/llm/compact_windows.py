@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.agreement import longest_agreement
 from ledgerforge.llm.bit_filter import rows_with_ids
 from ledgerforge.llm.storage import read_table, stored, text_slices
 from ledgerforge.llm.word_hashes import mix, shingle_hashes, split_words
@@ -28,7 +29,7 @@ from ledgerforge.llm.word_hashes import mix, shingle_hashes, split_words
 SHINGLE_WORDS = 5
 LEAST_SHINGLES = 46
 HASHES, LEAST_HASHES = 5, 2
-#: At this cost a stretch pays if over 8/9 of its shingles are shared: a Jaccard similarity of 0.8.
+#: At this cost a stretch counts if at least 8/9 of its shingles are shared: a Jaccard similarity of 0.8.
 MISMATCH_COST = 8
 DRIFT = 8
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -143,14 +144,10 @@ def shared_passages(own: np.ndarray, source: np.ndarray, low: int, high: int, sh
         begin, end = waiting.pop()
         if end - begin < LEAST_SHINGLES:
             continue
-        total = np.concatenate([[0], np.cumsum(np.where(equal[begin:end], 1, -MISMATCH_COST))])
-        gain = total - np.minimum.accumulate(total)
-        stop = int(gain.argmax())
-        start = int(np.flatnonzero(total[:stop + 1] == total[stop] - gain[stop])[-1])
-        if gain[stop] <= 0:
+        start, stop = longest_agreement(equal[begin:end], MISMATCH_COST, LEAST_SHINGLES)
+        if stop - start < LEAST_SHINGLES:
             continue
-        if stop - start >= LEAST_SHINGLES:
-            found.append((low + begin + start, stop - start, int(equal[begin + start:begin + stop].sum())))
+        found.append((low + begin + start, stop - start, int(equal[begin + start:begin + stop].sum())))
         waiting += [(begin, begin + start), (begin + stop, end)]
     return found
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerforge.llm import exact_dedup, jaccard_join
 from ledgerforge.llm.compact_windows import repeated_passages
 from ledgerforge.llm.line_dedup import drop_repeated_lines
+from tests.llm.conftest import sentence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -68,6 +70,18 @@ def test_shared_passage_is_found_and_clean_texts_are_not(docs):
     assert not {number for pair in pairs for number in pair} & ({*range(60), 96} - {3})
 
 
+def test_passages_with_one_replaced_word_are_found_wherever_it_is(spark):
+    draw = random.Random(5)
+    rows = []
+    for place in range(0, 60, 3):
+        words = sentence(draw, 60).split(" ")
+        changed = [*words[:place], "other", *words[place + 1:]]
+        rows += [(2 * place, " ".join(words)), (2 * place + 1, " ".join(changed))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(2 * place + 1, 2 * place) for place in range(0, 60, 3)}
+    assert all(row.n_words >= 50 and row.similarity >= 0.8 for row in found)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     for result in (exact_dedup.find_copies(none), exact_dedup.drop_copies(none), drop_repeated_lines(none),
