@@ -20,11 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.agreement import longest_agreement
 from ledgerforge.llm.bit_filter import contained, filter_bits, rows_without_ids, seen_bits
 from ledgerforge.llm.storage import read_table, stored, text_slices
 from ledgerforge.llm.word_hashes import mix, powers, split_words
 
-MASKS = ("1110110111", "1101101111", "1111011011", "1011110111")
+#: Every choice of replaced words that leaves four of five leaves some window whole under one of these.
+MASKS = (
+    "1110010111", "1001111011", "1111101100", "1110101011", "0011011111", "1101001111", "1111110001",
+    "1010111101", "0101111101", "1011100111", "1100111110", "0111110110", "1111011010", "0110101111",
+    "0001111111", "0011111011", "0011111110", "0101110111", "0111011101",
+)
 SPAN = 10
 LEAST_WORDS = 13
 MISMATCH_COST = 4
@@ -53,20 +59,17 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({
                 "item_id": pa.array([item] * size, pa.int64()), "hash": pa.array(hashes.ravel().view(np.int64)),
                 "at": pa.array(np.tile(np.arange(hashes.shape[1], dtype=np.int32), len(MASKS))),
-                "item_words": pa.array([own.view(np.int64)] * size, pa.list_(pa.int64()))})
+                "item_words": pa.array(([own.view(np.int64)] + [None] * size)[:size], pa.list_(pa.int64()))})
 
 
 def _agreement(rows: pd.DataFrame) -> pd.DataFrame:
-    """The best overlap of each candidate: first word in the document, words and equal words."""
+    """The longest overlap of each candidate: first word in the document, words and equal words."""
     found = []
     for words, begin, item, shift in zip(rows["words"], rows["begin"], rows["item_words"], rows["shift"]):
         low, high = max(0, begin - shift), min(len(item), begin - shift + len(words))
         own = words[low + shift - begin:high + shift - begin]
         equal = np.asarray(own) == np.asarray(item[low:high])
-        total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))])
-        lowest = np.minimum.accumulate(total)
-        end = int(np.argmax(total - lowest))
-        start = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
+        start, end = longest_agreement(equal, MISMATCH_COST, min(LEAST_WORDS, len(item)))
         found.append((low + shift + start, end - start, int(equal[start:end].sum()), len(item)))
     return pd.DataFrame(found, columns=["first_word", "n_words", "n_equal", "item_length"])
 
@@ -115,7 +118,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "begin", F.col("hit.hashes").alias("hash"), F.col("hit.places").alias("place"))
     candidates = single.join(windows.select("hash", "item_id", "at"), "hash").select(
         "doc_id", "begin", "item_id", (F.col("place") - F.col("at")).alias("shift")).distinct()
-    items = windows.select("item_id", "item_words").dropDuplicates(["item_id"])
+    items = windows.where("item_words IS NOT NULL").select("item_id", "item_words").dropDuplicates(["item_id"])
     compared = candidates.join(stretches.select("doc_id", "begin", "words"), ["doc_id", "begin"]).join(items, "item_id")
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -39,6 +39,21 @@ def test_leaks_with_replaced_words_are_found(spark, docs):
     assert drop_contaminated(frame, benchmark).count() == frame.count() - 2
 
 
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark):
+    draw = random.Random(3)
+    items, leaks = [], []
+    for size, count in ((10, 2), (15, 2), (15, 3), (20, 4)):
+        for _ in range(60):
+            words = sentence(draw, size).split(" ")
+            items.append((len(items), " ".join(words)))
+            for place in draw.sample(range(size), count):
+                words[place] = "other"
+            leaks.append((len(leaks), f"{sentence(draw, 12)} {' '.join(words)} {sentence(draw, 12)}"))
+    found = find_overlaps(spark.createDataFrame(leaks, "doc_id long, text string"),
+                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(number, number) for number in range(len(items))}
+
+
 def labelled(spark, mark):
     """Made-up texts of which every third one holds the marked word or style."""
     draw = random.Random(2)
