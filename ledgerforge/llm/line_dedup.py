@@ -1,7 +1,8 @@
 """Removal of repeated lines across a corpus, tolerating one edited character.
 
-A line goes if an earlier line, by ``doc_id`` and then place, equals it up to one inserted, deleted or
-replaced character. Lines under ``LEAST_CHARS`` characters always stay.
+A line goes if an earlier line, by ``doc_id`` and then place, equals it. Lines of ``LEAST_CHARS`` characters
+or more also go if one inserted, deleted or replaced character separates them; in shorter ones it often
+makes another word. Empty lines always stay.
 
 Equal lines meet by their hash. For near copies each line would emit the hash of every variant with one
 character deleted; lines within one edit share such a variant. That is one key a character, so first a
@@ -51,7 +52,7 @@ def _sized(hashes: np.ndarray, size: np.ndarray | int) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and half-line keys of every long enough line."""
+    """Hash of every line that isn't empty, and half-line keys (else null) of those that near copies are sought for."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             texts = [text or "" for text in part.column("text").to_pylist()]
@@ -60,9 +61,9 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, end = np.append(0, breaks + 1), np.append(breaks, len(runs.codes))
             counts = np.array([text.count("\n") + 1 for text in texts])
             line = np.arange(len(begin)) - np.repeat(np.cumsum(counts) - counts, counts)
-            long = end - begin >= LEAST_CHARS
-            owner = np.repeat(np.arange(len(texts)), counts)[long]
-            begin, end, line = begin[long], end[long], line[long]
+            filled = end > begin
+            owner = np.repeat(np.arange(len(texts)), counts)[filled]
+            begin, end, line = begin[filled], end[filled], line[filled]
             size, keys = end - begin, []
             for partner in (size, size - 1):
                 half = partner // 2
@@ -71,7 +72,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(owner)), "line": pa.array(line.astype(np.int32)),
                 "hash": pa.array(_sized(runs.run(begin, end), size)),
-                **{f"key{number}": pa.array(key) for number, key in enumerate(keys)}})
+                **{f"key{number}": pa.array(key, mask=size < LEAST_CHARS) for number, key in enumerate(keys)}})
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     test = may_contain(docs.sparkSession, seen_bits(several.select("hash"), filter_bits(several.count())))
     copies = lines.where(test(F.col("hash"))).select("hash", "doc_id", "line").join(several, "hash").where(
         F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
-    return copies.unionByName(_near_copies(docs, distinct)).distinct()
+    return copies.unionByName(_near_copies(docs, distinct.where("key0 IS NOT NULL"))).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -54,10 +54,10 @@ def test_similarity_classes_match_all_pairs(docs, texts, monkeypatch):
 def test_repeated_lines_match_a_sequential_model(spark):
     base = ["a line that is long enough to count", "another line that many documents share"]
     rows = [(1, base[0]), (2, base[0][:-1] + "\nshort\n" + base[1]), (3, base[1] + "\n" + base[0]), (4, None),
-            (5, base[1].replace("many", "mony") + "\nshort"), (6, "an entirely different line of text"), (7, "")]
+            (5, base[1].replace("many", "mony") + "\nshort\n\nshirt\n"), (6, "an entirely different line of text"), (7, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed_lines", F.lit("taken"))
     found = {row.doc_id: (row.text, row[3]) for row in drop_repeated_lines(frame).collect()}
-    assert found == {1: (base[0], 0), 2: ("short\n" + base[1], 1), 3: ("", 2), 4: (None, 0), 5: ("short", 1),
+    assert found == {1: (base[0], 0), 2: ("short\n" + base[1], 1), 3: ("", 2), 4: (None, 0), 5: ("\nshirt\n", 2),
                      6: ("an entirely different line of text", 0), 7: ("", 0)}
 
 
