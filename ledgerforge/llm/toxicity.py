@@ -12,18 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.labelled_texts import AdaGrad, held_out, sigmoid, training_sample
-from ledgerforge.llm.storage import read_table, text_slices
+from ledgerforge.llm.storage import read_table, stored, text_slices
 from ledgerforge.llm.word_hashes import split_words
 
 BUCKETS, LEAST_TEXTS, DIMENSIONS, FILTERS, WIDTHS = 1 << 20, 4, 12, 8, (1, 2, 3)
 TRAINING_ROWS, STEPS, BATCH, RATE = 8000, 1500, 32, 0.1
 HIDDEN_SHARE = 0.4
 TEXTS_AT_ONCE = 200
+#: A power of two, so that scores and thresholds compare as their bins do.
+SCORE_BINS = 1024
 
 
 def embedding_numbers(texts: pa.Array) -> np.ndarray:
@@ -120,23 +123,38 @@ class Scorer:
         return sigmoid(np.maximum(np.hstack(pooled), 0) @ self.net["output"] + self.net["bias"])
 
 
-def language_thresholds(scores: np.ndarray, wanted: np.ndarray, languages: list[str | None],
-                        least_rows: int = 50) -> dict[str, float]:
-    """For each language the score that separates its rows with the best F1 measure.
+def label_counts(scores: DataFrame, labels: DataFrame, trained: list[int]) -> pd.DataFrame:
+    """Labelled rows outside the test fold by ``lang``, score ``bin`` and whether the net was ``trained`` on them.
 
-    Languages with fewer than ``least_rows`` rows, or one label only, use 0.5.
+    ``n_rows`` counts them and ``n_toxic`` those labelled toxic.
     """
-    found, names = {}, np.array([name or "" for name in languages], object)
-    for name in sorted(set(names)):
-        own, labels = scores[names == name], wanted[names == name]
-        if len(own) < least_rows or len(set(labels)) < 2:
-            continue
-        order = np.argsort(-own)
-        hits = np.cumsum(labels[order])
-        measure = 2 * hits / (np.arange(1, len(own) + 1) + labels.sum())
-        best = np.flatnonzero(measure == measure.max())[-1]
-        below = own[order[best + 1]] if best + 1 < len(own) else 0.0
-        found[str(name)] = float((own[order[best]] + below) / 2)
+    ids = scores.sparkSession.createDataFrame([(number,) for number in trained], "trained_id long")
+    known = labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("wanted"))
+    return known.join(scores, "doc_id").join(F.broadcast(ids), F.col("doc_id") == F.col("trained_id"), "left").groupBy(
+        F.coalesce("lang", F.lit("")).alias("lang"), F.floor(F.col("score") * SCORE_BINS).cast("int").alias("bin"),
+        F.col("trained_id").isNotNull().alias("trained")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("wanted").alias("n_toxic")).toPandas()
+
+
+def language_thresholds(counts: pd.DataFrame, least_rows: int = 50) -> dict[str, float]:
+    """For each language the score that separates its labelled rows with the best F1 measure.
+
+    ``counts`` are those of ``label_counts``. Rows the net was trained on count only where the others are
+    fewer than ``least_rows`` or have one label only; languages where all rows are use 0.5.
+    """
+    found = {}
+    for name, own in counts.groupby("lang"):
+        for rows in (own[~own["trained"]], own):
+            bins = rows.groupby("bin")[["n_rows", "n_toxic"]].sum().sort_index(ascending=False)
+            total, toxic = bins["n_rows"].sum(), bins["n_toxic"].sum()
+            if total < least_rows or not 0 < toxic < total:
+                continue
+            measure = (2 * bins["n_toxic"].cumsum() / (bins["n_rows"].cumsum() + toxic)).to_numpy()
+            best = np.flatnonzero(measure == measure.max())[-1]
+            below = bins.index[best + 1] + 1 if best + 1 < len(bins) else 0
+            found[str(name)] = float(bins.index[best] + below) / (2 * SCORE_BINS)
+            break
     return found
 
 
@@ -144,15 +162,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """``doc_id``, ``held_out``, ``score``, ``predicted``, ``threshold`` and ``toxic`` for every document.
 
     ``predicted`` compares the score with 0.5; ``toxic`` with the threshold calibrated for the
-    document's language. The score itself depends on nothing but the text; null and wordless
+    document's language on all labelled rows outside the test fold. The score itself depends on nothing but the text; null and wordless
     texts all get the score of an empty text.
     """
     sample = training_sample(docs, labels, "toxic", rows)
     wanted = sample["wanted"].to_numpy()
-    texts = sample["text"].combine_chunks()
-    net = train(texts, wanted)
-    parts = [Scorer(net).scores(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(texts), TEXTS_AT_ONCE)]
-    thresholds = language_thresholds(np.concatenate([np.zeros(0), *parts]), wanted, sample["lang"].to_pylist())
+    net = train(sample["text"].combine_chunks(), wanted)
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +178,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                     "doc_id": part.column("doc_id"), "lang": part.column("lang"),
                     "score": pa.array(scorer.scores(part.column("text")), pa.float64())})
 
+    scores = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(
+        score, "doc_id long, lang string, score double"), "toxicity-scores")
+    thresholds = language_thresholds(label_counts(scores, labels, sample["doc_id"].unique().to_pylist()))
     known = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair]) if thresholds else None
     threshold = F.lit(0.5) if known is None else F.coalesce(F.try_element_at(known, F.coalesce("lang", F.lit(""))), F.lit(0.5))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").mapInArrow(
-        score, "doc_id long, lang string, score double").select(
+    return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         threshold.alias("threshold"), (F.col("score") >= threshold).alias("toxic"))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
 from ledgerforge.llm.decontamination import drop_contaminated, find_overlaps
 from ledgerforge.llm.quality import with_quality
-from ledgerforge.llm.toxicity import score_toxicity
+from ledgerforge.llm.toxicity import language_thresholds, score_toxicity
 from ledgerforge.llm.url_filter import judge_urls
 from tests.llm.conftest import sentence
 
@@ -71,6 +73,19 @@ def test_toxicity_is_learnt_from_words(spark):
     assert sum(row.predicted == (row.doc_id % 3 == 0) for row in tested) / len(tested) > 0.95
 
 
+def test_thresholds_count_labelled_rows_beyond_the_training_sample(spark):
+    docs, labels = labelled(spark, lambda text, bad: text + " stupidword " + text[:20] if bad else text)
+    rows = score_toxicity(docs, labels.withColumnRenamed("label", "toxic"), rows=40).collect()
+    assert {row.threshold for row in rows if row.doc_id < 600} != {0.5}
+
+
+def test_thresholds_leave_out_trained_rows_where_others_suffice():
+    columns = ["lang", "bin", "trained", "n_rows", "n_toxic"]
+    rows = [("en", 900, True, 500, 500.0), ("en", 100, True, 500, 0.0), ("en", 300, False, 30, 30.0),
+            ("en", 99, False, 30, 0.0), ("de", 900, True, 60, 60.0), ("de", 99, False, 20, 0.0), ("fr", 5, True, 9, 4.0)]
+    assert language_thresholds(pd.DataFrame(rows, columns=columns)) == {"en": 400 / 2048, "de": 1000 / 2048}
+
+
 def test_quality_is_learnt_from_bytes(spark):
     docs, labels = labelled(spark, lambda text, good: text if good else text.replace(" ", "$$ "))
     rows = with_quality(docs, labels.withColumnRenamed("label", "quality"), "score").collect()
