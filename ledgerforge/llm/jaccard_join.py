@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm.bit_filter import rows_with_ids, rows_without_ids
+from ledgerforge.llm.blocks import links_inside, outsiders_against_all
 from ledgerforge.llm.components import connected_components
 from ledgerforge.llm.signature_tree import block_links
 from ledgerforge.llm.storage import read_table, stored, text_slices
-from ledgerforge.llm.word_hashes import mix, shingle_hashes, split_words
+from ledgerforge.llm.word_hashes import mix, set_digests, shingle_hashes, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -37,9 +38,9 @@ TOKEN_BITS = 52
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingles (52-bit hashes) of each text, joined, and the offsets per text."""
-    tokens, first = shingle_hashes(split_words(texts), SHINGLE_WORDS)
+def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingles of ``width`` words (52-bit hashes) of each text, joined, and the offsets per text."""
+    tokens, first = shingle_hashes(split_words(texts), width)
     bits = np.uint64(TOKEN_BITS)
     parts, counts = [], []
     for begin in range(0, len(texts), 1 << 12):
@@ -60,15 +61,12 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens, first = shingle_sets(part.column("text"))
             sizes = np.diff(first)
             some = np.flatnonzero(sizes)
-            begins = first[some]
-            total, parity = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
+            total, parity = set_digests(tokens, first)
             keys = np.zeros((len(some), BANDS), np.uint64)
             if len(some):
                 mixed = mix(tokens + np.uint64(1))
-                total[some] = np.add.reduceat(mixed, begins)
-                parity[some] = np.bitwise_xor.reduceat(mix(mixed + np.uint64(1)), begins)
                 for number, factor in enumerate(_FACTORS):
-                    least = np.minimum.reduceat(mixed * factor, begins)
+                    least = np.minimum.reduceat(mixed * factor, first[some])
                     band = number // BAND_HASHES
                     keys[:, band] = mix(keys[:, band] + least + np.uint64(band + 1))
             ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
@@ -78,31 +76,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "keys": pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))})
 
 
-def _stars(ids: np.ndarray, links: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Each linked member of a block with the smallest id that links lead to."""
-    labels = ids.copy()
-    for a, b in links:
-        low, high = sorted((labels[a], labels[b]))
-        labels[labels == high] = low
-    return [(int(own), int(label)) for own, label in zip(ids, labels) if own != label]
-
-
-def _joined(groups: pd.DataFrame) -> pd.DataFrame:
-    """Links inside each block of a group of rows ``block, doc_id, label, open, text``."""
-    found = []
-    for _, block in groups.groupby("block", sort=False):
-        if len(block) < 2:
-            continue
-        tokens, first = shingle_sets(pa.array(block["text"], pa.large_string()))
-        ids = block["doc_id"].to_numpy()
-        links = block_links(np.split(tokens, first[1:-1]), block["label"].to_numpy(),
-                            block["open"].to_numpy(bool), PERCENT)
-        found += _stars(ids, links)
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-
-def _links(members: DataFrame, group: str) -> DataFrame:
-    return members.groupBy(group).applyInPandas(lambda rows: _joined(rows), "a long, b long")
+def _block_links(block: pd.DataFrame) -> list[tuple[int, int]]:
+    tokens, first = shingle_sets(pa.array(block["text"], pa.large_string()))
+    return block_links(np.split(tokens, first[1:-1]), block["label"].to_numpy(), block["open"].to_numpy(bool), PERCENT)
 
 
 def _large_block_links(members: DataFrame) -> DataFrame:
@@ -110,23 +86,11 @@ def _large_block_links(members: DataFrame) -> DataFrame:
     dealt = members.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("draw")).select(
         F.xxhash64("block", "draw", F.pmod(F.xxhash64("doc_id", "draw"), "parts")).alias("block"),
         "doc_id", "label", F.lit(True).alias("open"), "text")
-    links = stored(_links(dealt, "block"), "part-links")
+    links = stored(links_inside(dealt, "block", _block_links), "part-links")
     components = connected_components(links)
     members = stored(members.drop("label").join(components, F.col("doc_id") == F.col("node"), "left").select(
         "block", "parts", "doc_id", F.coalesce("component", "doc_id").alias("label"), "text"), "labelled-members")
-    sizes = members.groupBy("block", "label").count()
-    main = sizes.groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    outside = members.join(main, "block").withColumn("outside", F.col("label") != F.col("main"))
-    counts = outside.groupBy("block").agg(F.sum(F.col("outside").cast("int")).alias("n"), F.count("*").alias("all"))
-    dealt = outside.join(counts.where("n > 0"), "block").withColumn(
-        "rest", F.ceil(F.col("n") * F.col("parts") / F.col("all")).cast("int"))
-    everyone = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("rest") - 1)).alias("row"), F.pmod(
-        F.xxhash64("doc_id", F.lit(3)), "parts").alias("column"), F.lit(False).alias("open"))
-    others = dealt.where("outside").select("*", F.pmod(F.xxhash64("doc_id", F.lit(4)), "rest").alias("row"), F.explode(
-        F.sequence(F.lit(0), F.col("parts") - 1)).alias("column"), F.lit(True).alias("open"))
-    crossed = everyone.unionByName(others).select(
-        F.xxhash64("block", "row", "column").alias("block"), "doc_id", "label", "open", "text")
-    return links.unionByName(_links(crossed, "block"))
+    return links.unionByName(links_inside(outsiders_against_all(members), "block", _block_links))
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -155,8 +119,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         "block", "parts", "doc_id", F.col("doc_id").alias("label"), "text"), "block-texts")
     weight = parts.where("parts = 1").agg(F.sum("shingles")).first()[0] or 0
     groups = max(1, 4 * weight // BLOCK_SHINGLES)
-    links = _links(texts.where("parts = 1").withColumn("open", F.lit(True)).withColumn(
-        "task", F.pmod(F.xxhash64("block"), F.lit(groups))), "task")
+    links = links_inside(texts.where("parts = 1").withColumn("open", F.lit(True)).withColumn(
+        "task", F.pmod(F.xxhash64("block"), F.lit(groups))), "task", _block_links)
     if parts.where("parts > 1").head(1):
         links = links.unionByName(_large_block_links(texts.where("parts > 1")))
     components = stored(connected_components(links), "similarity-components")

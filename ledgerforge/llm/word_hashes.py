@@ -106,3 +106,14 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     for step, scale in enumerate(powers(_STEP, width + 1)[1:]):
         total += np.where(step < size, padded[at + step] * scale, np.uint64(0))
     return mix(total + size.astype(np.uint64)), first
+
+
+def set_digests(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each set ``tokens[first[i]:first[i + 1]]``, whatever its order; zeros for empty ones."""
+    some = np.flatnonzero(np.diff(first))
+    total, parity = np.zeros(len(first) - 1, np.uint64), np.zeros(len(first) - 1, np.uint64)
+    if len(some):
+        mixed = mix(tokens + np.uint64(1))
+        total[some] = np.add.reduceat(mixed, first[some])
+        parity[some] = np.bitwise_xor.reduceat(mix(mixed + np.uint64(1)), first[some])
+    return total, parity
