@@ -6,8 +6,9 @@ Bloom filter of all benchmark windows; those that pass are joined on their hash.
 words are compared one by one: an overlap is a stretch where at least four of five words agree, and
 it counts if it holds ``LEAST_WORDS`` words, or the whole item if that is shorter.
 
-Words are runs of letters and digits whose case doesn't matter. Items under ``SPAN`` words have no window
-and can't be found. Null and empty texts have no overlaps.
+Words are runs of letters and digits whose case doesn't matter. Items of ``LEAST_ITEM_WORDS`` to
+``SPAN`` - 1 words are hashed whole and found where a document repeats all their words; still shorter
+ones say too little and are left out. Null and empty texts have no overlaps.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerforge.llm.agreement import longest_agreement
 from ledgerforge.llm.bit_filter import contained, filter_bits, rows_without_ids, seen_bits
 from ledgerforge.llm.storage import read_table, stored, text_slices
-from ledgerforge.llm.word_hashes import mix, powers, split_words
+from ledgerforge.llm.word_hashes import Words, mix, powers, split_words
 
 #: Every choice of replaced words that leaves four of five leaves some window whole under one of these.
 MASKS = (
@@ -34,19 +35,19 @@ MASKS = (
 SPAN = 10
 LEAST_WORDS = 13
 MISMATCH_COST = 4
+LEAST_ITEM_WORDS = 5
+#: Whole items that are too short for the masks.
+SHORT_MASKS = tuple("1" * size for size in range(LEAST_ITEM_WORDS, SPAN))
 _KEYS = powers(np.uint64(0xD6E8FEB86659FD93), SPAN + 1)[1:]
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """One hash a mask (rows) for each window of ``SPAN`` words that begins at a word (columns)."""
-    count = max(0, len(words) - SPAN + 1)
-    found = np.zeros((len(MASKS), count), np.uint64)
-    for place in range(SPAN):
-        part = words[place:place + count] * _KEYS[place]
-        for number, mask in enumerate(MASKS):
-            if mask[place] == "1":
-                found[number] += part
-    return mix(found + np.arange(1, len(MASKS) + 1, dtype=np.uint64)[:, None])
+def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
+    """The hash under a mask of each window that begins at a word."""
+    found = np.full(max(0, len(words) - len(mask) + 1), int(mask, 2), np.uint64)
+    for place, kept in enumerate(mask):
+        if kept == "1":
+            found += words[place:place + len(found)] * _KEYS[place]
+    return mix(found)
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,14 +55,30 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = split_words(batch.column("text"), loose=True)
         for row, item in enumerate(batch.column("item_id").to_pylist()):
             own = words.hashes[words.first[row]:words.first[row + 1]]
-            hashes = seed_hashes(own)
-            size = hashes.size
+            masks = MASKS if len(own) >= SPAN else [mask for mask in SHORT_MASKS if len(mask) == len(own)]
+            hashes = [seed_hashes(own, mask) for mask in masks]
+            size = sum(map(len, hashes))
             yield pa.RecordBatch.from_pydict({
-                "item_id": pa.array([item] * size, pa.int64()), "hash": pa.array(hashes.ravel().view(np.int64)),
-                "at": pa.array(np.tile(np.arange(hashes.shape[1], dtype=np.int32), len(MASKS))),
+                "item_id": pa.array([item] * size, pa.int64()),
+                "hash": pa.array(np.concatenate([np.zeros(0, np.uint64), *hashes]).view(np.int64)),
+                "at": pa.array(np.concatenate([np.zeros(0, np.int32), *[np.arange(len(part), dtype=np.int32) for part in hashes]])),
                 "item_words": pa.array(([own.view(np.int64)] + [None] * size)[:size], pa.list_(pa.int64()))})
 
 
+def _document_hits(words: Words, masks: list[str], packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that may be in the filter, by their first word: that word, its text and the hash."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for mask in masks:
+        hashes = seed_hashes(words.hashes, mask)
+        at = np.flatnonzero(contained(packed, hashes.view(np.int64)))
+        owner = np.searchsorted(words.first, at, side="right") - 1
+        inside = at + len(mask) <= words.first[owner + 1]
+        found.append((at[inside], owner[inside], hashes[at[inside]]))
+    at, owner, hashes = (np.concatenate(parts) for parts in zip(*found))
+    order = np.argsort(at, kind="stable")
+    return at[order], owner[order], hashes[order]
+
+
 def _agreement(rows: pd.DataFrame) -> pd.DataFrame:
     """The longest overlap of each candidate: first word in the document, words and equal words."""
     found = []
@@ -84,18 +101,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _item_windows, "item_id long, hash long, at int, item_words array<long>"), "benchmark-windows")
     packed = seen_bits(windows.select("hash"), filter_bits(16 * windows.count()))
     shared = docs.sparkSession.sparkContext.broadcast(packed)
+    short = windows.where(F.size("item_words") < SPAN).select(F.size("item_words").alias("size")).distinct().collect()
+    masks = [*MASKS, *["1" * row["size"] for row in short]]
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = split_words(part.column("text"), loose=True)
-                hashes = seed_hashes(words.hashes)
-                mask, at = np.nonzero(contained(shared.value, hashes.ravel().view(np.int64)).reshape(hashes.shape))
-                owner = np.searchsorted(words.first, at, side="right") - 1
-                inside = at + SPAN <= words.first[owner + 1]
-                mask, at, owner = mask[inside], at[inside], owner[inside]
-                order = np.argsort(at, kind="stable")
-                mask, at, owner = mask[order], at[order], owner[order]
+                at, owner, hashes = _document_hits(words, masks, shared.value)
                 new = np.append(True, (owner[1:] != owner[:-1]) | (np.diff(at) > 2 * SPAN))[:len(at)]
                 begins = np.flatnonzero(new)
                 low = np.maximum(at[begins] - SPAN, words.first[owner[begins]])
@@ -107,8 +120,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "doc_id": pa.array(doc_ids[owner[begins]], pa.int64(), from_pandas=True),
                     "begin": pa.array((low - base).astype(np.int32)),
                     "words": pa.array([words.hashes[a:b].view(np.int64) for a, b in zip(low, high)], pa.list_(pa.int64())),
-                    "hashes": pa.array([hashes[mask[a:b + 1], at[a:b + 1]].view(np.int64)
-                                        for a, b in zip(begins, last)], pa.list_(pa.int64())),
+                    "hashes": pa.array([hashes[a:b + 1].view(np.int64) for a, b in zip(begins, last)], pa.list_(pa.int64())),
                     "places": pa.array([(at[a:b + 1] - c).astype(np.int32) for a, b, c in zip(begins, last, base)],
                                        pa.list_(pa.int32()))})
 

@@ -56,6 +56,19 @@ def test_short_items_are_found_with_any_fifth_of_their_words_replaced(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(number, number) for number in range(len(items))}
 
 
+def test_whole_short_items_are_found_like_by_a_plain_search(spark, docs):
+    draw = random.Random(12)
+    items = [(size, sentence(draw, size)) for size in range(1, 10)]
+    leaks = [(300 + size, f"{sentence(draw, 3)} {text.title()}, {sentence(draw, 4)}") for size, text in items]
+    leaks += [(400, " ".join(items[5][1].split(" ")[:-1])), (401, items[6][1]), (402, items[6][1] + "x")]
+    frame = docs.select("doc_id", "text").unionByName(spark.createDataFrame(leaks, "doc_id long, text string"))
+    texts = {row.doc_id: f" {row.text or ''} ".lower().replace(",", "") for row in frame.collect()}
+    wanted = {(doc_id, size) for doc_id, text in texts.items() for size, item in items if size >= 5 and f" {item} " in text}
+    found = find_overlaps(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == wanted and len(wanted) == 6
+    assert all(row.n_words == row.n_equal == row.item_length for row in found)
+
+
 def labelled(spark, mark):
     """Made-up texts of which every third one holds the marked word or style."""
     draw = random.Random(2)
