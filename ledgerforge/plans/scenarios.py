@@ -24,6 +24,7 @@ from ledgerforge.operators.transforms import Lookup, apply_batches, lookup, temp
 from ledgerforge.plans import specs
 from ledgerforge.session import checkpoint_root
 from ledgerforge.sources import catalog
+from ledgerforge.sources.file_folders import append_files, read_files
 from ledgerforge.sources.schemas import LEDGER_FIELDS
 
 # Dictionaries up to this many rows are broadcast to the picking side.
@@ -45,11 +46,11 @@ def generate_table(spark: SparkSession, spec: TableSpec, rows: int, seed: int =
     if truncate_first:
         catalog.truncate_path(spark, target, df.schema)
     if catalog.path_exists(spark, target):
-        df = continued(spark, spec, spark.read.schema(df.schema).parquet(target), rows, seed)
-    df.write.mode("append").parquet(target)
+        df = continued(spark, spec, read_files(spark, target, df.schema), rows, seed)
+    append_files(df, target)
     if optimize:
         catalog.compact(spark, target)
-    return spark.read.schema(df.schema).parquet(target)
+    return read_files(spark, target, df.schema)
 
 
 def batch_bounds(rows: int, batch_size: int) -> list[tuple[int, int, int]]:
@@ -435,7 +436,7 @@ def run_scenario(spark: SparkSession, steps: list, seed: int, target_dir: str,
 
     def table(name: str) -> DataFrame:
         if name not in tables:
-            tables[name] = spark.read.parquet(f"{target_dir}/{name}")
+            tables[name] = read_files(spark, f"{target_dir}/{name}")
         return tables[name]
 
     def exists(name: str) -> bool:
@@ -469,7 +470,7 @@ def run_scenario(spark: SparkSession, steps: list, seed: int, target_dir: str,
         rows.write.mode("overwrite").parquet(f"{target_dir}/{name}")
     for name in grown.keys() - replaced:
         for rows in grown[name]:
-            rows.write.mode("append").parquet(f"{target_dir}/{name}")
+            append_files(rows, f"{target_dir}/{name}")
     for name in grown.keys() | replaced:
         catalog.compact(spark, f"{target_dir}/{name}")
     counts = {name: rows.count() for name, rows in staged.items()}

@@ -18,6 +18,7 @@ from ledgerforge.operators import sampling
 from ledgerforge.operators import parameters as params
 from ledgerforge.session import work_dir
 from ledgerforge.sources import catalog
+from ledgerforge.sources.file_folders import append_files
 from ledgerforge.sources.schemas import LEDGER_FIELDS, ledger_schema
 from ledgerforge.sources.tables import read_ledger, read_table, table_path
 
@@ -100,11 +101,12 @@ def ledger_relayout_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ledger as many small files per month, compact it, and return its rows."""
+    """Load the ledger into a monthly table in several small appends, merge its small files and return its rows."""
     target = work_dir(spark, "compact_table") + "/bonus_registry"
     ledger = L.with_layout_columns(read_ledger(spark, folder), "month")
-    ledger.repartition(8).write.partitionBy("month").parquet(target)
-    catalog.compact(spark, target, partition_columns=["month"])
+    for part in range(4):
+        append_files(ledger.where(F.pmod(F.xxhash64("id"), F.lit(4)) == part), target, ["month"])
+    catalog.compact(spark, target)
     return L.read_layout(spark, target, "month").select(*LEDGER_FIELDS)
 
 

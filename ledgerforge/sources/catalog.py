@@ -8,38 +8,20 @@ that the same plan reads; Spark's own overwrite commit then swaps the files.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerforge.session import work_dir
+from ledgerforge.sources.file_folders import (
+    FILE_COLUMN, data_files, folder_of, merge_small_files, partition_names, path_exists, read_as_stored,
+)
 from ledgerforge.sources.schemas import INGEST_TABLES, LEDGER_COLUMNS, ledger_schema
 
 # Files below this size are merged by ``compact``.
 SMALL_FILE_BYTES = 10 * 1024 * 1024
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; resolving the file source lists it without running a job."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per Parquet data file below ``path``: path and length (contents are not read)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(F.col("path"), F.col("length"))
-    )
-
-
 def table_size(spark: SparkSession, path: str) -> DataFrame:
     """Bytes a table's data files occupy, and how many files there are."""
     return data_files(spark, path).agg(
@@ -124,63 +106,37 @@ def truncate_path(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def _folder_of(path_col) -> "F.Column":
-    """The folder of a file path."""
-    return F.regexp_extract(path_col, r"^(.*)/[^/]+$", 1)
-
-
-def partition_names(table_path: str, folder: str) -> list[str]:
-    """Partition column names read from a data folder below the table path (``k=v`` segments)."""
-    root = table_path.split(":", 1)[-1].strip("/")
-    rel = folder.split(":", 1)[-1].strip("/")
-    rel = rel[len(root):] if rel.startswith(root) else rel
-    return [seg.split("=", 1)[0] for seg in rel.split("/") if "=" in seg]
-
-
 def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
             partition_columns: list | None = None) -> DataFrame:
     """Merge small files per partition; rows and partition values are unchanged.
 
-    Only partition folders holding at least two files under ``threshold`` are
-    rewritten, by a dynamic partition overwrite from a staged copy of their
-    rows; other partitions are neither read nor written, so a second run finds
-    nothing to do. Spark's overwrite replaces a folder as a whole, so its large
-    files are rewritten along with the small ones. Partition values are read as
-    text and written back as they stand. A rebalance before the write lets adaptive execution cut a large
-    partition into several right-sized files instead of one task. Returns one
-    row per rewritten folder with its file counts before and after.
+    In tables written by ``file_folders.append_files`` exactly the files under ``threshold`` are merged.
+    Of other tables Spark can only replace whole folders, so those are rewritten where all files are
+    small: by a dynamic partition overwrite from a staged copy. Large files are never touched, and a
+    second run finds nothing to do. Returns one row per rewritten partition with its file counts before
+    and after.
     """
     empty = spark.createDataFrame([], "partition string, files_before bigint, files_after bigint")
     if not path_exists(spark, path):
         return empty
-    files = data_files(spark, path).withColumn("partition", _folder_of(F.col("path")))
-    small = files.where(F.col("length") < threshold)
-    todo = small.groupBy("partition").agg(F.count(F.lit(1)).alias("files_before")) \
-        .where(F.col("files_before") >= 2).collect()
+    files = data_files(spark, path)
+    if files.where(F.col("path").contains(f"/{FILE_COLUMN}=")).head(1):
+        return merge_small_files(spark, path, threshold)
+    folders = files.groupBy(folder_of("path").alias("partition")).agg(
+        F.count("*").alias("files_before"), F.max("length").alias("largest"))
+    todo = folders.where((F.col("files_before") > 1) & (F.col("largest") < threshold)).drop("largest").collect()
     if not todo:
         return empty
-    folders = [r["partition"] for r in todo]
-    table = spark.read.parquet(path)
-    parts = list(partition_columns) if partition_columns is not None else partition_names(path, folders[0])
+    parts = list(partition_columns) if partition_columns is not None else partition_names(path, todo[0]["partition"])
+    affected = read_as_stored(spark, path, [row["partition"] for row in todo], parts) if parts else spark.read.parquet(path)
+    staged = stage(spark, affected, "compact")
     if parts:
-        schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in parts else f.dataType)
-                               for f in table.schema.fields])
-        affected = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-        staged = stage(spark, affected, "compact")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        staged.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *parts).parquet(path)
     else:
-        staged = stage(spark, table, "compact")
         staged.hint("rebalance").write.mode("overwrite").parquet(path)
-    after = data_files(spark, path).withColumn("partition", _folder_of(F.col("path"))) \
-        .groupBy("partition").agg(F.count(F.lit(1)).alias("files_after"))
-    report = spark.createDataFrame([(r["partition"], r["files_before"]) for r in todo],
-                                   "partition string, files_before bigint")
-    return report.join(after, "partition", "left")
+    after = data_files(spark, path).groupBy(folder_of("path").alias("partition")).agg(F.count("*").alias("files_after"))
+    return spark.createDataFrame(todo, "partition string, files_before bigint").join(after, "partition", "left")
 
 
 def column_statistics(df: DataFrame, relative_error: float = 0.01) -> DataFrame:

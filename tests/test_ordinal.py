@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.ordinal import with_row_number
 from ledgerforge.operators.layouts import pruned_lookup, read_layout, write_layout
-from ledgerforge.operators.sampling import sample_exact
+from ledgerforge.operators.sampling import sample_exact, smallest_draws
 from ledgerforge.operators.transforms import Lookup, apply_batches
 from ledgerforge.plans.storage_jobs import relayout
 from ledgerforge.sources.tables import read_ledger
@@ -61,3 +61,16 @@ def test_a_copy_stopped_before_its_progress_was_recorded_repeats_nothing(spark,
     relayout(spark, ledger, f"{scratch}/copy", "month", f"{scratch}/lost-progress", max_chunks=1)
     copied = relayout(spark, ledger, f"{scratch}/copy", "month", f"{scratch}/progress")
     assert copied.count() == ledger.count()
+
+
+def test_a_row_with_a_billion_copies_costs_as_many_draws_as_are_asked_for(spark):
+    copies = spark.createDataFrame([(1, 10**9), (2, 10**9), (3, 1)], "_h long, _copies long")
+    draws = smallest_draws(copies, 5, seed=1).collect()
+    assert len(draws) == 11 and all(0 <= row._u < 1e-7 for row in draws if row._h < 3)
+
+
+def test_smallest_draws_are_distributed_like_those_of_single_rows(spark):
+    copies = spark.range(4000).selectExpr("id AS _h", "10L AS _copies")
+    means = smallest_draws(copies, 3, seed=5).groupBy("_copy").avg("_u").orderBy("_copy").collect()
+    # The j-th smallest of n uniform draws is j / (n + 1) on average.
+    assert all(abs(row[1] - row._copy / 11) < 0.006 for row in means) and len(means) == 3

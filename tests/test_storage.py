@@ -9,7 +9,7 @@ from ledgerforge.operators import layouts as L
 from ledgerforge.operators import sampling
 from ledgerforge.operators import transforms as X
 from ledgerforge.plans import storage_jobs as J
-from ledgerforge.sources import catalog
+from ledgerforge.sources import catalog, file_folders
 from ledgerforge.sources.schemas import LEDGER_FIELDS
 
 
@@ -213,3 +213,55 @@ def test_compact_keeps_partition_values_as_text(spark, scratch):
     assert catalog.compact(spark, f"{scratch}/codes").count() == 2
     back = spark.read.schema(rows.schema).parquet(f"{scratch}/codes")
     assert same_multiset(back.select("id", "code"), rows)
+
+
+def modified_files(spark, path: str) -> dict:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+    return {row.path: (row.modificationTime, row.length) for row in files.drop("content").collect()}
+
+
+def test_merging_small_files_leaves_large_ones_alone(spark, scratch):
+    path, schema = f"{scratch}/files", "id long, text string, code string"
+    large = spark.range(60000).selectExpr("id", "sha2(string(id), 256) AS text", "'007' AS code")
+    file_folders.append_files(large.coalesce(1), path, ["code"])
+    kept = modified_files(spark, path)
+    for start in range(3):
+        rows = spark.range(start, 300, 3).selectExpr("id", "'x y' AS text", "CASE WHEN id % 2 = 0 THEN '007' WHEN id % 5 > 0 THEN '1:0' END AS code")
+        file_folders.append_files(rows.repartition(2), path, ["code"])
+    before = spark.read.schema(schema).parquet(path).select("id", "text", "code").collect()
+    report = catalog.compact(spark, path, threshold=1_000_000).collect()
+    assert sorted((row.files_before, row.files_after) for row in report) == [(6, 1)] * 3
+    after = modified_files(spark, path)
+    assert len(after) == 4 and kept.items() <= after.items()
+    table = file_folders.read_files(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(table.collect(), key=str) == sorted(before, key=str)
+    assert catalog.compact(spark, path, threshold=1_000_000).count() == 0 and modified_files(spark, path) == after
+
+
+@pytest.mark.parametrize("stops_at", ["_write_merged", "_empty_folders"])
+def test_a_stopped_merge_is_undone_or_finished(spark, scratch, monkeypatch, stops_at):
+    path = f"{scratch}/{stops_at}"
+    for start in range(3):
+        file_folders.append_files(spark.range(start, 90, 3).coalesce(1), path)
+    real = getattr(file_folders, stops_at)
+
+    def stop(*args):
+        if stops_at == "_write_merged":
+            real(*args)
+        raise InterruptedError
+
+    monkeypatch.setattr(file_folders, stops_at, stop)
+    with pytest.raises(InterruptedError):
+        catalog.compact(spark, path)
+    monkeypatch.setattr(file_folders, stops_at, real)
+    catalog.compact(spark, path)
+    assert sorted(row.id for row in spark.read.parquet(path).collect()) == list(range(90))
+    assert catalog.data_files(spark, path).count() == 1
+
+
+def test_folders_with_a_large_file_stay_as_they_are(spark, scratch):
+    path = f"{scratch}/plain"
+    spark.range(100000).coalesce(1).write.parquet(path)
+    spark.range(10).repartition(2).write.mode("append").parquet(path)
+    before = modified_files(spark, path)
+    assert catalog.compact(spark, path, threshold=100_000).count() == 0 and modified_files(spark, path) == before
