@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,28 +94,24 @@ def _write_batch(df: DataFrame, base: str, kind: str, batch_id: int) -> None:
 
 
 def drain_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Decode one micro-batch, append its INSERT rows, and set aside the rest with a reason."""
-    started = time.time()
-    batch = batch.persist()
+    """Decode one micro-batch, append its INSERT rows, and set aside the rest with a reason.
+
+    Its rows and errors are observed while the list of drained items is written.
+    """
+    started, seen = time.time(), Observation(f"drain-{batch_id}")
+    decoded = decode_outbox(batch).persist()
     try:
-        decoded = decode_outbox(batch).persist()
-        rows = decoded.where("decoded").select(
-            "outbox_id", *[c for c in LEDGER_FIELDS if c != "ingested_at"],
-            P.load_time_ntz().alias("ingested_at"))
+        drained = decoded.observe(seen, F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col("decoded"), 1)).alias("errors"))
         write_outputs({
-            _batch_path(target, LEDGER_DIR, batch_id): rows,
+            _batch_path(target, LEDGER_DIR, batch_id): decoded.where("decoded").select(
+                "outbox_id", *[c for c in LEDGER_FIELDS if c != "ingested_at"], P.load_time_ntz().alias("ingested_at")),
             _batch_path(target, REJECT_DIR, batch_id): decoded.where(~F.col("decoded")).select(
                 "outbox_id", "operation_type", "payload", "reason"),
-            _batch_path(target, DRAINED_DIR, batch_id): batch.select(
-                F.col("id").alias("outbox_id"), F.lit(batch_id).alias("batch_id")),
+            _batch_path(target, DRAINED_DIR, batch_id): drained.select("outbox_id", F.lit(batch_id).alias("batch_id")),
         })
-        counts = decoded.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count(F.when(~F.col("decoded"), F.lit(1))).alias("errors")).first()
-        record_metrics(batch.sparkSession, target, batch_id, counts["rows"], counts["errors"],
-                       time.time() - started)
-        decoded.unpersist()
     finally:
-        batch.unpersist()
+        decoded.unpersist()
+    record_metrics(batch.sparkSession, target, batch_id, seen.get["rows"], seen.get["errors"], time.time() - started)
 
 
 METRICS_SCHEMA = ("batch_id bigint, rows bigint, errors bigint, duration_s double, "

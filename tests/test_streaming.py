@@ -227,3 +227,41 @@ def test_replay_report_matches_sql(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     report = outbox.replay_report(spark.read.parquet(f"{folder}/outbox.parquet"))
     assert_matches(report, folder, outbox_sql.REPLAY_REPORT_SQL)
+
+
+def test_a_late_micro_batch_shuffles_only_claims_on_its_own_keys(spark, sf_medium, scratch):
+    requests = spark.read.parquet(f"{sf_medium}/write_requests.parquet")
+    registry = spark.read.parquet(f"{sf_medium}/key_registry.parquet")
+    for unit in range(4):
+        guarded.process_unit(requests.where(F.col("request_id") % 50 == unit), unit, scratch, registry, 1)
+    fifth = requests.where(F.col("request_id") % 50 == 4).limit(3)
+    claims = guarded.claims_on(fifth, registry, 4, scratch)
+    plan = claims._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    keys = {row.key_hash for row in C.with_keys(fifth).collect()}
+    earlier = guarded.prior_claims(spark, scratch, 4)
+    assert {row.key_fields_hash for row in claims.collect()} == keys & {
+        row.key_fields_hash for row in registry.select("key_fields_hash").unionByName(earlier.select("key_fields_hash")).collect()}
+
+
+def test_a_missing_key_part_differs_from_the_word_null(spark, scratch):
+    # Made-up requests: the first two keys have the same hash text.
+    rows = [(1, None, "t", 1, 5), (2, "null", "t", 1, 5), (3, None, "t", 1, 5), (4, "null", "t", 1, 5)]
+    requests = spark.createDataFrame(rows, "request_id long, registrar_id string, registrar_type_id string, row int, amount int")
+    requests = requests.selectExpr("*", "NULL::timestamp_ntz AS received_at", "'s' AS saga_id", "'p' AS bs_profile_id",
+                                   "'p' AS accounted_for_bs_profile_id", "'b' AS bonus_type_id")
+    registry = spark.createDataFrame([], guarded.KEY_REGISTRY_SCHEMA)
+    whole = {row.request_id: row.status for row in C.classify_requests(requests, registry).collect()}
+    assert whole == {1: "accepted", 2: "accepted", 3: "duplicate_key", 4: "duplicate_key"}
+    for unit in range(4):
+        guarded.process_unit(requests.where(F.col("request_id") == unit + 1), unit, scratch, registry, 1, require_order=True)
+    assert {row.request_id: row.status for row in guarded.decisions(spark, scratch).collect()} == whole
+
+
+def test_a_replayed_batch_has_one_row_of_metrics(spark, sf_medium, scratch):
+    items = spark.read.parquet(f"{sf_medium}/outbox.parquet").limit(300)
+    errors = outbox.payload_decode(items).where("NOT decoded").count()
+    for _ in range(2):
+        outbox.drain_batch(items, 7, scratch)
+    found = outbox.batch_metrics(spark, scratch).collect()
+    assert [(row.batch_id, row.rows, row.errors) for row in found] == [(7, 300, errors)]
