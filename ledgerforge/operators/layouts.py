@@ -27,6 +27,8 @@ from ledgerforge.sources.schemas import LEDGER_FIELDS, ledger_schema
 
 PROFILE = "accounted_for_bs_profile_id"
 BUCKET_COUNTS = (16, 32, 64, 128)
+# Row groups get a Bloom filter of their ids, so that a read of one id skips those without it in any layout.
+ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true"}
 LAYOUTS = ("none", "month", "prefix2", "month_prefix2", "prefix2_month",
            *[f"bucket{n}" for n in BUCKET_COUNTS])
 
@@ -93,9 +95,9 @@ def write_layout(df: DataFrame, path: str, layout: str, mode: str = "overwrite",
     shaped = with_layout_columns(df, layout, width)
     if names:
         shaped = shaped.hint("rebalance", *names).sortWithinPartitions(*names, sort_key(layout))
-        shaped.write.mode(mode).partitionBy(*names).parquet(path)
+        shaped.write.mode(mode).options(**ID_FILTERS).partitionBy(*names).parquet(path)
     else:
-        shaped.sortWithinPartitions(sort_key(layout)).write.mode(mode).parquet(path)
+        shaped.sortWithinPartitions(sort_key(layout)).write.mode(mode).options(**ID_FILTERS).parquet(path)
 
 
 def layout_schema(layout: str, base: T.StructType | None = None, width: int = 2) -> T.StructType:
@@ -108,6 +110,11 @@ def read_layout(spark: SparkSession, path: str, layout: str, width: int = 2) ->
     return spark.read.schema(layout_schema(layout, width=width)).parquet(path)
 
 
+def with_whole_prefix(table: DataFrame, width: int = 2) -> DataFrame:
+    """A table read by its layout, with the prefix of an empty id as text again; partition folders hold it as NULL."""
+    return table.withColumn("prefix", F.coalesce("prefix", prefix_expr("id", width))) if "prefix" in table.columns else table
+
+
 def pruned_lookup(table: DataFrame, layout: str, value: str, width: int = 2) -> DataFrame:
     """Rows whose layout key (profile for buckets, id for prefixes) equals ``value``, reading one partition."""
     spec = dict((n, e) for n, e, _ in layout_spec(layout, width))
@@ -128,4 +135,4 @@ def sorted_write(df: DataFrame, path: str, key: str = "id", files: int | None =
     """Rewrite rows range-partitioned and sorted by ``key`` (NULLs last): files cover disjoint ranges."""
     parts = files or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     order = F.col(key).asc_nulls_last()
-    df.repartitionByRange(parts, order).sortWithinPartitions(order).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(parts, order).sortWithinPartitions(order).write.mode("overwrite").options(**ID_FILTERS).parquet(path)

@@ -9,7 +9,7 @@ aggregation and a top-k, never by collecting groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.operators.ledger_reads import _date_literal, not_cancelled
@@ -74,27 +74,43 @@ def id_params(ledger: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def discover_parameters(ledger: DataFrame, as_of=DEFAULT_AS_OF, limit: int = 50) -> DataFrame:
-    """Up to ``limit`` non-empty parameter tuples per workload query, as (query, rank, params JSON, hits)."""
-    finders = {
-        "document_debits": document_debit_params(ledger, as_of, limit),
-        "profile_page": profile_params(ledger, limit),
-        "profile_active": active_profile_params(ledger, limit),
-        "owner_active": owner_params(ledger, limit),
-        "profile_bonus_type": profile_bonus_type_params(ledger, limit),
-        "profile_unexpired": unexpired_profile_params(ledger, as_of, limit),
-        "quota_counts": quota_type_params(ledger, limit),
-        "by_registrar": registrar_params(ledger, limit),
-        "by_id": id_params(ledger, limit),
+    """Up to ``limit`` non-empty parameter tuples per workload query: ``query, rank, params`` (JSON) and ``hits``.
+
+    The ledger is read once: all queries' parameters are grouping sets of one aggregate, which counts
+    for each tuple the rows that each query would return.
+    """
+    debit = (F.col("amount") < 0) & not_cancelled() & (
+        F.col("date_of_expire").isNull() | (F.col("date_of_expire") >= _date_literal(as_of)))
+    quota = not_cancelled() & (F.col("row") == 1) & F.col("bs_quota_id").isNotNull()
+    queries = {
+        "document_debits": (["doc_to_track_id", "doc_to_track_type_id", PROFILE, "bonus_type_id"], debit),
+        "profile_page": ([PROFILE], F.lit(True)),
+        "profile_active": ([PROFILE], not_cancelled()),
+        "owner_active": (["bs_profile_id"], not_cancelled()),
+        "profile_bonus_type": ([PROFILE, "bonus_type_id"], not_cancelled()),
+        "profile_unexpired": ([PROFILE], F.col("date_of_expire") >= _date_literal(as_of)),
+        "quota_counts": (["registrar_type_id"], quota),
+        "by_registrar": (["registrar_type_id", "registrar_id"], F.lit(True)),
+        "by_id": (["id"], F.lit(True)),
     }
-    out = None
-    for name, found in finders.items():
-        params = [c for c in found.columns if c != "hits"]
-        rows = found.select(
-            F.lit(name).alias("query"),
-            F.to_json(F.struct(*params)).alias("params"),
-            F.col("hits"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    columns = sorted({name for names, _ in queries.values() for name in names})
+    sets = sorted({tuple(sorted(names)) for names, _ in queries.values()})
+    flagged = ledger.select(*columns, *[fits.alias(f"_{query}") for query, (_, fits) in queries.items()])
+    counted = flagged.groupingSets([[F.col(name) for name in names] for names in sets], *columns).agg(
+        F.grouping_id().alias("_set"), *[F.count_if(f"_{query}").alias(f"_{query}") for query in queries])
+
+    found = []
+    for query, (names, _) in queries.items():
+        # A bit of the grouping id is set for each column that is not part of the set.
+        own = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in names)
+        fits = (F.col("_set") == own) & (F.col(f"_{query}") > 0) & ~F.greatest(*[F.col(name).isNull() for name in [*names, names[0]]])
+        found.append(F.when(fits, F.struct(F.lit(query).alias("query"), F.to_json(F.struct(*names)).alias("params"),
+                                           F.col(f"_{query}").alias("hits"))))
+    tuples = counted.select(F.explode(F.array_compact(F.array(*found))).alias("t")).select("t.*")
+    # Each task passes on only its own best tuples of a query, since the rank is limited.
+    order = Window.partitionBy("query").orderBy(F.desc("hits"), "params")
+    return tuples.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit).select(
+        "query", "rank", "params", "hits")
 
 
 def first_value(df: DataFrame, column: str):

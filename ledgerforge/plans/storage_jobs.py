@@ -7,7 +7,9 @@ resulting table or report.
 
 from __future__ import annotations
 
+import re
 import uuid
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ SEED = 42
 def _layout_job(spark: SparkSession, folder: str, layout: str, extra: list[str]) -> DataFrame:
     target = work_dir(spark, f"layout_{layout}") + "/bonus_registry"
     L.write_layout(read_ledger(spark, folder), target, layout)
-    return L.read_layout(spark, target, layout).select(*LEDGER_FIELDS, *extra)
+    return L.with_whole_prefix(L.read_layout(spark, target, layout)).select(*LEDGER_FIELDS, *extra)
 
 
 def layout_bucket_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,33 +65,26 @@ def layout_sorted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relayout(spark: SparkSession, ledger: DataFrame, target: str, layout: str, progress: str,
-             width: int = 8, max_chunks: int | None = None) -> DataFrame:
-    """Copy every ledger row into ``layout`` in id-ordered chunks, resumable after a stop.
-
-    A chunk is a fixed, contiguous range of the id's first character code
-    point (``width`` code points each; for UUIDs 0-7, 8-9 and a-f), so chunk
-    boundaries do not depend on the data seen by a run; NULL ids form the last
-    chunk. Each chunk overwrites a folder of its own and is then recorded in
-    ``progress``. A resumed run skips recorded chunks and writes one that was
-    cut short anew, so every row is there once. ``max_chunks`` stops a run early.
+             files_per_chunk: int = 64, max_chunks: int | None = None) -> DataFrame:
+    """Copy every ledger row into ``layout``, resumable after a stop, reading each source file once.
+
+    A chunk is a group of the ledger's files, fixed in a plan below ``progress`` when the copy begins.
+    Each chunk overwrites a folder of its own and is then recorded. A resumed run skips recorded chunks
+    and writes one that was cut short anew, so every row is there once. ``max_chunks`` stops a run early.
     """
-    chunk_of = F.floor(F.ascii(F.col("id")) / F.lit(int(width))).cast("long")
-    labels = sorted(r[0] for r in ledger.select(chunk_of.alias("c")).where(F.col("c").isNotNull())
-                    .distinct().collect())
-    plan = [(str(label), chunk_of == F.lit(label)) for label in labels]
-    plan.append(("null", F.col("id").isNull()))
+    if not catalog.path_exists(spark, f"{progress}/plan"):
+        # Without a host, file metadata writes one slash where inputFiles() writes three.
+        files = sorted(re.sub("^([a-z0-9]+):///", r"\1:/", file) for file in ledger.inputFiles())
+        planned = [(place // files_per_chunk, file) for place, file in enumerate(files)]
+        spark.createDataFrame(planned, "chunk int, file string").coalesce(1).write.mode("overwrite").parquet(f"{progress}/plan")
     done = set()
-    if catalog.path_exists(spark, progress):
-        done = {r[0] for r in spark.read.schema("chunk string").parquet(progress).collect()}
-    copied = 0
-    for label, condition in plan:
-        if label in done:
-            continue
-        if max_chunks is not None and copied >= max_chunks:
-            break
-        copied += 1
-        L.write_layout(ledger.where(condition), f"{target}/chunk={label}", layout)
-        spark.createDataFrame([(label,)], "chunk string").write.mode("append").parquet(progress)
+    if catalog.path_exists(spark, f"{progress}/done"):
+        done = {row.chunk for row in spark.read.schema("chunk int").parquet(f"{progress}/done").collect()}
+    plan = spark.read.schema("chunk int, file string").parquet(f"{progress}/plan").orderBy("chunk").collect()
+    waiting = [(chunk, [row.file for row in rows]) for chunk, rows in groupby(plan, key=lambda row: row.chunk) if chunk not in done]
+    for chunk, files in waiting[:max_chunks]:
+        L.write_layout(ledger.where(F.col("_metadata.file_path").isin(files)), f"{target}/chunk={chunk}", layout)
+        spark.createDataFrame([(chunk,)], "chunk int").write.mode("append").parquet(f"{progress}/done")
     return L.read_layout(spark, target, layout).drop("chunk")
 
 

@@ -20,6 +20,8 @@ from ledgerforge.sources.schemas import INGEST_TABLES, LEDGER_COLUMNS, ledger_sc
 
 # Files below this size are merged by ``compact``.
 SMALL_FILE_BYTES = 10 * 1024 * 1024
+# Sketches of 2**14 registers.
+SKETCH_BITS = 14
 
 
 def table_size(spark: SparkSession, path: str) -> DataFrame:
@@ -139,42 +141,26 @@ def compact(spark: SparkSession, path: str, threshold: int = SMALL_FILE_BYTES,
     return spark.createDataFrame(todo, "partition string, files_before bigint").join(after, "partition", "left")
 
 
-def column_statistics(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def column_statistics(df: DataFrame) -> DataFrame:
     """Per column: rows, exact NULL count, approximate distinct count, exact min and max as text.
 
-    NULL counts and typed min/max come from one wide aggregate. Distinct
-    counts come from a long form (column name, value as text) grouped by
-    column name, so each column gets one HyperLogLog++ sketch with a 1%
-    standard error (a 5% bound holds with a wide margin) and the partial
-    aggregate keeps one small row per column per task. Booleans get no min
-    or max.
+    One aggregate reads the table once. Distinct counts come from HyperLogLog sketches with a standard
+    error below 1%, so they are within 5%. Columns that can't be ordered, and booleans, get no min or max.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    orderable = {}
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"{f.name}__nulls"))
-        orderable[f.name] = not isinstance(f.dataType, (T.BooleanType, T.BinaryType, T.MapType,
-                                                         T.StructType, T.ArrayType))
-        if orderable[f.name]:
-            aggs.append(F.min(c).cast("string").alias(f"{f.name}__min"))
-            aggs.append(F.max(c).cast("string").alias(f"{f.name}__max"))
-    stats = df.agg(*aggs)
-    entries = []
-    for f in df.schema.fields:
-        mn = F.col(f"{f.name}__min") if orderable[f.name] else F.lit(None).cast("string")
-        mx = F.col(f"{f.name}__max") if orderable[f.name] else F.lit(None).cast("string")
-        entries.append(F.struct(
-            F.lit(f.name).alias("column"), F.col("_rows").alias("rows"),
-            F.col(f"{f.name}__nulls").cast("long").alias("nulls"),
-            mn.alias("min_value"), mx.alias("max_value")))
-    wide = stats.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value"))
-                      for f in df.schema.fields])
-    distinct = (df.select(F.inline(pairs)).groupBy("column")
-                .agg(F.approx_count_distinct("value", relative_error).cast("long").alias("distinct")))
-    return wide.join(distinct, "column", "left").select(
-        "column", "rows", "nulls", F.coalesce("distinct", F.lit(0)).alias("distinct"), "min_value", "max_value")
+    unordered = (T.BooleanType, T.BinaryType, T.MapType, T.StructType, T.ArrayType, T.VariantType)
+    aggregates, entries = [F.count(F.lit(1)).alias("rows")], []
+    for place, field in enumerate(df.schema.fields):
+        column = F.col(f"`{field.name}`")
+        # Sketches take numbers and text.
+        value = column if isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType)) else column.cast("string")
+        ends = [F.lit(None), F.lit(None)] if isinstance(field.dataType, unordered) else [F.min(column), F.max(column)]
+        aggregates.append(F.struct(
+            F.lit(field.name).alias("column"), F.count_if(column.isNull()).alias("nulls"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).alias("distinct"),
+            ends[0].cast("string").alias("min_value"), ends[1].cast("string").alias("max_value")).alias(f"_{place}"))
+        entries.append(F.col(f"_{place}"))
+    return df.agg(*aggregates).select("rows", F.explode(F.array(*entries)).alias("s")).select(
+        "s.column", "rows", "s.nulls", F.coalesce("s.distinct", F.lit(0)).cast("long").alias("distinct"), "s.min_value", "s.max_value")
 
 
 def analyze_table(spark: SparkSession, table: str) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerforge.operators import ledger_reads
+from ledgerforge.operators.parameters import discover_parameters
 from ledgerforge.plans import ledger_reports as R
 from ledgerforge.plans import ledger_reports_sql as S
 from tests.oracle import assert_matches
@@ -83,3 +88,27 @@ def test_date_bounded_aggregates_use_midnight_rule(spark, request, folder_fixtur
     positive = reads.count_positive(ledger).first()[0]
     _, want_pos = duckdb_rows(folder, "SELECT count(*) FROM bonus_registry WHERE amount > 0")
     assert positive == want_pos[0][0]
+
+
+def test_discovered_parameters_return_the_rows_they_promise(spark, odd_dir):
+    ledger = spark.read.parquet(f"{odd_dir}/bonus_registry.parquet")
+    found = discover_parameters(ledger, limit=3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    as_of = "2025-01-01"
+    reads_of = {
+        "document_debits": ledger_reads.not_cancelled() & (F.col("amount") < 0) & (
+            F.col("date_of_expire").isNull() | (F.col("date_of_expire") >= F.lit(as_of).cast("date"))),
+        "profile_active": ledger_reads.not_cancelled(), "owner_active": ledger_reads.not_cancelled(),
+        "profile_bonus_type": ledger_reads.not_cancelled(),
+        "profile_unexpired": F.col("date_of_expire") >= F.lit(as_of).cast("date"),
+        "quota_counts": ledger_reads.not_cancelled() & (F.col("row") == 1) & F.col("bs_quota_id").isNotNull()}
+    rows = found.collect()
+    assert len({row.query for row in rows}) == 9 and all(1 <= row.rank <= 3 for row in rows)
+    for row in rows:
+        wanted = reads_of.get(row.query, F.lit(True))
+        for name, value in json.loads(row.params).items():
+            wanted = wanted & (F.col(name) == value)
+        assert ledger.where(wanted).count() == row.hits > 0
+    for query in {row.query for row in rows}:
+        hits = [row.hits for row in sorted(rows, key=lambda row: row.rank) if row.query == query]
+        assert hits == sorted(hits, reverse=True)

@@ -136,14 +136,43 @@ def test_dedupe_replays_laws(spark, odd_dir):
     assert same_multiset(again.drop("copies"), out.drop("copies"))
 
 
-def test_relayout_resumes_without_repeats(spark, odd_dir, scratch):
-    ledger = spark.read.parquet(f"{odd_dir}/bonus_registry.parquet")
+def rows_read(df) -> int:
+    """Rows that the only scan of a collected query produced."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    return plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+
+
+def test_relayout_resumes_without_repeats_and_reads_each_file_once(spark, odd_dir, scratch):
+    spark.read.parquet(f"{odd_dir}/bonus_registry.parquet").repartition(6).write.parquet(f"{scratch}/source dir")
+    ledger = spark.read.parquet(f"{scratch}/source dir")
     progress = f"{scratch}/progress"
-    J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress, max_chunks=1)
+    J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress, 2, max_chunks=1)
     stopped = L.read_layout(spark, f"{scratch}/r", "bucket16").count()
     assert 0 < stopped < ledger.count()
-    out = J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress)
+    out = J.relayout(spark, ledger, f"{scratch}/r", "bucket16", progress, 2)
     assert same_multiset(out.select(*LEDGER_FIELDS), ledger.select(*LEDGER_FIELDS))
+    plan = spark.read.parquet(f"{progress}/plan").collect()
+    assert len({row.file for row in plan}) == len(plan) == 6
+    own = [row.file for row in plan if row.chunk == 0]
+    assert rows_read(ledger.select("id").where(F.col("_metadata.file_path").isin(own))) == stopped
+
+
+def test_one_id_skips_row_groups_of_an_unsorted_copy(spark, scratch):
+    ids = spark.range(200_000).selectExpr("sha2(string(id), 256) AS id", "id AS amount").repartition(4)
+    L.write_layout(ids.selectExpr("*", "NULL::timestamp_ntz AS date"), f"{scratch}/ids", "none")
+    table = spark.read.parquet(f"{scratch}/ids")
+    wanted = ids.first().id
+    found = table.where(F.col("id") == wanted)
+    assert rows_read(found) < 100_000 and found.count() == 1
+
+
+def test_an_empty_id_has_an_empty_prefix(spark, scratch):
+    rows = spark.createDataFrame([("", 1), (None, 2), ("a", 3), ("007", 4)], "id string, amount int")
+    L.write_layout(rows, f"{scratch}/p", "prefix2")
+    found = L.with_whole_prefix(L.read_layout(spark, f"{scratch}/p", "prefix2"))
+    assert {(row.id, row.prefix) for row in found.collect()} == {("", ""), (None, None), ("a", "a"), ("007", "00")}
 
 
 def test_sampling(spark, odd_dir):
