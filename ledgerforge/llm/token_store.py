@@ -1,8 +1,8 @@
 """Token ids of a corpus in document order, stored as directly addressable codes.
 
 A store is a Parquet table with one row for each shard of about ``SHARD_TOKENS`` ids. ``part`` and
-``number`` order the shards, ``doc_ids`` and ``ends`` (little-endian 64-bit) say which ids belong
-to which document, and ``code`` holds the ids (see ``coded_ids``). Documents are never split, so a
+``number`` order the shards, ``doc_ids`` and ``ends`` (little-endian 64-bit) say which ids belong to
+which document, and ``code`` holds the ids (see ``coded_ids``). Documents are never split, so a
 document longer than a shard has a shard of its own size.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,14 @@ from ledgerforge.llm.tokens import text_encoder, tokenizer_file
 
 SHARD_TOKENS = 1_000_000
 END_OF_DOCUMENT = 1
-SHARD_SCHEMA = "part int, number int, n_tokens long, doc_ids binary, ends binary, code binary"
+SHARD_SCHEMA = "part int, number int, n_tokens long, doc_ids array<long>, ends binary, code binary"
 
 
 def encode_corpus(docs: DataFrame, definition: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Shards of the ids of ``docs`` (``doc_id, text``) in ascending ``doc_id`` order.
 
     Each document ends with id 1; a null or empty text has that id alone. Equal ``doc_id`` values
-    lie together in any order. ``doc_id`` must not be null; such rows are an error.
+    lie together in any order, and rows without ``doc_id`` come first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     ending = np.array([END_OF_DOCUMENT], "<u4").tobytes()
@@ -41,7 +43,7 @@ def encode_corpus(docs: DataFrame, definition: str, shard_tokens: int = SHARD_TO
         return pa.RecordBatch.from_pydict({
             "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "number": pa.array([number], pa.int32()),
             "n_tokens": pa.array([int(ends[-1])], pa.int64()),
-            "doc_ids": pa.array([np.array(doc_ids, "<i8").tobytes()], pa.binary()),
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "ends": pa.array([ends.tobytes()], pa.binary()), "code": pa.array([code], pa.binary())})
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +66,40 @@ def encode_corpus(docs: DataFrame, definition: str, shard_tokens: int = SHARD_TO
             .sortWithinPartitions("doc_id").mapInArrow(shards, SHARD_SCHEMA))
 
 
+def shard_starts(shards: DataFrame) -> DataFrame:
+    """``part``, ``number``, ``n_tokens`` and ``begin`` (ids in all shards before it) of each shard."""
+    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    parts = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("n_tokens")
+    return stored(shards.select("part", "number", "n_tokens", inside.alias("earlier")).join(parts, "part").select(
+        "part", "number", "n_tokens", (F.col("before") + F.col("earlier")).alias("begin")), "shard-starts")
+
+
+def tokens_at(shards: DataFrame, starts: DataFrame, places: list[int]) -> dict[int, int]:
+    """The ids at some places of a stored corpus, counted from 0; places outside it are left out.
+
+    ``starts`` comes from ``shard_starts``. Only the shards that hold a place are read, and of those
+    only the chunks of the wanted ids are decoded.
+    """
+    inside = F.filter(F.lit(places).cast("array<long>"), lambda place: (place >= F.col("begin")) & (
+        place < F.col("begin") + F.col("n_tokens")))
+    wanted = {(row.part, row.number): (row.begin, row.places) for row in starts.withColumn("places", inside).where(
+        F.size("places") > 0).collect()}
+    if not wanted:
+        return {}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                (begin, own), code = wanted[row["part"], row["number"]], CodedIds(row["code"])
+                yield pa.RecordBatch.from_pydict({"place": pa.array(own, pa.int64()),
+                                                  "id": pa.array([code[place - begin] for place in own], pa.int64())})
+
+    holds = reduce(or_, [(F.col("part") == part) & (F.col("number") == number) for part, number in wanted])
+    found = shards.where(holds).select("part", "number", "code").mapInArrow(read, "place long, id long")
+    return {row.place: row.id for row in found.collect()}
+
+
 def read_documents(shards: DataFrame, column: str, kind: str, pa_kind: pa.DataType,
                    compute: Callable[[np.ndarray], object]) -> DataFrame:
     """One row for each stored document: ``doc_id``, ``start``, ``n_tokens`` and ``column``.
@@ -80,18 +116,14 @@ def read_documents(shards: DataFrame, column: str, kind: str, pa_kind: pa.DataTy
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([row["part"]] * len(ends), pa.int32()),
                     "number": pa.array([row["number"]] * len(ends), pa.int32()),
-                    "doc_id": pa.array(np.frombuffer(row["doc_ids"], "<i8")),
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "inside": pa.array(begins), "n_tokens": pa.array(ends - begins),
                     column: pa.array([compute(ids[a:b]) for a, b in zip(begins, ends)], pa_kind)})
 
-    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    parts = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("n_tokens")
-    begins = stored(shards.select("part", "number", "n_tokens", inside.alias("earlier")).join(parts, "part").select(
-        "part", "number", (F.col("before") + F.col("earlier")).alias("begin")), "shard-starts")
+    begins = shard_starts(shards)
     found = shards.select("part", "number", "doc_ids", "ends", "code").mapInArrow(
         documents, f"part int, number int, doc_id long, inside long, n_tokens long, {column} {kind}")
-    return found.join(begins, ["part", "number"]).select(
+    return found.join(begins.drop("n_tokens"), ["part", "number"]).select(
         "doc_id", (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", column)
 
 

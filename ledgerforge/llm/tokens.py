@@ -22,6 +22,15 @@ REMEMBERED = 1_000_000
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_BEFORE_SPACE = re.compile(r" \s| \Z")
+#: Marks that tokenizers with word ends split off a word as one further word.
+_CLOSING_MARKS = ".,;:!?)"
+_JOINED_PIECES = 500
+
+
+def word_count(piece: str) -> int:
+    """Into how many words a tokenizer with word ends splits a piece of letters and closing marks; 0 for others."""
+    letters = piece.rstrip(_CLOSING_MARKS)
+    return 1 + (len(letters) < len(piece)) if letters.isalpha() else 0
 
 
 class RankEncoder:
@@ -45,18 +54,35 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lead = " " if self._encoded(["a"], " ") != self._encoded(["a"], "") else ""
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encoded(self, pieces: list[str], lead: str) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast([lead + piece for piece in pieces], add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces not seen before. Plain words are encoded many at once and told apart by their word ends."""
+        plain = [piece for piece in pieces if word_count(piece)] if self.ends_word.any() else []
+        groups = [plain[at:at + _JOINED_PIECES] for at in range(0, len(plain), _JOINED_PIECES)]
+        found = {}
+        for group, ids in zip(groups, self._encoded([" ".join(group) for group in groups], "")):
+            ends = np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1
+            last = np.cumsum([word_count(piece) for piece in group])
+            if len(ends) == last[-1]:
+                cuts = (4 * ends[last - 1]).tolist()
+                found.update(zip(group, [ids[begin:end] for begin, end in zip([0, *cuts], cuts)]))
+        others = [piece for piece in pieces if piece not in found]
+        return found | dict(zip(others, self._encoded(others, self.lead)))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """All ids of each text as little-endian unsigned 32-bit integers; null is empty."""
         cut = [(_BETWEEN_WORDS.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" "))
                if text else [""] for text in texts]
         begins = self._encoded([pieces.pop(0) for pieces in cut], "")
         missing = list(set().union(*cut).difference(self.known))
-        found = dict(zip(missing, self._encoded(missing, self.lead)))
+        found = self._new_pieces(missing)
         if len(self.known) + len(found) <= REMEMBERED:
             self.known.update(found)
             find = self.known.__getitem__

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from ledgerforge.llm.coded_ids import CodedIds, encode_ids
 from ledgerforge.llm.packing import packed_documents
 from ledgerforge.llm.storage import stored
-from ledgerforge.llm.token_store import encode_corpus, ids_crc32, read_documents
-from ledgerforge.llm.tokens import tokenizer_file
+from ledgerforge.llm.token_store import encode_corpus, ids_crc32, read_documents, shard_starts, tokens_at
+from ledgerforge.llm.tokens import text_encoder, tokenizer_file
 
 
 def ids_of(name: str, texts: dict, end: int) -> dict[int, np.ndarray]:
@@ -42,6 +42,31 @@ def test_store_returns_every_id_in_order(docs, texts):
     assert {row.doc_id: tuple(row[1:]) for row in found} == wanted
 
 
+def test_single_tokens_are_read_from_their_shards(docs, texts):
+    ids = np.concatenate([own for _, own in sorted(ids_of("word_bpe_49k.json", texts, 1).items())])
+    shards = stored(encode_corpus(docs, tokenizer_file("word_bpe_49k.json"), shard_tokens=3000), "test-store")
+    places = [0, 1, 2999, 3000, len(ids) // 2, len(ids) - 1]
+    starts = shard_starts(shards)
+    assert tokens_at(shards, starts, [*places, len(ids), -1]) == {place: int(ids[place]) for place in places}
+    assert tokens_at(shards, starts, []) == {}
+
+
+def test_rows_without_id_are_stored_first(spark):
+    rows = spark.createDataFrame([(5, "b"), (None, "a a"), (None, None)], "doc_id long, text string")
+    shards = stored(encode_corpus(rows, tokenizer_file("word_bpe_49k.json")), "test-store")
+    found = read_documents(shards, "crc", "long", pa.int64(), ids_crc32).orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None, None, 5] and sorted(row.n_tokens for row in found) == [1, 2, 3]
+
+
+def test_pieces_encoded_together_equal_those_encoded_alone():
+    letters = "abcİßéñжΩ漢ŉ'’.,;:!?)(-1²\u0301"
+    draw = np.random.default_rng(5)
+    text = " ".join("".join(draw.choice(list(letters), draw.integers(1, 7))) for _ in range(20000))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = text_encoder(tokenizer_file("word_bpe_49k.json")).encode([text])[0]
+    assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_id_once(docs, texts):
     wanted = ids_of("byte_bpe_50k.json", texts, 0)
     rows = packed_documents(docs).collect()
