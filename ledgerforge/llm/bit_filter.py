@@ -71,6 +71,8 @@ def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.sort(np.concatenate(filter_places(batch.column(name).to_numpy(), bits)))
+            # Two of a place say as much as more of them.
+            found = found[np.append([True, True], found[2:] != found[:-2])[:len(found)]]
             segments, begins = np.unique(found // np.uint64(SEGMENT_BITS), return_index=True)
             parts = np.split((found % np.uint64(SEGMENT_BITS)).astype("<u4"), begins[1:])[:len(segments)]
             yield pa.RecordBatch.from_pydict({

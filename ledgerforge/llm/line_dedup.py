@@ -7,8 +7,9 @@ makes another word. Empty lines always stay.
 Equal lines meet by their hash. For near copies each line would emit the hash of every variant with one
 character deleted; lines within one edit share such a variant. That is one key a character, so first a
 cheap test finds the lines that can have a partner at all: one edit leaves the first or the second half
-of a line as it was. Only those lines emit variants, the variants are joined, and the edit distance of
-each pair is verified.
+of a line as it was. Only those lines emit variants. They are made twice: first only to mark which bits
+of a filter several lines set, then to shuffle those that may be shared. These are joined, and the edit
+distance of each pair is verified.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm.bit_filter import filter_bits, may_contain, rows_with_ids, seen_bits
+from ledgerforge.llm.bit_filter import contained, filter_bits, may_contain, repeated_bits, rows_with_ids, seen_bits
 from ledgerforge.llm.storage import free_name, read_table, stored, text_slices
 from ledgerforge.llm.word_hashes import mix, powers
 
 LEAST_CHARS = 20
+#: Where a line is; lines are earlier or later in this order.
+PLACE = ["doc_id", "version", "line"]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -70,13 +73,18 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys += [_sized(runs.run(begin, begin + half), 2 * partner),
                          _sized(runs.run(end - half, end), 2 * partner + 1)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id").take(pa.array(owner)), "line": pa.array(line.astype(np.int32)),
+                "doc_id": part.column("doc_id").take(pa.array(owner)),
+                "version": part.column("version").take(pa.array(owner)), "line": pa.array(line.astype(np.int32)),
                 "hash": pa.array(_sized(runs.run(begin, end), size)),
                 **{f"key{number}": pa.array(key, mask=size < LEAST_CHARS) for number, key in enumerate(keys)}})
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's own hash (``place`` -1) and those with one character deleted."""
+def _variant_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Blocks of lines with the hash of each line, and for each of its characters the hash without it.
+
+    Also returns to which line a character belongs, its place there, and whether it repeats the one
+    before, so that leaving it out makes no new variant.
+    """
     for batch in batches:
         for part in text_slices(batch, "text", 1 << 19):
             texts = part.column("text").to_pylist()
@@ -86,15 +94,38 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(len(texts)), size)
             place = np.arange(len(owner))
             deleted = _sized(runs.without(begin[owner], place, (begin + size)[owner]), size[owner] - 1)
-            rows = pa.array(np.append(np.arange(len(texts)), owner))
+            inside = place - begin[owner]
+            again = (inside > 0) & (runs.codes == np.roll(runs.codes, 1))
+            yield part, _sized(runs.run(begin, begin + size), size), deleted, owner, inside, again
+
+
+def _variant_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different variant of each line once, the line itself included."""
+    for _, whole, deleted, _, _, again in _variant_parts(batches):
+        yield pa.RecordBatch.from_pydict({"variant": np.append(whole, deleted[~again])})
+
+
+def _shared_variants(texts: DataFrame) -> DataFrame:
+    """Variants that several lines may have: ``variant``, ``place`` (-1: the line itself) and where the line is."""
+    hashes = texts.mapInArrow(_variant_hashes, "variant long")
+    size = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    shared = texts.sparkSession.sparkContext.broadcast(repeated_bits(hashes, filter_bits(size)))
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, whole, deleted, owner, inside, _ in _variant_parts(batches):
+            variant = np.append(whole, deleted)
+            hit = np.flatnonzero(contained(shared.value, variant))
+            rows = pa.array(np.append(np.arange(len(whole)), owner)[hit])
             yield pa.RecordBatch.from_pydict({
-                "variant": pa.array(np.append(_sized(runs.run(begin, begin + size), size), deleted)),
-                "place": pa.array(np.append(np.full(len(texts), -1), place - begin[owner]).astype(np.int32)),
-                "doc_id": part.column("doc_id").take(rows), "line": part.column("line").take(rows)})
+                "variant": variant[hit], "place": np.append(np.full(len(whole), -1), inside)[hit].astype(np.int32),
+                **{name: part.column(name).take(rows) for name in PLACE}})
+
+    found = texts.mapInArrow(hits, "variant long, place int, doc_id long, version long, line int")
+    return found.select("variant", "place", F.struct(*PLACE).alias("at"))
 
 
 def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``doc_id, line`` of first occurrences that have an earlier line within one edit."""
+    """Places of first occurrences that have an earlier line within one edit."""
     spark = docs.sparkSession
     keyed = distinct.select("hash", F.explode(F.array(*[
         F.struct(F.col(f"key{number}").alias("key"), F.lit(number < 2).alias("own")) for number in range(4)])).alias("k"))
@@ -102,42 +133,39 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
                      .where("a < b AND own").select("key"), "half-lines")
     test = may_contain(spark, seen_bits(meeting, filter_bits(meeting.count())))
     maybe = test(F.col("key0")) | test(F.col("key1")) | test(F.col("key2")) | test(F.col("key3"))
-    candidates = stored(distinct.where(maybe).select("first.doc_id", "first.line"), "candidate-lines")
+    candidates = stored(distinct.where(maybe).select("first.*"), "candidate-lines")
     wanted = rows_with_ids(docs, candidates.select(F.col("doc_id").alias("id")))
-    texts = stored(wanted.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-                   .join(candidates, ["doc_id", "line"]), "candidate-texts")
-    variants = stored(texts.mapInArrow(_variants, "variant long, place int, doc_id long, line int"), "line-variants")
-    order = F.struct("doc_id", "line")
-    shared = stored(variants.groupBy("variant").agg(F.min(order).alias("a"), F.max(order).alias("b"))
-                    .where("a < b").select("variant"), "shared-variants")
-    test = may_contain(spark, seen_bits(shared, filter_bits(shared.count())))
-    hits = stored(variants.where(test(F.col("variant"))).select("variant", "place", order.alias("at")), "variant-hits")
+    texts = stored(wanted.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+                   .join(candidates, PLACE), "candidate-texts")
+    hits = stored(_shared_variants(texts), "variant-hits")
     deleted, whole = hits.where("place >= 0"), hits.where("place < 0").select("variant", F.col("at").alias("other"))
     first = deleted.groupBy("variant", "place").agg(F.min("at").alias("other"))
     pairs = deleted.join(first, ["variant", "place"]).select("at", "other").unionByName(
         deleted.join(whole, "variant").select("at", "other")).where("at != other").select(
         F.greatest("at", "other").alias("later"), F.least("at", "other").alias("earlier")).distinct()
-    later = texts.select(F.struct("doc_id", "line").alias("later"), F.col("text").alias("later_text"))
-    earlier = texts.select(F.struct("doc_id", "line").alias("earlier"), F.col("text").alias("earlier_text"))
+    later = texts.select(F.struct(*PLACE).alias("later"), F.col("text").alias("later_text"))
+    earlier = texts.select(F.struct(*PLACE).alias("earlier"), F.col("text").alias("earlier_text"))
     return pairs.join(later, "later").join(earlier, "earlier").where(
-        F.levenshtein("later_text", "earlier_text", 1).between(0, 1)).select("later.doc_id", "later.line").distinct()
+        F.levenshtein("later_text", "earlier_text", 1).between(0, 1)).select("later.*").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line`` (from 0) of every line of ``docs`` (``doc_id, text``) that goes.
+    """``doc_id``, ``version`` and ``line`` (from 0) of every line of ``docs`` (``doc_id, text``) that goes.
 
-    Rows without ``doc_id`` or text have none. Rows that repeat a ``doc_id`` share their line numbers.
+    ``version`` is the xxhash64 of the text and tells rows with the same ``doc_id`` apart; if their texts
+    are equal too, they are one document. Rows without ``doc_id`` or text have no lines.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stored(docs.mapInArrow(_lines, "doc_id long, line int, hash long, key0 long, key1 long, key2 long, key3 long"),
-                   "line-hashes")
+    docs = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    lines = stored(docs.mapInArrow(_lines, "doc_id long, version long, line int, hash long, "
+                                           "key0 long, key1 long, key2 long, key3 long"), "line-hashes")
     distinct = stored(lines.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"),
         *[F.min(f"key{number}").alias(f"key{number}") for number in range(4)]), "distinct-lines")
     several = stored(distinct.where("copies > 1").select("hash", "first"), "repeated-lines")
     test = may_contain(docs.sparkSession, seen_bits(several.select("hash"), filter_bits(several.count())))
-    copies = lines.where(test(F.col("hash"))).select("hash", "doc_id", "line").join(several, "hash").where(
-        F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    copies = lines.where(test(F.col("hash"))).select("hash", *PLACE).join(several, "hash").where(
+        F.struct(*PLACE) != F.col("first")).select(*PLACE)
     return copies.unionByName(_near_copies(docs, distinct.where("key0 IS NOT NULL"))).distinct()
 
 
@@ -147,17 +175,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A last column counts the lines removed: ``removed_lines``, or that name with underscores added if
     it is taken. Documents without repeated lines are not shuffled.
     """
-    count, name = free_name(docs, "removed_lines"), free_name(docs, "edited_id")
-    places = free_name(docs, "edited_lines")
-    edits = stored(repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id").agg(
-        F.collect_set("line").alias(places)).withColumnRenamed("doc_id", name), "line-edits")
+    count, places = free_name(docs, "removed_lines"), free_name(docs, "edited_lines")
+    name, version = free_name(docs, "edited_id"), free_name(docs, "edited_version")
+    edits = stored(repeated_lines(docs.select("doc_id", "text")).groupBy(
+        F.col("doc_id").alias(name), F.col("version").alias(version)).agg(F.collect_set("line").alias(places)), "line-edits")
     ids = edits.select(F.col(name).cast("long").alias("id"))
     hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("long")))
     test = may_contain(docs.sparkSession, seen_bits(ids.select(F.xxhash64("id").alias("hash")), filter_bits(ids.count())))(hashed)
     kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains(places, place))
-    edited = docs.where(test).join(edits, F.col("doc_id") == F.col(name), "left").withColumns({
+    same = (F.col("doc_id") == F.col(name)) & (F.xxhash64("text") == F.col(version))
+    edited = docs.where(test).join(edits, same, "left").withColumns({
         "text": F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        count: F.greatest(F.size(F.coalesce(places, F.array().cast("array<int>"))), F.lit(0))}).drop(name, places)
+        count: F.greatest(F.size(F.coalesce(places, F.array().cast("array<int>"))), F.lit(0))}).drop(name, version, places)
     return docs.where(~test).withColumn(count, F.lit(0)).unionByName(edited)
 
 

@@ -61,6 +61,35 @@ def test_repeated_lines_match_a_sequential_model(spark):
                      6: ("an entirely different line of text", 0), 7: ("", 0)}
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return len(b) - len(a) < 2 and a[same + (len(a) == len(b)):] == b[same + 1:]
+
+
+def test_random_lines_match_a_sequential_model(spark):
+    draw, pool = random.Random(7), []
+    for _ in range(60):
+        pool.append("".join(draw.choices("aab é", k=draw.randint(15, 30))))
+        for _ in range(draw.randint(0, 4)):
+            line, place = draw.choice(pool[-3:]), draw.randint(0, 14)
+            pool.append(line[:place] + draw.choice(["", "a", "x"]) + line[place + draw.randint(0, 1):])
+    rows = [(draw.randint(0, 50), "\n".join(draw.choices(pool + [""], k=draw.randint(1, 6)))) for _ in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    found = drop_repeated_lines(frame).collect()
+    earlier, wanted = [], {}
+    for doc_id, version, text in sorted({(row.doc_id, row.version, row.text) for row in frame.collect()}):
+        kept = []
+        for line in text.split("\n"):
+            if not line or not any(line == other or min(len(line), len(other)) >= 20 and within_one_edit(line, other)
+                                   for other in earlier):
+                kept.append(line)
+            earlier += [line] if line else []
+        wanted[doc_id, version] = "\n".join(kept)
+    assert len(found) == len(rows) and {(row.doc_id, row.version): row.text for row in found} == wanted
+
+
 def test_shared_passage_is_found_and_clean_texts_are_not(docs):
     found = repeated_passages(docs).collect()
     pairs = {(row.doc_id, row.source_doc_id) for row in found}
