@@ -54,13 +54,14 @@ def drop_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> Data
     stays once. Extra columns of any name pass through.
     """
     digest, keep = free_name(docs, "copy_digest"), free_name(docs, "copy_keep_id")
+    winner = free_name(docs, "copy_digest_of")
     marked = docs.withColumn(digest, text_digest())
     hashes = marked.select(F.xxhash64(digest).alias("hash"))
     test = may_contain(docs.sparkSession, repeated_bits(hashes, filter_bits(docs.count(), max_filter_bits)))
     flag = test(F.xxhash64(digest))
     several = marked.where(flag)
-    winners = several.groupBy(digest).agg(F.max("doc_id").alias(keep)).withColumnRenamed(digest, digest + "_of")
-    kept = several.join(winners, (F.col(digest) == F.col(digest + "_of"))
+    winners = several.groupBy(digest).agg(F.max("doc_id").alias(keep)).withColumnRenamed(digest, winner)
+    kept = several.join(winners, (F.col(digest) == F.col(winner))
                         & F.col("doc_id").eqNullSafe(F.col(keep)), "left_semi").dropDuplicates([digest])
     return marked.where(~flag).unionByName(kept).drop(digest)
 
