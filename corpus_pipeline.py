@@ -13,27 +13,27 @@ from ledgerforge.llm.storage import read_table, stored
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects; null and empty texts are scored like others."""
     return drop_poor(docs, read_table(spark, sf_dir, "labels"))
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
+    """Keep one of each group of equal texts; a null text equals an empty one."""
     return drop_copies(docs)
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near copies."""
+    """Keep one of each group of near copies; documents without words, or without ``doc_id``, all stay."""
     return keep_one_of_each_class(docs)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark passage."""
+    """Leave out documents that hold a benchmark passage; with an empty benchmark all stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
+    """Pack the remaining documents into training sequences; a null or empty text has its end token alone."""
     return packed_documents(docs)
 
 
