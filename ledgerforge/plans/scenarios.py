@@ -9,7 +9,7 @@ small. Writes go through ``sources.catalog`` helpers.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -251,17 +251,28 @@ def ledger_dense(spark: SparkSession, names: DataFrame, rows: int, seed: int = 0
     return df.select(*[c.name for c in spec.columns])
 
 
-def split_write(spark: SparkSession, rows: int, seed: int, batch_id: str, narrow_target: str | None = None,
-                wide_target: str | None = None, as_of=specs.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """One generated ledger spec written to a narrow key table and a wide detail table.
+KEY_TABLE_COLUMNS = {name: name for name in ("id", "registrar_type_id", "registrar_id", "row", "amount")}
+
 
-    Both tables are projections of one deterministic DataFrame, so shared
-    columns hold equal values; the narrow rows carry ``batch_id``.
+def split_write(spark: SparkSession, rows: int, seed: int, batch_id: str, narrow_target: str | None = None,
+                wide_target: str | None = None, as_of=specs.DEFAULT_AS_OF, spec: TableSpec | None = None,
+                narrow_columns: dict[str, str] | None = None,
+                wide_columns: dict[str, str | ColumnSpec] | None = None) -> tuple[DataFrame, DataFrame]:
+    """One generated spec (the ledger's by default) written to a narrow key table and a wide detail table.
+
+    ``narrow_columns`` and ``wide_columns`` map each column of a table to the spec's column that fills it.
+    A ``ColumnSpec`` in ``wide_columns`` is generated for that table alone. Both tables are projections of
+    one deterministic DataFrame, so shared columns hold equal values; the narrow rows carry their number
+    ``n`` and ``batch_id``.
     """
-    rows_df = generate(spark, specs.ledger_bulk_spec(as_of), rows, seed, keep_row_number=True)
-    narrow = rows_df.select(F.col(ROW_KEY).alias("n"), F.lit(batch_id).alias("batch_id"), "id",
-                            "registrar_type_id", "registrar_id", "row", "amount")
-    wide = rows_df.select(*LEDGER_FIELDS)
+    spec = spec or specs.ledger_bulk_spec(as_of)
+    wide_columns = wide_columns or {name: name for name in LEDGER_FIELDS}
+    own = {name: replace(source, name=f"_own_{name}") for name, source in wide_columns.items() if isinstance(source, ColumnSpec)}
+    whole = TableSpec(spec.name, (*spec.columns, *own.values()))
+    rows_df = generate(spark, whole, rows, seed, keep_row_number=True)
+    narrow = rows_df.select(F.col(ROW_KEY).alias("n"), F.lit(batch_id).alias("batch_id"), *[
+        F.col(source).alias(name) for name, source in (narrow_columns or KEY_TABLE_COLUMNS).items()])
+    wide = rows_df.select(*[F.col(own[name].name if name in own else source).alias(name) for name, source in wide_columns.items()])
     if narrow_target:
         narrow.write.mode("append").parquet(narrow_target)
     if wide_target:

@@ -70,9 +70,11 @@ def read_as_stored(spark: SparkSession, path: str, folders: list[str], parts: li
 def append_files(rows: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> None:
     """Append rows, each file in a folder of its own below its partition.
 
+    Rows are first brought together by partition, so that an append writes few files in each.
     A table that has files without such folders gets more of those, since Spark can't read a mixture.
     """
     spark = rows.sparkSession
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
     if path_exists(spark, path) and data_files(spark, path).where(~F.col("path").contains(f"/{FILE_COLUMN}=")).head(1):
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
         return

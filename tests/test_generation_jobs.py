@@ -10,6 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.generators import generate
+from ledgerforge.operators.sampling import scan_preview
 from ledgerforge.plans import generation_jobs as G
 from ledgerforge.plans import scenarios as S
 from ledgerforge.plans import specs
@@ -140,3 +141,22 @@ def test_dense_ledger_has_no_nulls(spark, sf_medium):
     nulls = out.select([F.sum(F.col(c).isNull().cast("int")).alias(c) for c in out.columns]).first()
     assert all(v == 0 for v in nulls) and out.count() == 2000
     assert dict(out.dtypes)["amount"] == "double"
+
+
+def test_split_write_maps_columns_and_generates_those_of_one_table(spark):
+    own = specs.ColumnSpec("any", "string", specs.Constant("details"))
+    narrow, wide = S.split_write(spark, 50, 3, "b1", spec=specs.simple_spec(), narrow_columns={"key": "id", "worth": "value"},
+                                 wide_columns={"ref": "id", "value": "value", "state": "status", "note": own})
+    assert narrow.columns == ["n", "batch_id", "key", "worth"] and wide.columns == ["ref", "value", "state", "note"]
+    joined = narrow.join(wide, narrow.key == wide.ref).collect()
+    assert len(joined) == 50 and all(row.worth == row.value and row.note == "details" and row.batch_id == "b1" for row in joined)
+
+
+def test_preview_and_plain_scenarios_hold_what_they_promise(spark, sf_small):
+    simple = G.scenario_simple_job(spark, sf_small).collect()
+    assert sorted(row[0] for row in simple) == list(range(1, len(simple) + 1))
+    dictionary = {row.name for row in spark.read.parquet(f"{sf_small}/name_dictionary.parquet").where("lang = 'ru'").collect()}
+    people = G.scenario_names_job(spark, sf_small).collect()
+    assert people and all(row.first_name in dictionary and row.last_name in dictionary for row in people)
+    ledger = spark.read.parquet(f"{sf_small}/bonus_registry.parquet")
+    assert scan_preview(ledger, 7).count() == 7 and scan_preview(ledger, 7).exceptAll(ledger).count() == 0

@@ -259,7 +259,7 @@ def test_merging_small_files_leaves_large_ones_alone(spark, scratch):
         file_folders.append_files(rows.repartition(2), path, ["code"])
     before = spark.read.schema(schema).parquet(path).select("id", "text", "code").collect()
     report = catalog.compact(spark, path, threshold=1_000_000).collect()
-    assert sorted((row.files_before, row.files_after) for row in report) == [(6, 1)] * 3
+    assert sorted((row.files_before, row.files_after) for row in report) == [(3, 1)] * 3
     after = modified_files(spark, path)
     assert len(after) == 4 and kept.items() <= after.items()
     table = file_folders.read_files(spark, path, spark.createDataFrame([], schema).schema)
