@@ -22,15 +22,9 @@ REMEMBERED = 1_000_000
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_BEFORE_SPACE = re.compile(r" \s| \Z")
-#: Marks that tokenizers with word ends split off a word as one further word.
-_CLOSING_MARKS = ".,;:!?)"
-_JOINED_PIECES = 500
-
-
-def word_count(piece: str) -> int:
-    """Into how many words a tokenizer with word ends splits a piece of letters and closing marks; 0 for others."""
-    letters = piece.rstrip(_CLOSING_MARKS)
-    return 1 + (len(letters) < len(piece)) if letters.isalpha() else 0
+#: A word of Latin or Cyrillic letters, and closing marks, which tokenizers with word ends split off as one more word.
+_PLAIN_PIECE = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ӿ]+)([.,;:!?)]*)")
+_JOINED_WORDS = 500
 
 
 class RankEncoder:
@@ -54,6 +48,8 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lead = " " if self._encoded(["a"], " ") != self._encoded(["a"], "") else ""
         self.known: dict[str, bytes] = {}
+        self.words = {"": b""}
+        self.lower = self._encoded(["A"], self.lead) == self._encoded(["a"], self.lead)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
@@ -62,17 +58,26 @@ class PieceEncoder:
         encoded = self.tokenizer.encode_batch_fast([lead + piece for piece in pieces], add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words many at once, told apart by their word ends."""
+        groups = [words[at:at + _JOINED_WORDS] for at in range(0, len(words), _JOINED_WORDS)]
+        for group, ids in zip(groups, self._encoded([" ".join(group) for group in groups], "")):
+            cuts = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            if len(cuts) == len(group):
+                self.words.update(zip(group, [ids[begin:end] for begin, end in zip([0, *cuts], cuts)]))
+
     def _new_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces not seen before. Plain words are encoded many at once and told apart by their word ends."""
-        plain = [piece for piece in pieces if word_count(piece)] if self.ends_word.any() else []
-        groups = [plain[at:at + _JOINED_PIECES] for at in range(0, len(plain), _JOINED_PIECES)]
+        """Ids of pieces not seen before; those that differ only by case or closing marks share a word's."""
         found = {}
-        for group, ids in zip(groups, self._encoded([" ".join(group) for group in groups], "")):
-            ends = np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1
-            last = np.cumsum([word_count(piece) for piece in group])
-            if len(ends) == last[-1]:
-                cuts = (4 * ends[last - 1]).tolist()
-                found.update(zip(group, [ids[begin:end] for begin, end in zip([0, *cuts], cuts)]))
+        if self.ends_word.any():
+            if len(self.words) > REMEMBERED:
+                self.words = {"": b""}
+            plain = [(piece, *match.groups()) for piece in pieces if (match := _PLAIN_PIECE.fullmatch(piece))]
+            if self.lower:
+                plain = [(piece, word.lower(), marks) for piece, word, marks in plain]
+            self._learn_words(list({part for _, *parts in plain for part in parts}.difference(self.words)))
+            words = self.words
+            found = {piece: words[word] + words[marks] for piece, word, marks in plain if word in words and marks in words}
         others = [piece for piece in pieces if piece not in found]
         return found | dict(zip(others, self._encoded(others, self.lead)))
 
