@@ -7,8 +7,14 @@ kept, about ``2 / LEAST_SHINGLES`` of the text for each of ``HASHES`` functions.
 smallest shingles meet, each is paired with the earliest, and pairs whose intervals agree under at least
 ``LEAST_HASHES`` functions are compared shingle by shingle.
 
+The earliest window may belong to a mere variant of a passage that later documents repeat word for word.
+So windows also carry fingerprints of ``RUN`` shingles around their smallest one. However a passage lies
+around that shingle, one of these runs is wholly inside it. Windows that differ from the earliest in a
+run are paired once more, with the earliest window that has the same run.
+
 A passage counts if it has ``LEAST_SHINGLES`` shingles of five words (50 words) and a Jaccard similarity
-of 0.8 to its source. The source is the document with the smallest ``doc_id`` that shares the windows.
+of 0.8 to its source. A source is the document with the smallest ``doc_id`` that shares the windows or the
+text around them; a passage that repeats several such documents has a row for each.
 """
 
 from __future__ import annotations
@@ -32,6 +38,11 @@ HASHES, LEAST_HASHES = 5, 2
 #: At this cost a stretch counts if at least 8/9 of its shingles are shared: a Jaccard similarity of 0.8.
 MISMATCH_COST = 8
 DRIFT = 8
+#: A run begins so many shingles before the window's smallest one; the longest such runs of which one always fits.
+RUN_SHIFTS = (0, 15, 30)
+RUN = LEAST_SHINGLES - 15
+RUN_BITS = 21
+_FUNCTION_BITS = np.uint64(7)
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, HASHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -70,45 +81,93 @@ def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndar
     return low[wide], at[wide], high[wide]
 
 
+def run_prints(sums: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the runs around ``at``, ``RUN_BITS`` bits each; 0 where a run leaves ``begin:end``.
+
+    ``sums`` are running sums of the shingles' hashes.
+    """
+    packed = np.zeros(len(at), np.uint64)
+    for number, shift in enumerate(RUN_SHIFTS):
+        start = at - shift
+        inside = (start >= begin) & (start + RUN <= end)
+        start = np.where(inside, start, 0)
+        print_ = mix(sums[np.where(inside, start + RUN, 0)] - sums[start]) >> np.uint64(64 - RUN_BITS)
+        packed |= np.where(inside, np.maximum(print_, np.uint64(1)), np.uint64(0)) << np.uint64(RUN_BITS * number)
+    return packed
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All compact windows; the lowest bits of ``key`` are the number of the hash function."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             tokens, first = shingle_hashes(split_words(part.column("text")), SHINGLE_WORDS)
             begins = first[:-1] + np.arange(len(part))
             spaced = np.zeros(len(tokens) + len(part), np.uint64)
             places = np.arange(len(tokens)) + np.repeat(np.arange(len(part)), np.diff(first))
+            spaced[places] = tokens
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spaced, dtype=np.uint64)])
             for number, factor in enumerate(_FACTORS):
                 spaced[places] = mix(tokens * factor) | np.uint64(1)
                 low, at, high = compact_windows(spaced, LEAST_SHINGLES)
                 owner = np.searchsorted(begins, at, side="right") - 1
                 base = begins[owner]
                 yield pa.RecordBatch.from_pydict({
-                    "key": pa.array((spaced[at] ^ np.uint64(number << 1)).view(np.int64)),
+                    "key": pa.array((spaced[at] & ~_FUNCTION_BITS | np.uint64(number)).view(np.int64)),
                     "doc_id": part.column("doc_id").take(pa.array(owner)),
                     "low": pa.array((low - base).astype(np.int32)), "at": pa.array((at - base).astype(np.int32)),
                     "high": pa.array((high - base).astype(np.int32)),
-                    "function": pa.array(np.full(len(at), number, np.int8))})
+                    "runs": pa.array(run_prints(sums, at, base, base + np.diff(first)[owner]).view(np.int64))})
+
+
+def _beside_earliest(batch: pa.RecordBatch, carried: pa.Table | None, group: str) -> tuple[pa.Table, pa.Table, pa.Table]:
+    """Rows beside the first of their ``group``, where that is another document's, and the last group's first row.
+
+    Rows come sorted by group, document and place; ``carried`` is the row that the batch before left.
+    """
+    rows = pa.Table.from_batches([batch])
+    if carried is not None:
+        rows = pa.concat_tables([carried, rows]).combine_chunks()
+    if not len(rows):
+        return rows, rows, carried
+    value, doc_id = rows[group].to_numpy(), rows["doc_id"].to_numpy()
+    first = np.maximum.accumulate(np.where(np.append(True, value[1:] != value[:-1]), np.arange(len(value)), 0))
+    paired = np.flatnonzero(doc_id != doc_id[first])
+    return rows.take(pa.array(paired)), rows.take(pa.array(first[paired])), rows.take(pa.array(first[-1:]))
+
+
+def _pair_rows(own: pa.Table, source: pa.Table, function: pa.Array, run: np.ndarray) -> Iterator[pa.RecordBatch]:
+    columns = {name: own[name] for name in ("doc_id", "low", "at", "high")} | {"function": function}
+    columns |= {f"source_{name}": source[name] for name in ("doc_id", "low", "at", "high")}
+    yield from pa.table(columns | {"run": pa.array(run.view(np.int64))}).combine_chunks().to_batches()
 
 
 def _with_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each row with the first of its key; rows come sorted by key, document and place."""
+    """Pair windows with the first of their key (``run`` is 0).
+
+    For each run in which they differ a further row, as yet without another source, holds a hash of key and run.
+    """
     carried = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if carried is not None:
-            rows = pa.concat_tables([carried, rows])
-        rows = rows.combine_chunks()
-        if not len(rows):
-            continue
-        key = rows["key"].to_numpy()
-        first = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), np.arange(len(key)), 0))
-        carried = rows.slice(int(first[-1]), 1)
-        doc_id = rows["doc_id"].to_numpy()
-        paired = np.flatnonzero(doc_id != doc_id[first])
-        own, other = rows.take(pa.array(paired)), rows.take(pa.array(first[paired]))
-        columns = {name: own[name] for name in ("doc_id", "low", "at", "high", "function")}
-        columns |= {f"source_{name}": other[name] for name in ("doc_id", "low", "at", "high")}
-        yield from pa.table(columns).combine_chunks().to_batches()
+        own, source, carried = _beside_earliest(batch, carried, "key")
+        key, runs, others = (column.to_numpy().view(np.uint64) for column in (own["key"], own["runs"], source["runs"]))
+        function = (key & _FUNCTION_BITS).astype(np.int8)
+        yield from _pair_rows(own, source, pa.array(function), np.zeros(len(own), np.uint64))
+        for number in range(len(RUN_SHIFTS)):
+            bits = np.uint64((1 << RUN_BITS) - 1 << RUN_BITS * number)
+            apart = np.flatnonzero((runs & bits != 0) & (runs & bits != others & bits))
+            run = mix(key[apart] + mix(runs[apart] & bits)) | np.uint64(1)
+            rows = own.take(pa.array(apart))
+            yield from _pair_rows(rows, rows, pa.array(function[apart]), run)
+
+
+def _with_earliest_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on rows that have a source and pair the others with the first of their run."""
+    carried = None
+    for batch in batches:
+        run = batch.column("run").to_numpy()
+        yield batch.filter(pa.array(run == 0))
+        own, source, carried = _beside_earliest(batch.filter(pa.array(run != 0)), carried, "run")
+        yield from _pair_rows(own, source, own["function"], own["run"].to_numpy())
 
 
 def _agreeing(windows: np.ndarray) -> list[tuple[int, int, int]]:
@@ -176,12 +235,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     have no passages, nor have rows without ``doc_id``.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = docs.mapInArrow(_windows, "key long, doc_id long, low int, at int, high int, function byte")
-    pairs = windows.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(
-        _with_earliest, "doc_id long, low int, at int, high int, function byte, "
-                        "source_doc_id long, source_low int, source_at int, source_high int")
+    windows = docs.mapInArrow(_windows, "key long, doc_id long, low int, at int, high int, runs long")
+    pair = ("doc_id long, low int, at int, high int, function byte, "
+            "source_doc_id long, source_low int, source_at int, source_high int, run long")
+    pairs = windows.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(_with_earliest, pair)
+    pairs = pairs.sortWithinPartitions("run", "doc_id", "at").mapInArrow(_with_earliest_run, pair).drop("run")
     pairs = stored(pairs, "window-pairs").groupBy("doc_id", "source_doc_id").agg(
-        F.count_distinct("function").alias("functions"), F.collect_list(F.struct(
+        F.count_distinct("function").alias("functions"), F.collect_set(F.struct(
             "low", "at", "high", "source_low", "source_at", "source_high", "function")).alias("windows"))
     pairs = stored(pairs.where(F.col("functions") >= LEAST_HASHES).drop("functions"), "document-pairs")
     ids = pairs.select(F.explode(F.array("doc_id", "source_doc_id")).alias("id")).distinct()

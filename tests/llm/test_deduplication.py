@@ -111,6 +111,22 @@ def test_passages_with_one_replaced_word_are_found_wherever_it_is(spark):
     assert all(row.n_words >= 50 and row.similarity >= 0.8 for row in found)
 
 
+def test_exact_repeats_are_found_behind_earlier_variants(spark):
+    draw, rows, wanted = random.Random(6), [], set()
+    for number in range(0, 40 * 12, 12):
+        passage = sentence(draw, 60).split(" ")
+        for variant in range(10):
+            words = list(passage)
+            for place in draw.sample(range(60), 4):
+                words[place] = sentence(draw, 1)
+            rows.append((number + variant, " ".join([sentence(draw, 40), *words, sentence(draw, 40)])))
+        rows += [(number + later, " ".join([sentence(draw, 40), *passage, sentence(draw, 40)])) for later in (10, 11)]
+        wanted.add((number + 11, number + 10))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(row.doc_id, row.source_doc_id) for row in found if row.n_words == 60 and row.similarity == 1}
+    assert whole <= wanted and len(whole) >= 0.9 * len(wanted)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     for result in (exact_dedup.find_copies(none), exact_dedup.drop_copies(none), drop_repeated_lines(none),
