@@ -21,6 +21,8 @@ from ledgerforge.llm.storage import free_name
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 1 << 29
 SEGMENT_BITS = 1 << 17
+#: So many hashes are sorted together; with fewer, a large filter's segments would each get a few places at a time.
+SORTED_TOGETHER = 1 << 19
 
 
 def filter_bits(rows: int, most: int = MAX_FILTER_BITS) -> int:
@@ -68,22 +70,32 @@ def repeated_bits(hashes: DataFrame, bits: int) -> np.ndarray:
     """
     name = hashes.columns[0]
 
+    def by_segment(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(filter_places(np.concatenate(parts), bits)))
+        # Two of a place say as much as more of them.
+        found = found[np.append([True, True], found[2:] != found[:-2])[:len(found)]]
+        segments, begins = np.unique(found // np.uint64(SEGMENT_BITS), return_index=True)
+        places = np.split((found % np.uint64(SEGMENT_BITS)).astype("<u4"), begins[1:])[:len(segments)]
+        return pa.RecordBatch.from_pydict({
+            "segment": pa.array(segments.astype(np.int32)),
+            "places": pa.array([part.tobytes() for part in places], pa.binary())})
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
         for batch in batches:
-            found = np.sort(np.concatenate(filter_places(batch.column(name).to_numpy(), bits)))
-            # Two of a place say as much as more of them.
-            found = found[np.append([True, True], found[2:] != found[:-2])[:len(found)]]
-            segments, begins = np.unique(found // np.uint64(SEGMENT_BITS), return_index=True)
-            parts = np.split((found % np.uint64(SEGMENT_BITS)).astype("<u4"), begins[1:])[:len(segments)]
-            yield pa.RecordBatch.from_pydict({
-                "segment": pa.array(segments.astype(np.int32)),
-                "places": pa.array([part.tobytes() for part in parts], pa.binary())})
+            waiting.append(batch.column(name).to_numpy())
+            rows += len(batch)
+            if rows >= SORTED_TOGETHER:
+                yield by_segment(waiting)
+                waiting, rows = [], 0
+        if rows:
+            yield by_segment(waiting)
 
     def combine(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(SEGMENT_BITS, np.uint8)
-        for part in group["places"]:
-            own, times = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
-            counts[own] = np.minimum(counts[own] + np.minimum(times, 2), 2)
+        counts = np.zeros(SEGMENT_BITS, np.int64)
+        for begin in range(0, len(group), 1 << 10):
+            together = b"".join(group["places"].iloc[begin:begin + (1 << 10)])
+            counts += np.bincount(np.frombuffer(together, "<u4"), minlength=SEGMENT_BITS)
         return pd.DataFrame({"segment": [key[0]], "bitmap": [np.packbits(counts > 1, bitorder="little").tobytes()]})
 
     return _collected(hashes.mapInArrow(places, "segment int, places binary").groupBy("segment").applyInPandas(
