@@ -131,9 +131,11 @@ def _near_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.struct(F.col(f"key{number}").alias("key"), F.lit(number < 2).alias("own")) for number in range(4)])).alias("k"))
     meeting = stored(keyed.groupBy("k.key").agg(F.min("hash").alias("a"), F.max("hash").alias("b"), F.max("k.own").alias("own"))
                      .where("a < b AND own").select("key"), "half-lines")
-    test = may_contain(spark, seen_bits(meeting, filter_bits(meeting.count())))
+    # Few lines meet another, so a sparse filter keeps most of the others out of the join.
+    test = may_contain(spark, seen_bits(meeting, filter_bits(8 * meeting.count())))
     maybe = test(F.col("key0")) | test(F.col("key1")) | test(F.col("key2")) | test(F.col("key3"))
-    candidates = stored(distinct.where(maybe).select("first.*"), "candidate-lines")
+    halves = distinct.where(maybe).select("first", F.explode(F.array(*[f"key{number}" for number in range(4)])).alias("key"))
+    candidates = stored(halves.join(meeting, "key", "left_semi").select("first.*").distinct(), "candidate-lines")
     wanted = rows_with_ids(docs, candidates.select(F.col("doc_id").alias("id")))
     texts = stored(wanted.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
                    .join(candidates, PLACE), "candidate-texts")

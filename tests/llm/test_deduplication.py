@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import exact_dedup, jaccard_join
+from ledgerforge.llm import exact_dedup, jaccard_join, line_dedup
 from ledgerforge.llm.compact_windows import repeated_passages
 from ledgerforge.llm.line_dedup import drop_repeated_lines
 from tests.llm.conftest import sentence
@@ -90,6 +90,17 @@ def test_random_lines_match_a_sequential_model(spark):
     assert len(found) == len(rows) and {(row.doc_id, row.version): row.text for row in found} == wanted
 
 
+def test_only_lines_that_share_a_half_are_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefgh", k=40)) for _ in range(8000)]
+    lines += [line[:-1] + "x" for line in lines[:2000]]
+    compared, search = [], line_dedup._shared_variants
+    monkeypatch.setattr(line_dedup, "_shared_variants", lambda texts: compared.append(texts.count()) or search(texts))
+    frame = spark.createDataFrame([(number, "\n".join(lines[number::20])) for number in range(20)], "doc_id long, text string")
+    assert sum(row.removed_lines for row in drop_repeated_lines(frame).collect()) == 2000
+    assert compared == [4000]
+
+
 def test_shared_passage_is_found_and_clean_texts_are_not(docs):
     found = repeated_passages(docs).collect()
     pairs = {(row.doc_id, row.source_doc_id) for row in found}
