@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,17 @@ def test_rows_without_id_are_stored_first(spark):
     assert [row.doc_id for row in found] == [None, None, 5] and sorted(row.n_tokens for row in found) == [1, 2, 3]
 
 
+def test_known_words_are_not_encoded_again_at_line_ends(monkeypatch):
+    encoder = text_encoder(tokenizer_file("word_bpe_49k.json"))
+    tokenizer, seen = encoder.tokenizer, []
+    first, = encoder.encode(["the cat sat ."])
+    monkeypatch.setattr(encoder, "tokenizer", SimpleNamespace(
+        model=tokenizer.model,
+        encode_batch_fast=lambda texts, **options: seen.extend(texts) or tokenizer.encode_batch_fast(texts, **options)))
+    assert encoder.encode(["The\ncat\n\nSat."]) == [first]
+    assert seen == []
+
+
 def test_pieces_encoded_together_equal_those_encoded_alone():
     letters = "abcİßéñжΩ漢ŉ'’.,;:!?)(-1²\u0301"
     draw = np.random.default_rng(5)
